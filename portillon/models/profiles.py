@@ -14,6 +14,7 @@ from portillon.functions.levels import PUNCTUALITY_TARGET, SATURATED_SHARE
 from portillon.functions.parsing import HOUR_SLOTS
 from portillon.models.training import fit, quality, save, score
 from portillon.operators.joins import lookup
+from portillon.operators.ordering import ascending, top
 from portillon.plans.cleaning import all_present, monthly_rates
 from portillon.session import run_together
 from portillon.settings import TRIAL_RUN, Settings
@@ -92,13 +93,15 @@ def working_day_shapes(profils: DataFrame) -> DataFrame:
 
 def _with_cluster(shapes: DataFrame, clusters: int) -> DataFrame:
     """Add the ``cluster`` of the best of several k-means runs; a single run easily spends a cluster on an outlier."""
-    if shapes.isEmpty():
-        return shapes.withColumn("cluster", F.lit(0))
+    distinct = materialize(shapes.groupBy("shape").count())
+    if distinct.count() <= clusters:
+        own_cluster = top(distinct, ascending("shape"), clusters).selectExpr("shape", "position - 1 AS cluster")
+        return shapes.join(own_cluster, "shape")
     features = array_to_vector(F.col("shape"))
-    distinct = materialize(shapes.groupBy("shape").count()).withColumn("features", features)
 
     def run(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, weightCol="count", predictionCol="cluster", maxIter=100).fit(distinct)
+        k_means = KMeans(k=clusters, seed=seed, weightCol="count", predictionCol="cluster", maxIter=100)
+        return k_means.fit(distinct.withColumn("features", features))
 
     runs = run_together(shapes.sparkSession, run, range(CLUSTERING_STARTS))
     best = min(runs, key=lambda model: (model.summary.clusterSizes.count(0), model.summary.trainingCost))

@@ -56,11 +56,12 @@ def counts(*rows, first_id=1):
 
 
 def duck(folder):
-    """A DuckDB connection that has the source tables as views."""
+    """A DuckDB connection that has the folder's source tables as views."""
     connection = duckdb.connect(config={"threads": 2})
     for name in SCHEMAS:
         path = Path(table_path(folder, name))
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        if path.exists():
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     return connection
 
 
