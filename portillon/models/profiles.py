@@ -2,6 +2,7 @@
 
 import logging
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import FeatureHasher
@@ -25,7 +26,7 @@ from portillon.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# One station in this many is held out to judge the model.
+# One station in this many is held out to test the model.
 HOLD_OUT_EVERY = 5
 
 # The day type of an ordinary working day.
@@ -61,15 +62,15 @@ def profile_saturation_model(spark: SparkSession, source_dir: str, settings: Set
         featured = lookup(slots, lines, ["code_stif_trns"]).fillna(0.0, ["punctuality_margin"])
         return featured.withColumn("slot_of_day_type", F.concat_ws(" ", "cat_jour", "trnc_horr_60"))
 
+    features = [*_CODES, "slot_of_day_type", "punctuality_margin"]
     stages = [
-        FeatureHasher(inputCols=[*_CODES, "slot_of_day_type", "punctuality_margin"], outputCol="features", numFeatures=2**14),
+        FeatureHasher(inputCols=features, outputCol="features", numFeatures=2**14),
         LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False, maxIter=30),
     ]
     cells = rows.where(~held_out).groupBy(*_CODES, "label").agg(F.count("*").alias("weight"))
-    model = fit(stages, materialize(with_features(cells)), [*_CODES, "label"])
-    save(model, f"{folder}/model")
+    save(fit(stages, materialize(with_features(cells)), [*_CODES, "label"]), f"{folder}/model")
 
-    scored = score(model, with_features(rows.where(held_out)))
+    scored = score(PipelineModel.load(f"{folder}/model"), with_features(rows.where(held_out)))
     predictions = overwrite(
         scored.select("code_stif_trns", "code_stif_arret", "cat_jour", "trnc_horr_60", "label", "probabilite"),
         f"{folder}/predictions",

@@ -68,7 +68,8 @@ def weighted_cells(validations: DataFrame, regularite: DataFrame, saturation_thr
     count = F.col("nb_validations")
     cells = (
         with_day_features(validations.where(is_complete_count()))
-        .withColumns({"fold": F.pmod(F.unix_date("date_jour"), len(FOLDS)), "label": flag(count > saturation_threshold)})
+        .withColumn("fold", F.pmod(F.unix_date("date_jour"), len(FOLDS)))
+        .withColumn("label", flag(count > saturation_threshold))
         .groupBy(*CELL)
         .agg(F.count("*").alias("weight"), F.sum(log_load(count, saturation_threshold)).alias("load"))
     )

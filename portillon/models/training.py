@@ -1,4 +1,4 @@
-"""Fitting, saving, applying and judging binary classifiers. Examples carry a ``label`` of 0 or 1."""
+"""Fitting, saving, applying and evaluating binary classifiers. Examples carry a ``label`` of 0 or 1."""
 
 import logging
 from collections.abc import Sequence
@@ -17,7 +17,7 @@ SEED = 7
 # Probabilities are published at this precision, which also bounds the number of distinct ones.
 PROBABILITY_DECIMALS = 6
 
-_ROWS_PER_TASK = 2_000_000
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 50_000, 2_000_000
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 Stages = Sequence[Estimator | Transformer]
@@ -37,14 +37,15 @@ def fit(stages: Stages, examples: DataFrame, keys: Sequence[str]) -> PipelineMod
     The examples are laid out by their keys first. Random draws then depend on nothing but the examples, so the
     same data give the same model, and a lost partition is redrawn exactly as it was.
     """
-    spark = examples.sparkSession
     count = examples.count()
     if count == 0:
         log.warning("there are no training examples; the model will not tell rows apart")
         examples = _one_of_each_label(examples)
-    tasks = max(spark.sparkContext.defaultParallelism, count // _ROWS_PER_TASK)
+    busy_cores = min(examples.sparkSession.sparkContext.defaultParallelism, count // _MIN_ROWS_PER_TASK)
+    tasks = max(busy_cores, count // _MAX_ROWS_PER_TASK + 1)
     laid_out = examples.repartition(tasks, *keys).sortWithinPartitions(*keys).withMetadata("label", _TWO_CLASSES)
-    return Pipeline(stages=list(stages)).fit(laid_out)
+    # A copied forest leaves its training summary behind, which would drag the session into every scoring task.
+    return Pipeline(stages=list(stages)).fit(laid_out).copy()
 
 
 def _one_of_each_label(examples: DataFrame) -> DataFrame:

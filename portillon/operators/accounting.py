@@ -1,11 +1,10 @@
 """Row counts for logs and for the reports that jobs return."""
 
 import logging
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -21,14 +20,12 @@ def row_counts(tables: Mapping[str, DataFrame], label: str, count: str = "row_co
     return stack(table.select(F.lit(name).alias(label), F.count("*").alias(count)) for name, table in tables.items())
 
 
-@contextmanager
-def logged_counts(rows: DataFrame, step: str, **conditions: Column) -> Iterator[DataFrame]:
-    """Yield ``rows`` to be written, then log how many there were and how many met each condition.
+def log_counts(step: str, **tables: DataFrame) -> None:
+    """Log the size of some tables, all counted in one query, and only if the log is listening.
 
-    The counts are taken during the write and cost no second pass. Only filters and projections may come
-    between the yielded rows and the write.
+    A stored Parquet table is counted from its footers. ``Observation`` is avoided on purpose: in Spark 4.1 a
+    session that has used one can no longer apply the MLlib classifiers that it trains.
     """
-    observation = Observation()
-    matching = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
-    yield rows.observe(observation, F.count("*").alias("rows"), *matching)
-    log.info("%s: %s", step, ", ".join(f"{name}={count}" for name, count in observation.get.items()))
+    if log.isEnabledFor(logging.INFO):
+        sizes = dict(row_counts(tables, "name").collect())
+        log.info("%s: %s", step, ", ".join(f"{name}={sizes[name]}" for name in tables))

@@ -1,13 +1,16 @@
 """Ranks, row numbers and row lags over groups of any size.
 
-Spark sorts each window partition in one task, and adaptive execution does not split it. ``SplitWindow`` cuts
+Spark sorts each window partition in one task, and adaptive execution does not split it. A split window cuts
 the few groups that are too large for a task into consecutive blocks, evaluates the window per block, and
 corrects each block by a small summary of those before it. The rows are still shuffled only once, and the
 result is exactly that of the plain window wherever the cuts fall.
 """
 
-from collections import defaultdict
+import json
+from collections import Counter
 from collections.abc import Sequence
+from itertools import groupby
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -28,21 +31,21 @@ _MAX_SAMPLE = 100_000
 
 _BLOCK, _PART, _CARRY = "_block", "_part", "_carry"
 
+Position = dict[str, Any]
+
 
 class SplitWindow:
-    """The groups of ``rows`` by ``keys``, each sorted by ``order``. No keys means one group: the whole table.
+    """The groups of ``rows`` by ``keys``, each sorted by ``order`` and divided at the sorted ``cuts``.
 
-    ``rows`` is read several times (counted, sampled and, if a group is cut, summarised), so it should be a
-    scan or a materialised result. Every method takes ``onto``, the same rows with further columns, so that
-    several windows can be stacked while each is measured on the cheap scan.
+    Made by ``split_window``. Every method takes ``onto``, the same rows with further columns, so that several
+    windows can be stacked while each is still summarised from the plain rows.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Order, row_count: int | None = None):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Order, cuts: Sequence[Position]):
         self._rows = rows
-        self._keys = list(keys)
+        self._keys = keys
         self._order = order
-        self._group = F.xxhash64(*keys) if keys else F.lit(0)
-        self._cuts = self._sample_cuts(rows.count() if row_count is None else row_count)
+        self._cuts = cuts
 
     def row_number(self, name: str, onto: DataFrame | None = None) -> DataFrame:
         """Add each row's position in its group, from 1. The order must leave no ties."""
@@ -108,57 +111,87 @@ class SplitWindow:
     def _window(self, *subdivisions: str) -> WindowSpec:
         return Window.partitionBy(*self._keys, *subdivisions).orderBy(*sort_columns(self._order))
 
-    def _sample_cuts(self, row_count: int) -> dict[int, set[str]]:
-        """The positions, as JSON, at which each oversized group is cut."""
-        spark = self._rows.sparkSession
-        smallest = int(spark.conf.get(MIN_SPLIT_ROWS, str(_DEFAULT_MIN_SPLIT_ROWS))) if self._keys else 0
-        fair_share = row_count / min(shuffle_width(spark), _MAX_SAMPLE // _CUTS_PER_TASK)
-        task_rows = max(fair_share, smallest, _CUTS_PER_TASK)
-        if row_count <= task_rows:
-            return {}
-        sample = self._rows.sample(_CUTS_PER_TASK / task_rows, seed=0).select(self._group, F.to_json(self._position()))
-        drawn = defaultdict(list)
-        for group, position in sample.collect():
-            drawn[group].append(position)
-        return {group: set(positions) for group, positions in drawn.items() if len(positions) >= _CUTS_PER_TASK}
-
-    def _position(self) -> Column:
-        """A struct whose natural order keeps each group together and sorts it as the window does."""
-        types = [field.dataType for field in self._rows.selectExpr(*[key.expression for key in self._order]).schema]
-        fields = [self._group]
-        for key, data_type in zip(self._order, types, strict=True):
-            value = F.expr(key.expression)
-            if not key.nulls_first:
-                fields.append(value.isNull())
-            fields.append(_mirrored(value, data_type) if key.descending else value)
-        return F.struct(*[field.alias(f"f{index}") for index, field in enumerate(fields)])
-
-    def _with_block(self, rows: DataFrame) -> DataFrame:
-        """Number the blocks of the cut groups in order: odd for rows equal to a cut, even between two cuts."""
-        placed = rows.withColumn("_position", F.when(self._is_cut(), self._position()))
-        position = F.col("_position")
-        texts = sorted(set().union(*self._cuts.values()))
-        cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(placed.schema["_position"].dataType)))
-        binary_search = F.aggregate(
-            F.lit([1 << bit for bit in reversed(range(len(texts).bit_length()))]),
-            F.lit(0),
-            lambda passed, step: F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed),
-            lambda passed: 2 * passed - F.get(cuts, passed - 1).eqNullSafe(position).cast("int"),
-        )
-        return placed.withColumn(_BLOCK, F.when(position.isNotNull(), binary_search)).drop("_position")
-
     def _is_cut(self) -> Column:
-        return self._group.isin(*self._cuts)
+        return _group(self._keys).isin(list({cut["group"] for cut in self._cuts}))
 
     def _cut_rows(self) -> DataFrame:
         return self._with_block(self._rows.where(self._is_cut()))
 
+    def _with_block(self, rows: DataFrame) -> DataFrame:
+        """Number the blocks of each group in order: odd for rows equal to a cut, even between two cuts.
+
+        A binary search counts the cuts that a row has passed. Each of its steps is a projection that yields one
+        bit of the count, which keeps the search inside generated code.
+        """
+        rows = rows.withColumn("_position", F.when(self._is_cut(), _position(self._rows, self._keys, self._order)))
+        position, passed = F.col("_position"), F.col(_BLOCK)
+        list_type = ArrayType(rows.schema["_position"].dataType)
+
+        def pick(cuts: Sequence[Position], index: Column) -> Column:
+            return F.get(F.from_json(F.lit(json.dumps(cuts)), list_type), index)
+
+        rows = rows.withColumn(_BLOCK, F.lit(0))
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            pivot = pick(self._cuts[2**bit - 1 :: 2 ** (bit + 1)], passed)
+            rows = rows.withColumn(_BLOCK, 2 * passed + F.when(position >= pivot, 1).otherwise(0))
+        on_cut = F.when(position == pick(self._cuts, passed - 1), 1).otherwise(0)
+        return rows.withColumn(_BLOCK, 2 * passed - on_cut).drop("_position")
+
     def _with_carry(self, rows: DataFrame, summaries: DataFrame) -> DataFrame:
         """Give the rows of each block its summary. There are at most three blocks per sampled row."""
         part = F.struct(*self._keys, _BLOCK)
         return rows.join(F.broadcast(summaries.select(part.alias(_PART), _CARRY)), part == F.col(_PART), "left")
 
 
+def split_window(rows: DataFrame, keys: Sequence[str], order: Order) -> SplitWindow:
+    """The window of ``rows`` by ``keys`` in ``order``. No keys means one group: the whole table.
+
+    ``rows`` is read several times (counted, sampled and, if a group is cut, summarised), so it should be a scan
+    or a materialised result.
+    """
+    return split_windows(rows, [(keys, order)])[0]
+
+
+def split_windows(rows: DataFrame, windows: Sequence[tuple[Sequence[str], Order]]) -> list[SplitWindow]:
+    """Several windows, given as (keys, order), whose cuts are all chosen from one count and one sample."""
+    spark, row_count = rows.sparkSession, rows.count()
+    grouped = all(keys for keys, _ in windows)
+    smallest = int(spark.conf.get(MIN_SPLIT_ROWS, str(_DEFAULT_MIN_SPLIT_ROWS))) if grouped else 0
+    fair_share = row_count / min(shuffle_width(spark), _MAX_SAMPLE // _CUTS_PER_TASK)
+    task_rows = max(fair_share, smallest, _CUTS_PER_TASK)
+    if row_count <= task_rows:
+        return [SplitWindow(rows, keys, order, []) for keys, order in windows]
+
+    positions = [F.to_json(F.sort_array(F.collect_list(_position(rows, keys, order)))) for keys, order in windows]
+    samples = rows.sample(_CUTS_PER_TASK / task_rows, seed=0).select(*positions).first()
+    return [
+        SplitWindow(rows, keys, order, _cuts(json.loads(sample)))
+        for (keys, order), sample in zip(windows, samples, strict=True)
+    ]
+
+
+def _cuts(sorted_sample: Sequence[Position]) -> list[Position]:
+    """The distinct sampled positions of the oversized groups."""
+    drawn = Counter(position["group"] for position in sorted_sample)
+    return [position for position, _ in groupby(sorted_sample) if drawn[position["group"]] >= _CUTS_PER_TASK]
+
+
+def _group(keys: Sequence[str]) -> Column:
+    """A fingerprint of the keys. Groups that share one merely share their cuts."""
+    return F.xxhash64(*keys) if keys else F.lit(0)
+
+
+def _position(rows: DataFrame, keys: Sequence[str], order: Order) -> Column:
+    """A struct whose natural order keeps each group together and sorts it as the window does."""
+    terms = []
+    for key, field in zip(order, rows.selectExpr(*[key.expression for key in order]).schema, strict=True):
+        value = F.expr(key.expression)
+        if not key.nulls_first:
+            terms.append(value.isNull())
+        terms.append(_mirrored(value, field.dataType) if key.descending else value)
+    return F.struct(_group(keys).alias("group"), *[term.alias(f"t{index}") for index, term in enumerate(terms)])
+
+
 def _mirrored(value: Column, data_type: DataType) -> Column:
     """A value that ascends where the given one descends."""
     if isinstance(data_type, IntegralType):

@@ -88,18 +88,13 @@ def defaulted_profiles(profils: DataFrame) -> DataFrame:
     )
 
 
-def parsed_months(ponctualite: DataFrame) -> DataFrame:
-    """Every monthly punctuality row, typed; what is empty or not strictly readable is null."""
+def complete_months(ponctualite: DataFrame) -> DataFrame:
+    """The monthly punctuality rows whose five values are all readable, typed; a decimal comma is not."""
     return ponctualite.select(
         parse_month(F.col("mois")).alias("date_mois"),
         *[empty_as_null(F.col(name)).alias(name) for name in ("ligne", "nom_ligne")],
         *[parse_number(F.col(name)).alias(name) for name in ("taux_ponctualite", "ratio_voyageurs_retard")],
-    )
-
-
-def complete_months(ponctualite: DataFrame) -> DataFrame:
-    """The monthly punctuality rows whose five values are all readable, typed."""
-    return parsed_months(ponctualite).dropna()
+    ).dropna()
 
 
 def defaulted_months(ponctualite: DataFrame) -> DataFrame:

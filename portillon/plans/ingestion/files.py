@@ -1,14 +1,12 @@
 """Checks and loads of the delivered text files."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portillon.functions.parsing import parse_identifier, parse_number
-from portillon.operators.accounting import logged_counts, row_counts
+from portillon.operators.accounting import log_counts, row_counts
 from portillon.operators.ordering import ascending
-from portillon.operators.windows import SplitWindow
+from portillon.operators.windows import split_window
 from portillon.plans.cleaning import all_present
 from portillon.session import run_together
 from portillon.settings import TRIAL_RUN, Settings
@@ -31,8 +29,6 @@ from portillon.sources.sinks import overwrite
 from portillon.sources.tables import read_table, table_path
 from portillon.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 ORIGIN = ("fichier", "num_ligne")
 PROFILE_COLUMNS = ("ligne", "id_station", "nom_station", "heure", "pct_validations", "type_jour")
 
@@ -93,11 +89,11 @@ def raw_layer_build(spark: SparkSession, source_dir: str, settings: Settings = T
 
     def land(table: str) -> tuple[str, DataFrame]:
         layout, required, columns = RAW_TABLES[table]
-        log.info("%s: columns %s", layout.source, list(layout.columns))
         own_lines = lines.where(F.col("fichier").startswith(layout.source) & (source_name() == layout.source))
-        usable = all_present(*required)
-        with logged_counts(parse_lines(own_lines, layout.positions()), layout.source, written=usable) as rows:
-            return layout.source, overwrite(rows.where(usable).select(*columns), warehouse.path("raw_files", table))
+        rows = parse_lines(own_lines, layout.positions()).where(all_present(*required)).select(*columns)
+        stored = overwrite(rows, warehouse.path("raw_files", table))
+        log_counts(f"{layout.source} {list(layout.columns)}", read=own_lines.where(is_data_line()), written=stored)
+        return layout.source, stored
 
     written = row_counts(dict(run_together(spark, land, RAW_TABLES)), "source")
     delivered = (
@@ -116,10 +112,10 @@ def profile_file_load(spark: SparkSession, source_dir: str, settings: Settings =
     typed = parse_lines(lines, PROFILE_FILES.positions()).withColumns(
         {"id_station": parse_identifier(F.col("id_station")), "pct_validations": parse_number(F.col("pct_validations"))}
     )
-    usable = fits_header() & all_present(*PROFILE_COLUMNS)
-    loaded = Warehouse(spark, settings).table_set("loaded")
-    with logged_counts(typed, "profile files", kept=usable) as rows:
-        return loaded.replace("profiles", rows.where(usable).select(*ORIGIN, *PROFILE_COLUMNS))
+    kept = typed.where(fits_header() & all_present(*PROFILE_COLUMNS)).select(*ORIGIN, *PROFILE_COLUMNS)
+    stored = Warehouse(spark, settings).table_set("loaded").replace("profiles", kept)
+    log_counts("profile files", read=lines.where(is_data_line()), kept=stored)
+    return stored
 
 
 def lenient_profile_ingest(spark: SparkSession, source_dir: str, settings: Settings = TRIAL_RUN) -> DataFrame:
@@ -140,8 +136,9 @@ def lenient_profile_ingest(spark: SparkSession, source_dir: str, settings: Setti
     }
     parsed = parse_lines(lines_of(read_table(spark, source_dir, "fichiers_csv"), PROFILE_FILES), positions)
     filled = parsed.where(fits_header()).select(*ORIGIN, *positions).withColumns(numbers).fillna("").fillna(0)
-    with logged_counts(filled, "lenient profile files") as rows:
-        return Warehouse(spark, settings).table_set("loaded").replace("lenient_profiles", rows)
+    stored = Warehouse(spark, settings).table_set("loaded").replace("lenient_profiles", filled)
+    log_counts("lenient profile files", loaded=stored)
+    return stored
 
 
 def source_tables(lines: DataFrame) -> dict[str, DataFrame]:
@@ -153,7 +150,7 @@ def source_tables(lines: DataFrame) -> dict[str, DataFrame]:
     numbers = {name: parse_identifier(F.col(name)) for name in ("id_station", "id_zone")}
     numbers["pct_validations"] = parse_number(F.col("pct_validations"), decimal_comma=True)
     stations = materialize(stations.select(*ORIGIN, *STATION_FILES.columns.values()))
-    numbered_stations = SplitWindow(stations, [], ascending(*ORIGIN)).row_number("num_arret")
+    numbered_stations = split_window(stations, [], ascending(*ORIGIN)).row_number("num_arret")
     return {
         "profils": profiles.withColumns(numbers).select(
             *[F.col(canonical).alias(name) for name, canonical in PROFILE_FILES.columns.items()]

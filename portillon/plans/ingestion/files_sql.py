@@ -41,7 +41,7 @@ FROM {SPLIT_LINES} l WHERE len(l.fields) IS DISTINCT FROM len(header)
 """
 
 RAW_LAYER_BUILD = f"""
-WITH judged AS (
+WITH checked AS (
     SELECT source, CASE source
         WHEN 'profils' THEN {field("code_stif_trns")} || {field("code_stif_res")} || {field("code_stif_arret")}
             || {field("id_zdc")} || {field("libelle_arret")} || {field("cat_jour")} || {field("trnc_horr_60")}
@@ -50,8 +50,8 @@ WITH judged AS (
         WHEN 'ponctualite' THEN {field("Ligne")} END AS required
     FROM {SPLIT_LINES})
 SELECT source, files,
-       (SELECT count(*) FROM judged j WHERE j.source = s.source) AS rows_read,
-       (SELECT count(required) FROM judged j WHERE j.source = s.source) AS rows_written
+       (SELECT count(*) FROM checked j WHERE j.source = s.source) AS rows_read,
+       (SELECT count(required) FROM checked j WHERE j.source = s.source) AS rows_written
 FROM (SELECT split_part(fichier, '/', 1) AS source, count(DISTINCT fichier) AS files FROM fichiers_csv GROUP BY ALL) s
 WHERE source IN ('profils', 'arrets', 'ponctualite', 'historique')
 """

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portillon.operators.accounting import logged_counts, row_counts
-from portillon.plans.cleaning import all_present, complete_months, complete_profiles, delivered_stations, parsed_months
+from portillon.operators.accounting import log_counts, row_counts
+from portillon.plans.cleaning import complete_months, complete_profiles, delivered_stations
 from portillon.plans.ingestion.stations import merge_delivery
 from portillon.settings import TRIAL_RUN, Settings
 from portillon.sources.tables import SCHEMAS, read_table
@@ -22,10 +22,10 @@ PROFILE_SCHEMAS = {
 
 def punctuality_load(spark: SparkSession, source_dir: str, settings: Settings = TRIAL_RUN) -> DataFrame:
     """Replace the typed monthly punctuality table by the rows whose five values are all readable."""
-    typed = parsed_months(read_table(spark, source_dir, "ponctualite"))
-    usable = all_present(*typed.columns)
-    with logged_counts(typed, "monthly punctuality", kept=usable) as rows:
-        return Warehouse(spark, settings).table_set("loaded").replace("punctuality", rows.where(usable))
+    ponctualite = read_table(spark, source_dir, "ponctualite")
+    stored = Warehouse(spark, settings).table_set("loaded").replace("punctuality", complete_months(ponctualite))
+    log_counts("monthly punctuality", read=ponctualite, kept=stored)
+    return stored
 
 
 def warehouse_load(spark: SparkSession, source_dir: str, settings: Settings = TRIAL_RUN) -> DataFrame:
@@ -33,7 +33,9 @@ def warehouse_load(spark: SparkSession, source_dir: str, settings: Settings = TR
 
     Stations load first, with repeated ids merged, and a profile row is accepted only for a loaded station.
     """
-    arrets, profils, ponctualite = (read_table(spark, source_dir, name) for name in ("arrets", "profils", "ponctualite"))
+    arrets = read_table(spark, source_dir, "arrets")
+    profils = read_table(spark, source_dir, "profils")
+    ponctualite = read_table(spark, source_dir, "ponctualite")
     tables = Warehouse(spark, settings).table_set("clean")
     tables.create_missing({"stations": SCHEMAS["stations"], **PROFILE_SCHEMAS})
     with tables.transaction() as stage:

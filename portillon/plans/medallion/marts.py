@@ -6,15 +6,15 @@ from the sources, where it pays only for the windows and joins it needs and join
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portillon.functions.dates import flag, is_turn_of_year, weekday_name
 from portillon.operators.ordering import Order, ascending, descending
-from portillon.operators.windows import SplitWindow
+from portillon.operators.windows import split_window
 from portillon.plans.cleaning import LINE_DAY, SERIES, current_punctuality
 from portillon.plans.labels import with_station_name
-from portillon.plans.medallion.silver import with_calendar, with_evolution, with_load_rank, with_punctuality
+from portillon.plans.medallion.silver import with_calendar, with_punctuality, with_window_columns
 from portillon.settings import Settings
 from portillon.sources.scratch import materialize
 from portillon.sources.tables import read_table
@@ -41,9 +41,9 @@ class Mart(ABC):
     def from_sources(self, spark: SparkSession, source_dir: str) -> DataFrame:
         """The same rows, from the source tables."""
 
-    def logged_conditions(self) -> dict[str, Column]:
-        """The kinds of rows to count in the log when the mart is stored."""
-        return {}
+    def logged_parts(self, rows: DataFrame) -> dict[str, DataFrame]:
+        """The parts of the mart whose sizes are logged when it is stored."""
+        return {"rows": rows}
 
 
 class LoadMart(Mart):
@@ -103,7 +103,8 @@ class PunctualityMart(Mart):
             "nb_retards * count AS nb_retards_total",
             "delai_moyen_minutes AS delai_moyen",
         )
-        return SplitWindow(materialize(rated), ["date_jour"], ascending("taux_ponctualite_avg")).rank("rang_regularite")
+        lines_of_day = split_window(materialize(rated), ["date_jour"], ascending("taux_ponctualite_avg"))
+        return lines_of_day.rank("rang_regularite")
 
 
 class EvolutionMart(Mart):
@@ -120,7 +121,7 @@ class EvolutionMart(Mart):
         return self._daily(silver, "nom_station").select(*self.columns)
 
     def from_sources(self, spark: SparkSession, source_dir: str) -> DataFrame:
-        days = self._daily(with_evolution(read_table(spark, source_dir, "validations")))
+        days = self._daily(with_window_columns(read_table(spark, source_dir, "validations"), "evolution_pct"))
         return with_station_name(days, read_table(spark, source_dir, "stations")).select(*self.columns)
 
     @staticmethod
@@ -148,7 +149,7 @@ class SaturationMart(Mart):
         return self.with_label(silver).withColumns(calendar).select(*self.columns)
 
     def from_sources(self, spark: SparkSession, source_dir: str) -> DataFrame:
-        rows = with_load_rank(read_table(spark, source_dir, "validations"))
+        rows = with_window_columns(read_table(spark, source_dir, "validations"), "rank_station_par_ligne")
         rows = with_punctuality(rows, read_table(spark, source_dir, "regularite"))
         return self.from_silver(with_calendar(with_station_name(rows, read_table(spark, source_dir, "stations"))))
 
@@ -156,8 +157,8 @@ class SaturationMart(Mart):
         """Add ``est_saturation``; an hour without a count is not saturated."""
         return counts.withColumn("est_saturation", flag(F.col("nb_validations") > self.settings.saturation_threshold))
 
-    def logged_conditions(self) -> dict[str, Column]:
-        return {"normal": F.col("est_saturation") == 0, "saturated": F.col("est_saturation") == 1}
+    def logged_parts(self, rows: DataFrame) -> dict[str, DataFrame]:
+        return {"normal": rows.where("est_saturation = 0"), "saturated": rows.where("est_saturation = 1")}
 
 
 MARTS = (LoadMart, PunctualityMart, EvolutionMart, SaturationMart)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from portillon.functions.dates import flag, is_school_holiday, weekday_name
 from portillon.functions.measures import evolution
+from portillon.operators.accounting import log_counts
 from portillon.operators.joins import lookup
 from portillon.operators.ordering import ascending, descending
-from portillon.operators.windows import SplitWindow
+from portillon.operators.windows import split_windows
 from portillon.plans.cleaning import DELIVERED_ATTRIBUTES, LINE_DAY, SERIES, SLOT, current_punctuality
 from portillon.settings import TRIAL_RUN, Settings
 from portillon.sources.tables import read_table
@@ -20,6 +21,7 @@ from portillon.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+RAW_TABLES = ("validations", "stations", "regularite")
 SILVER_TABLE = "validations_enrichies"
 SILVER_COLUMNS = (
     *("id_releve", *SLOT, "nb_validations"),
@@ -32,6 +34,13 @@ SILVER_COLUMNS = (
 TIME_ORDER = ascending("date_jour", "heure", "id_releve", nulls_first=True)
 ROWS_PER_WEEK = 7
 
+# The columns that depend on other rows, each with the keys and the order of its window.
+WINDOWS = {
+    "rank_station_par_ligne": (("ligne", "heure"), descending("nb_validations")),
+    "evolution_pct": (("id_station", "heure"), ascending("date_jour", "ligne", "id_releve", nulls_first=True)),
+    "row_num_temps": (SERIES, TIME_ORDER),
+}
+
 
 def with_calendar(rows: DataFrame) -> DataFrame:
     """Add the weekday (1 is Sunday), its name and the school holiday flag of ``date_jour``."""
@@ -47,42 +56,38 @@ def with_punctuality(rows: DataFrame, regularite: DataFrame) -> DataFrame:
     return lookup(rows, current_punctuality(regularite), LINE_DAY)
 
 
-def with_load_rank(validations: DataFrame, onto: DataFrame | None = None, row_count: int | None = None) -> DataFrame:
-    """Add each count's rank, highest first, among all counts of its line at that hour of the day."""
-    window = SplitWindow(validations, ["ligne", "heure"], descending("nb_validations"), row_count)
-    return window.rank("rank_station_par_ligne", onto)
-
-
-def with_evolution(validations: DataFrame, onto: DataFrame | None = None, row_count: int | None = None) -> DataFrame:
-    """Add the count seven rows earlier for the station and hour, and the change from it.
+def with_window_columns(validations: DataFrame, *names: str) -> DataFrame:
+    """Add the named columns of ``WINDOWS``, at the cost of one shuffle each.
 
-    Seven rows are one week only for a station on a single line that reports exactly once a day. The marts are
-    defined this way; the ``week_over_week`` report compares by the calendar instead.
+    ``evolution_pct`` comes with the count that it compares with, which lies seven rows earlier. That is one week
+    only for a station on a single line that reports exactly once a day. The marts are defined this way; the
+    ``week_over_week`` report compares by the calendar instead.
     """
-    order = ascending("date_jour", "ligne", "id_releve", nulls_first=True)
-    window = SplitWindow(validations, ["id_station", "heure"], order, row_count)
-    rows = window.lag("nb_validations_semaine_precedente", "nb_validations", ROWS_PER_WEEK, onto)
-    change = evolution(F.col("nb_validations"), F.col("nb_validations_semaine_precedente"))
-    return rows.withColumn("evolution_pct", change)
+    rows = validations
+    for name, window in zip(names, split_windows(validations, [WINDOWS[name] for name in names]), strict=True):
+        if name == "rank_station_par_ligne":
+            rows = window.rank(name, rows)
+        elif name == "row_num_temps":
+            rows = window.row_number(name, rows)
+        else:
+            rows = window.lag("nb_validations_semaine_precedente", "nb_validations", ROWS_PER_WEEK, rows)
+            rows = rows.withColumn(name, evolution(F.col("nb_validations"), F.col("nb_validations_semaine_precedente")))
+    return rows
 
 
 def enrich(validations: DataFrame, stations: DataFrame, regularite: DataFrame) -> DataFrame:
     """The silver rows: exactly one per validations row, whatever it lacks."""
-    row_count = validations.count()
-    log.info("silver: %d rows before the joins", row_count)
-    rows = with_load_rank(validations, validations, row_count)
-    rows = with_evolution(validations, rows, row_count)
-    rows = SplitWindow(validations, SERIES, TIME_ORDER, row_count).row_number("row_num_temps", rows)
+    rows = with_window_columns(validations, *WINDOWS)
     rows = with_punctuality(rows, regularite).join(stations, "id_station", "left")
     return with_calendar(rows).select(*SILVER_COLUMNS)
 
 
 def build_silver(warehouse: Warehouse, raw_dir: str) -> DataFrame:
     """Replace the silver table by the enriched rows of the three tables in ``raw_dir``."""
-    raw = [read_table(warehouse.spark, raw_dir, name) for name in ("validations", "stations", "regularite")]
-    stored = warehouse.save_silver(SILVER_TABLE, enrich(*raw))
-    if log.isEnabledFor(logging.INFO):
-        log.info("silver: %d rows after the joins, stored as\n%s", stored.count(), stored.schema.treeString())
+    raw = {name: read_table(warehouse.spark, raw_dir, name) for name in RAW_TABLES}
+    stored = warehouse.save_silver(SILVER_TABLE, enrich(**raw))
+    log_counts("silver", before_joins=raw["validations"], after_joins=stored)
+    log.info("silver: stored as %s", stored.schema.simpleString())
     return stored.select(*SILVER_COLUMNS)
 
 

@@ -8,7 +8,7 @@ from portillon.functions.levels import DOMINANT_SHARE
 from portillon.functions.measures import derived_count, total
 from portillon.operators.accounting import stack
 from portillon.operators.ordering import ascending, descending
-from portillon.operators.windows import SplitWindow
+from portillon.operators.windows import split_window
 from portillon.plans.cleaning import defaulted_months, defaulted_profiles
 from portillon.settings import TRIAL_RUN, Settings
 from portillon.sources.atomic import TableSet
@@ -36,13 +36,13 @@ def serving_frequentation(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = defaulted_profiles(read_table(spark, source_dir, "profils")).select(
         "id_station", "ligne", "heure", "jour_type", "pourcentage_validations", ridership().alias("nb_validations")
     )
-    return SplitWindow(rows, ["ligne"], descending("pourcentage_validations")).dense_rank("rang_frequentation")
+    return split_window(rows, ["ligne"], descending("pourcentage_validations")).dense_rank("rang_frequentation")
 
 
 def serving_regularite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every monthly punctuality row with its gapless rank in the month, worst first."""
     rows = defaulted_months(read_table(spark, source_dir, "ponctualite"))
-    return SplitWindow(rows, ["mois"], ascending("taux_ponctualite")).dense_rank("rang_regularite")
+    return split_window(rows, ["mois"], ascending("taux_ponctualite")).dense_rank("rang_regularite")
 
 
 def serving_evolution(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -70,10 +70,10 @@ def dq_quarantine(spark: SparkSession, source_dir: str, settings: Settings = TRI
     """
     validations = read_table(spark, source_dir, "validations")
     rows, rules = validation_rules(validations, read_table(spark, source_dir, "lignes"))
-    judged = rows.select(*validations.columns, failed_rules(rules).alias("failed_rules")).withColumn(
+    checked = rows.select(*validations.columns, failed_rules(rules).alias("failed_rules")).withColumn(
         "table", F.when(F.size("failed_rules") == 0, GOOD_TABLE).otherwise(QUARANTINE_TABLE)
     )
-    both = overwrite(judged, Warehouse(spark, settings).path("quality", "validations"), ["table"])
+    both = overwrite(checked, Warehouse(spark, settings).path("quality", "validations"), ["table"])
     if (stored := both.count()) != (read := validations.count()):
         raise RuntimeError(f"{read} validations were read, but {stored} are stored as good or quarantined")
     return both.where(F.col("table") == QUARANTINE_TABLE).select("id_releve", *SLOT, "nb_validations", "failed_rules")

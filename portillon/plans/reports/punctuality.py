@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from portillon.functions.levels import PUNCTUALITY_TARGET, delay_band, punctuality_status
 from portillon.functions.parsing import parse_month, parse_number
 from portillon.operators.ordering import ascending, comparable, descending
-from portillon.operators.windows import SplitWindow
+from portillon.operators.windows import split_window
 from portillon.plans.cleaning import LINE_DAY, all_present, current_punctuality, monthly_rates
 from portillon.plans.labels import with_line_label
 from portillon.sources.deliveries import PUNCTUALITY_FILES, column_containing, fits_header, lines_of, parse_lines
@@ -17,7 +17,8 @@ from portillon.sources.tables import read_table
 def dm_regularite_exact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily punctuality from its own source: true delay counts, a gapless rank from the worst, the delay band."""
     rated = current_punctuality(read_table(spark, source_dir, "regularite")).where(all_present("taux_ponctualite"))
-    ranked = SplitWindow(materialize(rated), ["date_jour"], ascending("taux_ponctualite")).dense_rank("rang_regularite")
+    lines_of_day = split_window(materialize(rated), ["date_jour"], ascending("taux_ponctualite"))
+    ranked = lines_of_day.dense_rank("rang_regularite")
     return ranked.withColumn("niveau_retard", delay_band(F.col("delai_moyen_minutes")))
 
 
@@ -68,7 +69,7 @@ def punctuality_file_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
         .where(fits_header())
         .select("fichier", "num_ligne", "mois", "ligne", "nom_ligne", rate)
     )
-    ranked = SplitWindow(materialize(rows), ["mois"], descending("taux_ponctualite")).rank("rang_regularite")
+    ranked = split_window(materialize(rows), ["mois"], descending("taux_ponctualite")).rank("rang_regularite")
     rank_if_known = F.when(all_present("mois", "taux_ponctualite"), F.col("rang_regularite"))
     return ranked.withColumn("rang_regularite", rank_if_known)
 
@@ -132,6 +133,6 @@ def punctuality_detail(
 ) -> DataFrame:
     """Every readable monthly report with its line's display name, its gapless rank from the worst, and status."""
     reports = _line_reports(spark, source_dir).select("date_mois", "ligne", "nom_ligne", "taux_ponctualite")
-    ranked = SplitWindow(reports, ["date_mois"], ascending("taux_ponctualite")).dense_rank("rang_regularite")
+    ranked = split_window(reports, ["date_mois"], ascending("taux_ponctualite")).dense_rank("rang_regularite")
     status = punctuality_status(F.col("taux_ponctualite"), punctuality_target)
     return with_line_label(ranked, read_table(spark, source_dir, "lignes")).withColumn("statut", status)

@@ -8,6 +8,7 @@ from portillon.functions.levels import SATURATED_COUNT, day_period
 from portillon.functions.measures import percentage, percentage_to_tenth
 from portillon.operators.ordering import ascending, descending, highest_with_ties, top
 from portillon.plans.cleaning import LINE_DAY, SERIES, all_present, current_punctuality, is_valid_hour, monthly_rates
+from portillon.sources.scratch import materialize
 from portillon.sources.tables import read_table
 
 # Sketches of 2**14 values are exact up to that many stations, and have a standard error of 0.8% beyond.
@@ -98,9 +99,10 @@ def problem_lines(spark: SparkSession, source_dir: str, count: int = 3) -> DataF
     validations = read_table(spark, source_dir, "validations")
     candidates = _rated_line_days(validations, read_table(spark, source_dir, "regularite"))
     lateness = candidates.withColumn("lateness", -F.col("taux_ponctualite"))
-    worst = highest_with_ties(lateness, ["date_jour"], "lateness", count, "rang_regularite")
+    worst = materialize(highest_with_ties(lateness, ["date_jour"], "lateness", count, "rang_regularite"))
 
-    counts = validations.where(all_present("ligne", "nb_validations"))
+    # Few lines are ever among the worst, and only their counts need ranking.
+    counts = validations.where(all_present("nb_validations")).join(worst, "ligne", "semi")
     peaks = highest_with_ties(counts, ["ligne", "heure"], "nb_validations", count, "peak_rank")
     peak_stations = peaks.groupBy(*LINE_DAY).agg(F.count_distinct("id_station").alias("stations"))
     return worst.join(peak_stations, list(LINE_DAY), "left").select(
@@ -152,7 +154,7 @@ def approx_active_stations(
 
 
 def approx_load_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimates of the median, 90th and 99th percentile count per line and hour, to judge the threshold by."""
+    """Estimates of the median, 90th and 99th percentile count per line and hour, to set the threshold by."""
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     estimates = F.percentile_approx("nb_validations", list(quantiles.values()), PERCENTILE_ACCURACY)
     return (

@@ -50,6 +50,7 @@ SELECT *, (SELECT avg(taux_ponctualite) FROM {MONTHLY_RATES} p WHERE p.date_mois
           AS taux_ponctualite
 FROM (
     SELECT date_trunc('month', date_jour)::DATE AS date_mois, ligne, count(*) AS nb_observations,
-           count(*) FILTER (nb_validations > 5000) AS nb_saturations, sum(nb_validations)::BIGINT AS nb_validations_total
+           count(*) FILTER (nb_validations > 5000) AS nb_saturations,
+           sum(nb_validations)::BIGINT AS nb_validations_total
     FROM validations WHERE date_jour IS NOT NULL AND ligne IS NOT NULL GROUP BY ALL) v
 """

@@ -75,7 +75,8 @@ def top_lines(spark: SparkSession, source_dir: str, count: int = 10) -> DataFram
 
 def saturations_by_line(spark: SparkSession, source_dir: str) -> DataFrame:
     """The number of saturated hour slots of every line that has any."""
-    lines = _profiles(spark, source_dir).where(_is_saturated()).groupBy("ligne").agg(F.count("*").alias("nb_saturations"))
+    saturated = _profiles(spark, source_dir).where(_is_saturated())
+    lines = saturated.groupBy("ligne").agg(F.count("*").alias("nb_saturations"))
     return with_line_label(lines, read_table(spark, source_dir, "lignes"))
 
 

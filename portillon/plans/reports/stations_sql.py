@@ -4,7 +4,8 @@ from portillon.plans.cleaning_sql import COMPLETE_PROFILES, DEFAULTED_PROFILES,
 from portillon.plans.labels_sql import STATION_LABEL
 
 STATION_DISPLAY_NAMES = f"""
-WITH listed AS (SELECT * FROM (SELECT unnest(ids_station) AS id_station FROM noms_stations) WHERE id_station IS NOT NULL)
+WITH listed AS (
+    SELECT * FROM (SELECT unnest(ids_station) AS id_station FROM noms_stations) WHERE id_station IS NOT NULL)
 SELECT id_station, {STATION_LABEL} AS station_nom, id_station IN (SELECT * FROM listed) AS hand_kept
 FROM (SELECT id_station FROM listed UNION SELECT id_station FROM stations WHERE nom_station <> '') r
 """

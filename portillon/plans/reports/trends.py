@@ -34,7 +34,11 @@ def _daily_ridership(spark: SparkSession, source_dir: str, *keys: str) -> DataFr
 
 def day_over_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily ridership per line and station, beside that of the day before, the day after and 30 days later."""
-    neighbours = {"frequentation_jour_precedent": -1, "frequentation_jour_suivant": 1, "frequentation_dans_30_jours": 30}
+    neighbours = {
+        "frequentation_jour_precedent": -1,
+        "frequentation_jour_suivant": 1,
+        "frequentation_dans_30_jours": 30,
+    }
     return (
         _daily_ridership(spark, source_dir, *SERIES, "date_jour")
         .withColumns({name: days_away("frequentation", days, SERIES, "date_jour") for name, days in neighbours.items()})
@@ -50,7 +54,8 @@ def moving_avg_3h(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("id_station", "date_jour", "heure")
         .agg(F.count("*").alias("counts"), F.sum("nb_validations").alias("validations"))
     )
-    window = Window.partitionBy("id_station").orderBy(clock_hour(F.col("date_jour"), F.col("heure"))).rangeBetween(-2, 0)
+    clock = clock_hour(F.col("date_jour"), F.col("heure"))
+    window = Window.partitionBy("id_station").orderBy(clock).rangeBetween(-2, 0)
     smoothed = hours.withColumns({name: F.sum(name).over(window) for name in ("counts", "validations")})
     return smoothed.selectExpr(
         "id_station", "date_jour", "heure", "counts AS nb_observations", "validations / counts AS freq_moving_avg_3h"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from portillon.operators.ordering import ascending, descending
 from portillon.operators.paging import Page, check_page_number, check_page_size, page_holding, read_page
-from portillon.operators.windows import SplitWindow
+from portillon.operators.windows import split_window
 from portillon.plans.cleaning import complete_months, complete_profiles, on_line
 from portillon.plans.medallion.gold import mart_rows
 from portillon.plans.medallion.marts import EvolutionMart, LoadMart, Mart, PunctualityMart, SaturationMart
@@ -97,7 +97,7 @@ def mart_page_index(
         "id_releve", "date_jour", "heure", "ligne", "id_station", "nb_validations"
     )
     numbered = (
-        SplitWindow(mart.with_label(counts), [], mart.serving_order)
+        split_window(mart.with_label(counts), [], mart.serving_order)
         .row_number("position")
         .withColumn("page", page_holding("position", page_size))
         .withColumn("volume", page_holding("page", PAGES_PER_VOLUME))

@@ -6,8 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from portillon.plans.medallion.gold import mart_rows
-from portillon.plans.medallion.marts import MARTS, Mart
-from portillon.session import run_together
+from portillon.plans.medallion.marts import MARTS
 from portillon.settings import TRIAL_RUN, Settings
 
 UNPUNCTUAL_DAYS_OF_LINE = """
@@ -29,11 +28,11 @@ def sql_over_marts(
     """Run a SELECT over the four gold marts by name; by default, a line's saturated hours on its unpunctual days.
 
     ``:name`` in the statement is bound to ``parameters[name]`` as a value, never pasted in as text. Only a query
-    can stand in parentheses, so Spark itself refuses a statement that would change a table or a setting.
+    can stand in parentheses, so Spark itself refuses a statement that would change a table or a setting. A mart
+    that the caller does not mention is not opened, and need not have been built.
     """
-
-    def expose(mart: type[Mart]) -> None:
-        mart_rows(spark, mart(settings), source_dir).createOrReplaceTempView(mart.name)
-
-    run_together(spark, expose, MARTS)
+    mentioned = f"{statement} {parameters}".lower()
+    for mart in MARTS:
+        if mart.name in mentioned:
+            mart_rows(spark, mart(settings), source_dir).createOrReplaceTempView(mart.name)
     return spark.sql(f"(\n{statement.rstrip().rstrip(';')}\n)", args=dict(parameters))

@@ -18,6 +18,8 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression dominates the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds jars to its session, and looking for them slows down every compilation of generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

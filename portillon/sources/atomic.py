@@ -7,12 +7,11 @@ one. A failed job leaves the record, and so the table, as it was. Each table exp
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping, Set
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from portillon.session import run_together
 from portillon.sources.files import Location
@@ -78,7 +77,7 @@ class TableSet:
         staged = {}
 
         def stage(name: str, rows: DataFrame) -> DataFrame:
-            spare = 1 if live.get(name, {}).get("copy") == 0 else 0
+            spare = _spare_copy(live.get(name, {}).get("copy"))
             written = overwrite(rows, self._folder(name, spare))
             staged[name] = {"copy": spare, "schema": written.schema.toDDL()}
             return written
@@ -141,44 +140,43 @@ class IncrementalTable:
         return self._spark.read.schema(self._schema).parquet(*folders)
 
     def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        progress: Mapping[str, Any] | None = None,
-        periods: Collection[str] | None = None,
-    ) -> None:
-        """Replace the touched ``periods`` by ``combine`` of their rows and the changes.
+        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], progress: Mapping[str, Any] | None = None
+    ) -> set[str]:
+        """Replace the periods that the changes touch by ``combine`` of their rows and the changes; return them.
 
-        By default these are the periods of the changes themselves.
+        ``combine`` reduces the rows of each key to one, so no period can become empty.
         """
-        periods = self.periods_of(changes) if periods is None else periods
-        self.rewrite(periods, combine(self.read(periods).unionByName(changes)), progress)
+        periods = self.periods_of(changes)
+        self.rewrite(periods, combine(self.read(periods).unionByName(changes)), progress, all_filled=True)
+        return periods
+
+    def rewrite(
+        self, periods: Set[str], rows: DataFrame, progress: Mapping[str, Any] | None = None, *, all_filled: bool = False
+    ) -> None:
+        """Make ``rows``, which must all fall into ``periods``, the whole content of those periods.
 
-    def rewrite(self, periods: Collection[str], rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
-        """Make ``rows``, which must all fall into ``periods``, the whole content of those periods."""
+        A pass over ``rows`` finds the periods that become empty, unless the caller knows that ``all_filled``.
+        """
         live = self._state["copies"]
-        untouched = {period: copy for period, copy in live.items() if period not in periods}
-        spare = {period: 1 if live.get(period) == 0 else 0 for period in periods}
-        filled = self._write_spare_copies(rows, spare) if periods else []
+        filled = periods if all_filled else self.periods_of(rows)
+        if outside := filled - periods:
+            raise ValueError(f"rows lie outside the rewritten periods, in {outside}")
+        spare = {period: _spare_copy(live.get(period)) for period in filled}
+        if spare:
+            second = [period for period, copy in spare.items() if copy == 1]
+            (
+                rows.withColumns({"copy": self._period.isin(second).cast("int"), "period": self._period})
+                .hint("rebalance", "period")
+                .write.option("partitionOverwriteMode", "dynamic")
+                .parquet(f"{self._path}/rows", mode="overwrite", partitionBy=["copy", "period"])
+            )
         state = {
-            "copies": untouched | {period: spare[period] for period in filled},
+            "copies": {period: copy for period, copy in live.items() if period not in periods} | spare,
             "progress": {**self.progress, **(progress or {})},
         }
         self._journal.write(state)
         self._state = state
 
-    def _write_spare_copies(self, rows: DataFrame, spare: Mapping[str, int]) -> list[str]:
-        """Write each period to its spare copy and return the periods that received rows."""
-        period = F.col("period")
-        first, second = ([name for name in spare if spare[name] == copy] for copy in (0, 1))
-        outside = F.raise_error(F.concat_ws(" ", F.lit("a row lies outside the rewritten periods:"), period))
-        written = Observation()
-        (
-            rows.withColumn("period", self._period)
-            .withColumn("copy", F.when(period.isin(first), 0).when(period.isin(second), 1).otherwise(outside))
-            .hint("rebalance", "period")
-            .observe(written, F.collect_set("period").alias("periods"))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(f"{self._path}/rows", mode="overwrite", partitionBy=["copy", "period"])
-        )
-        return written.get["periods"]
+
+def _spare_copy(live_copy: int | None) -> int:
+    return 1 if live_copy == 0 else 0

@@ -118,7 +118,8 @@ def parse_lines(lines: DataFrame, positions: Mapping[str, Column], *, trim_heade
         *[(position - 1).cast("int").alias(f"_index_{name}") for name, position in positions.items()],
     )
     rows = lines.where(is_data_line()).join(layouts, "fichier", "left")
-    return rows.withColumn("_values", F.split("texte", SEPARATOR)).select(
+    # Exploding a list of one stops Spark from splitting the line anew for every condition of a later filter.
+    return rows.withColumn("_values", F.explode(F.array(F.split("texte", SEPARATOR)))).select(
         *lines.columns,
         F.size("_values").alias("fields"),
         "expected_fields",

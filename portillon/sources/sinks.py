@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DAY_FOLDERS = ("year", "month", "day")
@@ -21,11 +21,11 @@ def overwrite_json(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).json(path, mode="FAILFAST")
 
 
-def with_day_folders(rows: DataFrame, date: str = "date_jour") -> DataFrame:
+def with_day_folders(rows: DataFrame, date: Column) -> DataFrame:
     """Add the ``DAY_FOLDERS`` columns; they are null for rows without a date."""
     return rows.withColumns({"year": F.year(date), "month": F.month(date), "day": F.dayofmonth(date)})
 
 
 def arranged_by_day(rows: DataFrame) -> DataFrame:
     """Prepare rows for day folders: small days become one file, and large ones are shared between tasks."""
-    return with_day_folders(rows).hint("rebalance", *DAY_FOLDERS)
+    return with_day_folders(rows, F.col("date_jour")).hint("rebalance", *DAY_FOLDERS)

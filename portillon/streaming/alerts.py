@@ -8,6 +8,7 @@ from portillon.functions.levels import CRITICAL_PUNCTUALITY
 from portillon.plans.cleaning import LINE_DAY, SERIES, all_present, slot_versions
 from portillon.settings import TRIAL_RUN, Settings
 from portillon.sources.atomic import IncrementalTable
+from portillon.sources.scratch import materialize
 from portillon.sources.tables import stream_table
 from portillon.sources.warehouse import Warehouse
 from portillon.streaming.runner import Progress, has_applied, maintain
@@ -63,7 +64,10 @@ def stream_saturation_alerts(spark: SparkSession, source_dir: str, settings: Set
 
     def apply(batch: DataFrame, progress: Progress) -> None:
         days = episodes.periods_of(batch)
-        episodes.merge(batch, _join_episodes, progress, days | episodes.periods_of(_bordering(episodes.read(), days)))
+        days |= episodes.periods_of(_bordering(episodes.read(), days))
+        # Written out first: asked only for the distinct days of sessions, Spark's optimiser would not fuse them.
+        fused = materialize(_join_episodes(episodes.read(days).unionByName(batch)))
+        episodes.rewrite(days, fused, progress)
 
     maintain(episodes, saturated_hours, apply, folder, settings)
     return episodes.read()
@@ -101,9 +105,8 @@ def stream_critical_lines(spark: SparkSession, source_dir: str, settings: Settin
     )
 
     def apply(batch: DataFrame, progress: Progress) -> None:
-        months = signs.periods_of(batch)
-        if not has_applied(signs, progress):
-            signs.merge(batch, _add_up_signs, progress, months)
+        replayed = has_applied(signs, progress)
+        months = signs.periods_of(batch) if replayed else signs.merge(batch, _add_up_signs, progress)
         both = signs.read(months).where(all_present("taux_ponctualite_min", "nb_saturations"))
         alerts.rewrite(months, both, progress)
 

@@ -26,11 +26,11 @@ def stream_raw_ingest(spark: SparkSession, source_dir: str, settings: Settings =
     folder = Warehouse(spark, settings).path("streams", "landing")
     arriving = stream_table(spark, source_dir, "validations", settings.stream_batch_bytes)
     destination = F.when(is_complete_count(), ACCEPTED_TABLE).otherwise(QUARANTINE_TABLE)
-    routed = with_day_folders(arriving.withColumn("table", destination))
+    accepted = F.col("table") == ACCEPTED_TABLE
+    routed = with_day_folders(arriving.withColumn("table", destination), F.when(accepted, F.col("date_jour")))
     sink = routed.writeStream.format("parquet").partitionBy("table", *DAY_FOLDERS).option("path", f"{folder}/rows")
     run_stream(sink, folder, settings)
 
-    accepted = F.col("table") == ACCEPTED_TABLE
     return (
         spark.read.schema(routed.schema)
         .parquet(f"{folder}/rows")

@@ -53,7 +53,7 @@ def _add_up_windows(windows: DataFrame) -> DataFrame:
 def stream_line_load(spark: SparkSession, source_dir: str, settings: Settings = TRIAL_RUN) -> DataFrame:
     """Keep each line's load over three-hour windows, one starting every hour, in a stored table.
 
-    Lateness is judged by each row's own time of receipt, not by how far the stream has come.
+    Lateness is decided by each row's own time of receipt, not by how far the stream has come.
     """
     folder = Warehouse(spark, settings).path("streams", "line_load")
     windows = IncrementalTable(spark, folder, WINDOW_SCHEMA, F.col("date_debut"))
@@ -85,16 +85,13 @@ def stream_frequentation_upsert(spark: SparkSession, source_dir: str, settings:
     mart = IncrementalTable(spark, f"{folder}/mart", LOAD_MART_SCHEMA, F.col("jour_semaine"))
 
     def apply(versions: DataFrame, progress: Progress) -> None:
-        days = slots.periods_of(versions)
-        slots.merge(versions, current_slots, periods=days)
-
-        weekdays = {_weekday_of(day) for day in days}
+        weekdays = {_weekday_of(day) for day in slots.merge(versions, current_slots)}
         history = with_calendar(slots.read([day for day in slots.periods if _weekday_of(day) in weekdays]))
         touched = with_calendar(versions).select(*LOAD_GROUP).distinct()
         refreshed = LoadMart.summarise(history.join(touched, list(LOAD_GROUP), "semi"))
         named = with_station_name(refreshed, read_table(spark, source_dir, "stations"))
         kept = mart.read(weekdays).join(touched, list(LOAD_GROUP), "anti")
-        mart.rewrite(weekdays, kept.unionByName(named.select(*kept.columns)), progress)
+        mart.rewrite(weekdays, kept.unionByName(named.select(*kept.columns)), progress, all_filled=True)
 
     arriving = slot_versions(stream_table(spark, source_dir, "validations", settings.stream_batch_bytes))
     maintain(mart, arriving, apply, folder, settings)

@@ -28,7 +28,8 @@ NUMBER_TEXTS = ["91.5", "91.5", "80", "95", "79.99", " 88.1 ", "-3", "007", "140
 MONTH_TEXTS = ["2025-01", "2025-02", "2024-12"] * 4 + ["2020-13", "2020-00", "03/2020", "2020-03-15", "2020-3"]
 MONTH_TEXTS += [" 2025-01", "2025-01\n", "", None]
 ID_TEXTS = ["1", "1", " 2 ", "002", "7", "7", "0", str(BIG_ID), "9" * 18, "9" * 19, "-5", "1.0", "3\n", "x", "", None]
-POSITIONS = ["48.85, 2.35", "0, 0", "-90,180", "90.1, 0", "0, -180.5", "48,85, 2,35", "48.85", "a, b", " 1 , 2 ", "", None]
+POSITIONS = ["48.85, 2.35", "0, 0", "-90,180", "90.1, 0", "0, -180.5"]
+POSITIONS += ["48,85, 2,35", "48.85", "a, b", " 1 , 2 ", "", None]
 
 
 def _validations(draw):
@@ -112,6 +113,11 @@ def awkward_tables():
         ],
         "lignes": [("400", "Grande ligne"), ("95", "Petite ligne"), ("é", ""), ("12", "Sans trafic")],
         "jours_types": [("JOHV", "Semaine"), ("SAHV", "Samedi"), ("DIJFP", "Dimanche")],
-        "noms_stations": [(3, "Centre", [1, 1, 77]), (9, "Annexe", [77, 78, None]), (1, "Zénith", [1]), (4, "Vide", [])],
+        "noms_stations": [
+            (3, "Centre", [1, 1, 77]),
+            (9, "Annexe", [77, 78, None]),
+            (1, "Zénith", [1]),
+            (4, "Vide", []),
+        ],
         "fichiers_csv": _delivered_files(draw),
     }

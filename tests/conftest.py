@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             # A zone with daylight saving time, to show that no result depends on the zone.
             "spark.sql.session.timeZone": "Europe/Paris",
             "spark.sql.warehouse.dir": str(scratch / "catalog"),

@@ -4,7 +4,7 @@ import importlib
 import importlib.util
 import math
 from contextlib import contextmanager
-from datetime import date, datetime, time, timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -50,8 +50,8 @@ def counts(*rows, first_id=1):
     """Validations rows from (day, hour, station, line, count), numbered in order and received on time."""
     full = []
     for number, (day, hour, station, line, count) in enumerate(rows, first_id):
-        day = date.fromisoformat(day)
-        full.append((number, day, hour, station, line, count, datetime.combine(day, time()) + timedelta(hours=hour + 1)))
+        midnight = datetime.fromisoformat(day)
+        full.append((number, midnight.date(), hour, station, line, count, midnight + timedelta(hours=hour + 1)))
     return full
 
 

@@ -35,8 +35,10 @@ def per_hundred(share):
         (parsing.parse_slot_hour, "string", {"10H-11H": 10, "08H": 8, "0H": 0, "24H": None, "123H": None, "8h": None}),
         (parsing.parse_position, "string", {"-90, 180": (-90, 180), "90.5, 0": None, "1,2,3": None, "1": None}),
         (day_name, "date", {date(2025, 1, 1): "Mercredi", date(2025, 1, 5): "Dimanche", None: None}),
-        (dates.is_school_holiday, "date", {date(2025, 7, 15): True, date(2025, 12, 20): True, date(2025, 12, 19): False}),
-        (dates.is_turn_of_year, "date", {date(2024, 12, 30): True, date(2024, 12, 31): False, date(2025, 12, 31): True}),
+        (dates.is_school_holiday, "date", {date(2025, 7, 15): True, date(2025, 3, 10): False}),
+        (dates.is_school_holiday, "date", {date(2025, 12, 20): True, date(2025, 12, 19): False}),
+        (dates.is_turn_of_year, "date", {date(2024, 12, 30): True, date(2024, 12, 31): False}),
+        (dates.is_turn_of_year, "date", {date(2025, 12, 30): False, date(2025, 12, 31): True}),
         (levels.count_band, "int", {999: "faible", 1000: "normal", 5000: "normal", 5001: "sature", None: None}),
         (levels.share_band, "double", {2.99: "faible", 3.0: "normal", 7.0: "normal", 7.1: "sature"}),
         (levels.punctuality_status, "double", {95.0: "excellent", 80.0: "a_surveiller", 79.9: "critique", None: None}),

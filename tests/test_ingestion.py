@@ -1,4 +1,5 @@
 import logging
+import re
 import shutil
 from datetime import date, datetime
 from pathlib import Path
@@ -38,7 +39,7 @@ def test_raw_layer_is_overwritten_under_canonical_names(spark, awkward_dir, sett
     with caplog.at_level(logging.INFO, "portillon"):
         assert_matches_sql(files.raw_layer_build(spark, awkward_dir, settings), files_sql.RAW_LAYER_BUILD, awkward_dir)
     assert Warehouse(spark, settings).read("raw_files", "validations").columns == list(files.PROFILE_COLUMNS)
-    assert "arrets: columns ['ArRId'" in caplog.text and "arrets: rows=" in caplog.text
+    assert re.search(r"arrets \['ArRId', .*: read=\d+, written=\d+", caplog.text)
 
 
 def test_text_files_are_numbered_across_splits(spark, tmp_path):
@@ -97,7 +98,8 @@ def test_a_failed_warehouse_load_changes_no_table(spark, small_dir, awkward_dir,
 
 def test_day_folders_are_replaced_and_can_be_read_one_by_one(spark, settings, tmp_path):
     old = write_sources(tmp_path / "old", validations=counts(("2024-05-01", 8, 1, "A", 1)))
-    new = write_sources(tmp_path / "new", validations=counts(("2025-01-06", 8, 1, "A", 2), ("2025-01-07", 8, 1, "A", 3)))
+    two_days = counts(("2025-01-06", 8, 1, "A", 2), ("2025-01-07", 8, 1, "A", 3))
+    new = write_sources(tmp_path / "new", validations=two_days)
     with session_options(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         count_jobs.validations_daily_folders(spark, old, settings)
         assert column(count_jobs.validations_daily_folders(spark, new, settings), "day") == [6, 7]

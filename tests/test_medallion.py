@@ -15,11 +15,8 @@ from tests.helpers import add_file, assert_matches_sql, column, counts, write_so
 
 @pytest.fixture
 def source(tmp_path):
-    return write_sources(
-        tmp_path / "source",
-        validations=counts(("2025-01-06", 8, 1, "A", 5000), ("2025-01-07", 8, 1, "A", 5001), ("2025-01-07", 9, 1, None, 7)),
-        regularite=[(1, date(2025, 1, 6), "A", 90.0, 2, 1.5)],
-    )
+    rows = counts(("2025-01-06", 8, 1, "A", 5000), ("2025-01-07", 8, 1, "A", 5001), ("2025-01-07", 9, 1, None, 7))
+    return write_sources(tmp_path / "source", validations=rows, regularite=[(1, date(2025, 1, 6), "A", 90.0, 2, 1.5)])
 
 
 def test_marts_and_checks_from_the_stored_silver_table(spark, awkward_dir, settings):
@@ -38,7 +35,7 @@ def test_silver_is_a_catalog_table_that_a_rebuild_replaces(spark, source, settin
         silver_build(spark, source, settings)
     partitions = spark.sql(f"SHOW PARTITIONS {settings.silver_database}.{SILVER_TABLE}")
     assert column(partitions, "partition") == ["year=2025/month=1/day=6", "year=2025/month=1/day=7"]
-    for message in ("3 rows before the joins", "3 rows after the joins", "rank_station_par_ligne: long"):
+    for message in ("before_joins=3", "after_joins=3", "rank_station_par_ligne:bigint"):
         assert message in caplog.text
 
 

@@ -1,17 +1,21 @@
-"""The models are judged on held-out rows, against labels and metrics computed without Spark."""
+"""The models are evaluated on held-out rows, against labels and metrics computed without Spark."""
 
 from datetime import date, timedelta
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from portillon import Settings
 from portillon.functions.parsing import HOUR_SLOTS
 from portillon.models import next_hour, profiles, retraining, selection, week_ahead
 from portillon.models.training import quality
 from portillon.plans.cleaning_sql import CURRENT_SLOTS, HOUR_START
+from portillon.session import run_together
 from portillon.sources.tables import read_table
 from portillon.sources.warehouse import Warehouse
 from tests.helpers import add_file, assert_same_rows, counts, duck, source_rows, write_sources
@@ -61,14 +65,22 @@ def with_other_counts(source_dir, target, is_changed):
     return write_sources(target, validations=validations, regularite=source_rows(source_dir, "regularite"))
 
 
+@pytest.fixture(scope="module", autouse=True)
+def session_that_has_observed(spark):
+    """Once a caller has used an Observation, a model that holds on to the session cannot be sent to tasks."""
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+
+
 def test_quality_equals_brute_force(spark):
     generator = np.random.default_rng(0)
     probabilities, weights = generator.integers(0, 11, 300) / 10, generator.integers(1, 4, 300)
     labels = (generator.random(300) < probabilities).astype(int)
     rows = [("both", *row) for row in zip(labels.tolist(), probabilities.tolist(), weights.tolist(), strict=True)]
-    scored = spark.createDataFrame([*rows, ("one", 1, 0.5, 2)], "part string, label int, probabilite double, weight int")
+    rows.append(("one", 1, 0.5, 2))
+    scored = spark.createDataFrame(rows, "part string, label int, probabilite double, weight int")
     labels, probabilities = labels.repeat(weights), probabilities.repeat(weights)
-    both = ("both", len(labels), int(labels.sum()), roc_auc(labels, probabilities), squared_error(labels, probabilities))
+    metrics = roc_auc(labels, probabilities), squared_error(labels, probabilities)
+    both = ("both", len(labels), int(labels.sum()), *metrics)
     assert_same_rows(quality(scored, ["part"]).collect(), [both, ("one", 2, 2, None, 0.25)])
 
 
@@ -101,10 +113,8 @@ def test_feature_importance_points_at_the_load(spark, medium_dir, trained):
 def test_next_hour_probabilities_ignore_everything_later(spark, small_dir, tmp_path):
     moment = (date(2025, 1, 29), 8)
     changed = with_other_counts(small_dir, tmp_path, lambda *hour: hour > moment)
-    original, other = (
-        next_hour.next_hour_saturation_model(spark, source).drop("sature_suivante").collect()
-        for source in (small_dir, changed)
-    )
+    runs = run_together(spark, partial(next_hour.next_hour_saturation_model, spark), [small_dir, changed])
+    original, other = (run.drop("sature_suivante").collect() for run in runs)
     assert_same_rows([row for row in other if row[:2] <= moment], [row for row in original if row[:2] <= moment])
     assert sorted(other) != sorted(original)
 
@@ -127,17 +137,16 @@ def test_week_ahead_forecast_beats_the_base_rate_and_can_be_looked_up(spark, med
     [(base_rate,)] = database.sql(
         f"SELECT avg((nb_validations > 5000)::INT) FROM {CURRENT_SLOTS} WHERE date_jour < DATE '2025-02-03'"
     ).fetchall()
-    assert roc_auc(known.est_saturation, known.probabilite) >= 0.9
-    assert squared_error(known.est_saturation, known.probabilite) <= 0.8 * squared_error(known.est_saturation, base_rate)
+    outcomes = known.est_saturation
+    assert roc_auc(outcomes, known.probabilite) >= 0.9
+    assert squared_error(outcomes, known.probabilite) <= 0.8 * squared_error(outcomes, base_rate)
     assert week_ahead.forecast_for(spark, settings, *forecast.first()[:3]).count() == 7
 
 
 def test_week_ahead_forecast_uses_nothing_of_its_week(spark, small_dir, tmp_path):
     changed = with_other_counts(small_dir, tmp_path, lambda day, _: day >= week_ahead.FORECAST_FROM)
-    original, other = (
-        week_ahead.week_ahead_saturation_forecast(spark, source).drop("est_saturation").collect()
-        for source in (small_dir, changed)
-    )
+    runs = run_together(spark, partial(week_ahead.week_ahead_saturation_forecast, spark), [small_dir, changed])
+    original, other = (run.drop("est_saturation").collect() for run in runs)
     assert_same_rows(other, original)
 
 

@@ -39,7 +39,8 @@ def test_run_date_comes_from_the_settings(spark, small_dir, settings):
 
 def test_a_second_lenient_load_grows_no_table(spark, awkward_dir, settings):
     lenient.lenient_load_run(spark, awkward_dir, settings)
-    assert_matches_sql(lenient.lenient_load_run(spark, awkward_dir, settings), lenient_sql.LENIENT_LOAD_RUN, awkward_dir)
+    report = lenient.lenient_load_run(spark, awkward_dir, settings)
+    assert_matches_sql(report, lenient_sql.LENIENT_LOAD_RUN, awkward_dir)
     assert_stored_marts_match_sql(lenient.lenient_tables(spark, settings), "lenient_", lenient_sql, awkward_dir)
 
 

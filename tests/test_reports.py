@@ -62,7 +62,8 @@ def crowded_dir(tmp_path_factory, crowd):
 def test_station_estimates_are_close_to_exact_counts(spark, request, source):
     source = request.getfixturevalue(source)
     exact = duck(source).sql("""
-        SELECT date_jour, count(*), count(DISTINCT id_station), count(DISTINCT id_station) FILTER (nb_validations > 5000)
+        SELECT date_jour, count(*), count(DISTINCT id_station),
+               count(DISTINCT id_station) FILTER (nb_validations > 5000)
         FROM validations WHERE date_jour IS NOT NULL AND id_station IS NOT NULL
         GROUP BY ROLLUP (date_jour) HAVING count(*) > 0 ORDER BY date_jour NULLS FIRST""")
     estimated = saturation.approx_active_stations(spark, source).orderBy("date_jour").collect()

@@ -1,28 +1,37 @@
 """Every job whose result can be stated exactly returns what its SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from portillon.jobs import all_jobs
 from portillon.operators.windows import MIN_SPLIT_ROWS
-from tests.helpers import assert_matches_sql, session_options, sql_of
-
-EXACT_JOBS = [pytest.param(job, id=name) for name, job in all_jobs().items() if sql_of(job)]
+from tests.helpers import assert_matches_sql, sql_of
 
-# Small tables take the plans of large ones: nothing is broadcast, and large window groups are cut.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_SPLIT_ROWS: "1"}
+# The awkward tables take the plans of large ones: nothing is broadcast, and large window groups are cut.
+SESSION_OPTIONS = {
+    "small_dir": {},
+    "awkward_dir": {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_SPLIT_ROWS: "1"},
+    "empty_dir": {},
+}
 
 
-@pytest.mark.parametrize("job", EXACT_JOBS)
-def test_on_sample_tables(spark, small_dir, job):
-    assert_matches_sql(job(spark, small_dir), sql_of(job), small_dir)
+@pytest.fixture(scope="module", params=SESSION_OPTIONS)
+def comparisons(spark, request):
+    """The comparisons of the selected jobs. Jobs this small mostly wait, so several run at a time."""
+    source_dir, session = request.getfixturevalue(request.param), spark.newSession()
+    for name, value in SESSION_OPTIONS[request.param].items():
+        session.conf.set(name, value)
 
+    def compare(job):
+        assert_matches_sql(job(session, source_dir), sql_of(job), source_dir)
 
-@pytest.mark.parametrize("job", EXACT_JOBS)
-def test_on_awkward_tables(spark, awkward_dir, job):
-    with session_options(spark, AS_IF_LARGE):
-        assert_matches_sql(job(spark, awkward_dir), sql_of(job), awkward_dir)
+    selected = [item.callspec.params["job"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(8) as pool:
+        yield {job: pool.submit(compare, job) for job in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("job", EXACT_JOBS)
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), sql_of(job), empty_dir)
+@pytest.mark.parametrize("job", [job for job in all_jobs().values() if sql_of(job)])
+def test_result_matches_sql(comparisons, job):
+    comparisons[job].result()

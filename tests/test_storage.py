@@ -73,15 +73,15 @@ def test_a_failed_merge_leaves_rows_and_progress(spark, open_table):
 
 
 def test_an_emptied_period_does_not_show_its_old_copy(spark, open_table):
-    both = [str(MONDAY), str(TUESDAY)]
+    both = {str(MONDAY), str(TUESDAY)}
     for rows in ([(MONDAY, 3), (TUESDAY, 4)], [(MONDAY, 5)], [], [(TUESDAY, 6)]):
         open_table().rewrite(both, spark.createDataFrame(rows, SCHEMA))
         assert_same_rows(open_table().read().collect(), rows)
 
 
 def test_rows_outside_the_rewritten_periods_are_refused(spark, open_table):
-    with pytest.raises(Exception, match="outside the rewritten periods"):
-        open_table().rewrite([str(MONDAY)], spark.createDataFrame([(TUESDAY, 9)], SCHEMA))
+    with pytest.raises(ValueError, match="outside the rewritten periods"):
+        open_table().rewrite({str(MONDAY)}, spark.createDataFrame([(TUESDAY, 9)], SCHEMA))
     assert column(open_table().read(), "n") == [1, 2]
 
 

@@ -58,8 +58,8 @@ def test_a_batch_replayed_after_a_stop_counts_once(spark, settings, tmp_path, mo
     )
     rewrite, changes = IncrementalTable.rewrite, []
 
-    def rewrite_then_stop(*arguments):
-        changes.append(rewrite(*arguments))
+    def rewrite_then_stop(*arguments, **options):
+        changes.append(rewrite(*arguments, **options))
         if len(changes) == changes_before_stop:
             raise RuntimeError("planned stop")
 
