@@ -97,7 +97,7 @@ def _with_cluster(shapes: DataFrame, clusters: int) -> DataFrame:
     distinct = materialize(shapes.groupBy("shape").count())
     if distinct.count() <= clusters:
         own_cluster = top(distinct, ascending("shape"), clusters).selectExpr("shape", "position - 1 AS cluster")
-        return shapes.join(own_cluster, "shape")
+        return shapes.join(F.broadcast(own_cluster), "shape")
     features = array_to_vector(F.col("shape"))
 
     def run(seed: int) -> KMeansModel:
@@ -114,7 +114,8 @@ def station_profile_clusters(
 ) -> DataFrame:
     """Group stations into four types by the shape of their working day, such as morning or evening peaks.
 
-    Returns each station's cluster and its distance from that cluster's mean shape. The mean shapes are stored.
+    Returns each station's cluster and its distance from that cluster's mean shape. The mean shapes, one row
+    per cluster, are stored.
     """
     stations = _with_cluster(materialize(working_day_shapes(read_table(spark, source_dir, "profils"))), clusters)
     mean_shape = F.array(*[F.avg(F.col("shape")[hour]) for hour in range(len(HOUR_SLOTS))])
@@ -123,4 +124,4 @@ def station_profile_clusters(
         Warehouse(spark, settings).path("models", "station_types"),
     )
     distance = "sqrt(aggregate(zip_with(shape, mean_shape, (a, b) -> pow(a - b, 2)), 0D, (sum, term) -> sum + term))"
-    return stations.join(means, "cluster").selectExpr("id_station", "cluster", f"{distance} AS distance")
+    return stations.join(F.broadcast(means), "cluster").selectExpr("id_station", "cluster", f"{distance} AS distance")

@@ -13,8 +13,8 @@ def lookup(
 
     No side is forced into a broadcast: Spark broadcasts ``table`` when its measured size allows, and otherwise
     shuffles both sides and splits the partitions of hot keys. It can only split a join that reads directly
-    from two shuffles, which is not the case when ``table`` has just been grouped by the same keys. A null-safe
-    comparison is partitioned differently from any grouping, so it always gets shuffles of its own.
+    from two shuffles of its own, not one that shares them with a grouping by the same keys before or after it.
+    A null-safe comparison is partitioned differently from any grouping, so it always gets its own.
     """
     if not nulls_match:
         table = table.dropna(subset=list(keys))

@@ -1,5 +1,6 @@
 """Sort orders that can be stored and reused, and top-k selections under them."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -7,10 +8,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from portillon.operators.joins import lookup
+from portillon.session import shuffle_width
 
 # Means are compared at this precision, so that the order in which doubles were added cannot decide a ranking.
 COMPARED_DECIMALS = 6
 
+# About how many candidate rows one task merges in a top-k.
+_MERGED_ROWS = 2_000_000
+
+# monotonically_increasing_id counts a task's rows in its lower 33 bits.
+_IDS_PER_TASK = 2**33
+
 
 @dataclass(frozen=True)
 class SortKey:
@@ -51,14 +59,25 @@ def sort_columns(order: Order) -> list[Column]:
     return [key.column() for key in order]
 
 
-def top(rows: DataFrame, order: Order, count: int) -> DataFrame:
-    """The first ``count`` rows, preceded by their ``position`` from 1.
+def first_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
+    """The first ``count`` rows of a table, found without sorting it.
 
-    Each task keeps only its own best rows, so the table is never sorted and only ``count`` rows are numbered.
+    Spark lets each task keep its own best rows and merges them all in one task. Where there are too many tasks
+    for that, the best rows are first merged in groups, as in a tournament.
     """
     columns = sort_columns(order)
-    position = F.row_number().over(Window.orderBy(*columns))
-    return rows.orderBy(*columns).limit(count).select(position.alias("position"), "*")
+    tasks, tasks_per_merge = shuffle_width(rows.sparkSession), max(_MERGED_ROWS // max(count, 1), 2)
+    while tasks > tasks_per_merge:
+        tasks = math.ceil(tasks / tasks_per_merge)
+        place_in_task = F.monotonically_increasing_id() % _IDS_PER_TASK
+        rows = rows.sortWithinPartitions(*columns).where(place_in_task < count).repartition(tasks)
+    return rows.orderBy(*columns).limit(count)
+
+
+def top(rows: DataFrame, order: Order, count: int) -> DataFrame:
+    """The first ``count`` rows, preceded by their ``position`` from 1. Only those rows are numbered."""
+    position = F.row_number().over(Window.orderBy(*sort_columns(order)))
+    return first_rows(rows, order, count).select(position.alias("position"), "*")
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int, name: str) -> DataFrame:

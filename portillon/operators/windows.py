@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DateType, FractionalType, IntegralType
 
+from portillon.functions.evaluation import computed_once
 from portillon.operators.ordering import Order, SortKey, first_per_group, sort_columns
 from portillon.session import shuffle_width
 
@@ -135,7 +136,7 @@ class SplitWindow:
             pivot = pick(self._cuts[2**bit - 1 :: 2 ** (bit + 1)], passed)
             rows = rows.withColumn(_BLOCK, 2 * passed + F.when(position >= pivot, 1).otherwise(0))
         on_cut = F.when(position == pick(self._cuts, passed - 1), 1).otherwise(0)
-        return rows.withColumn(_BLOCK, 2 * passed - on_cut).drop("_position")
+        return rows.withColumn(_BLOCK, computed_once(2 * passed - on_cut)).drop("_position")
 
     def _with_carry(self, rows: DataFrame, summaries: DataFrame) -> DataFrame:
         """Give the rows of each block its summary. There are at most three blocks per sampled row."""

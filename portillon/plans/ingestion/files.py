@@ -1,5 +1,7 @@
 """Checks and loads of the delivered text files."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,8 @@ from portillon.sources.sinks import overwrite
 from portillon.sources.tables import read_table, table_path
 from portillon.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 ORIGIN = ("fichier", "num_ligne")
 PROFILE_COLUMNS = ("ligne", "id_station", "nom_station", "heure", "pct_validations", "type_jour")
 
@@ -91,19 +95,19 @@ def raw_layer_build(spark: SparkSession, source_dir: str, settings: Settings = T
         layout, required, columns = RAW_TABLES[table]
         own_lines = lines.where(F.col("fichier").startswith(layout.source) & (source_name() == layout.source))
         rows = parse_lines(own_lines, layout.positions()).where(all_present(*required)).select(*columns)
-        stored = overwrite(rows, warehouse.path("raw_files", table))
-        log_counts(f"{layout.source} {list(layout.columns)}", read=own_lines.where(is_data_line()), written=stored)
-        return layout.source, stored
+        return layout.source, overwrite(rows, warehouse.path("raw_files", table))
 
-    written = row_counts(dict(run_together(spark, land, RAW_TABLES)), "source")
+    written = row_counts(dict(run_together(spark, land, RAW_TABLES)), "source", "rows_written")
+    columns_of = {layout.source: list(layout.columns) for layout in LAYOUTS}
     delivered = (
         lines.groupBy(source_name().alias("source"))
         .agg(F.count_distinct("fichier").alias("files"), F.count_if(is_data_line()).alias("rows_read"))
-        .where(F.col("source").isin([layout.source for layout in LAYOUTS]))
-    )
-    return delivered.join(written, "source", "left").select(
-        "source", "files", "rows_read", F.zeroifnull("row_count").alias("rows_written")
+        .where(F.col("source").isin(*columns_of))
     )
+    account = overwrite(delivered.join(written, "source", "left").fillna(0), warehouse.path("raw_files", "account"))
+    for entry in account.collect():
+        log.info("%s, columns %s", entry.asDict(), columns_of[entry.source])
+    return account
 
 
 def profile_file_load(spark: SparkSession, source_dir: str, settings: Settings = TRIAL_RUN) -> DataFrame:

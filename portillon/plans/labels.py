@@ -10,7 +10,7 @@ UNKNOWN = "N/A"
 
 def with_station_name(rows: DataFrame, stations: DataFrame) -> DataFrame:
     """Add the station table's ``nom_station``; null for a station that it lacks."""
-    return rows.join(stations.select("id_station", "nom_station"), "id_station", "left")
+    return lookup(rows, stations.select("id_station", "nom_station"), ["id_station"])
 
 
 def display_names(noms_stations: DataFrame, stations: DataFrame) -> DataFrame:

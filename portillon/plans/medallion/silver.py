@@ -78,7 +78,7 @@ def with_window_columns(validations: DataFrame, *names: str) -> DataFrame:
 def enrich(validations: DataFrame, stations: DataFrame, regularite: DataFrame) -> DataFrame:
     """The silver rows: exactly one per validations row, whatever it lacks."""
     rows = with_window_columns(validations, *WINDOWS)
-    rows = with_punctuality(rows, regularite).join(stations, "id_station", "left")
+    rows = lookup(with_punctuality(rows, regularite), stations, ["id_station"])
     return with_calendar(rows).select(*SILVER_COLUMNS)
 
 

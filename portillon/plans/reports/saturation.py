@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from portillon.functions.dates import flag
 from portillon.functions.levels import SATURATED_COUNT, day_period
 from portillon.functions.measures import percentage, percentage_to_tenth
+from portillon.operators.joins import lookup
 from portillon.operators.ordering import ascending, descending, highest_with_ties, top
 from portillon.plans.cleaning import LINE_DAY, SERIES, all_present, current_punctuality, is_valid_hour, monthly_rates
 from portillon.sources.scratch import materialize
@@ -102,7 +103,7 @@ def problem_lines(spark: SparkSession, source_dir: str, count: int = 3) -> DataF
     worst = materialize(highest_with_ties(lateness, ["date_jour"], "lateness", count, "rang_regularite"))
 
     # Few lines are ever among the worst, and only their counts need ranking.
-    counts = validations.where(all_present("nb_validations")).join(worst, "ligne", "semi")
+    counts = lookup(validations.where(all_present("nb_validations")), worst.select("ligne"), ["ligne"], how="semi")
     peaks = highest_with_ties(counts, ["ligne", "heure"], "nb_validations", count, "peak_rank")
     peak_stations = peaks.groupBy(*LINE_DAY).agg(F.count_distinct("id_station").alias("stations"))
     return worst.join(peak_stations, list(LINE_DAY), "left").select(

@@ -16,6 +16,10 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One line or station can hold a third of a table: splitting it is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skew is measured in compressed bytes, and the rows of a hot key compress several times better than others.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # A split window's plan lists its cuts, which would otherwise be repeated in every event that describes the plan.
+    "spark.sql.maxPlanStringLength": "1m",
     # Recording the Python call site of every expression dominates the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # No job adds jars to its session, and looking for them slows down every compilation of generated code.

@@ -29,6 +29,7 @@ class Settings:
     that lasts as long as the application, and never touches a deployed table. The default ``run_date`` is
     fixed so that trial runs are repeatable; a configuration file that names none gets the current date.
     Streams take up what has arrived and stop, unless a ``stream_interval`` such as ``"5 minutes"`` is given.
+    They take a backlog in one batch, which rewrites each day only once, unless ``stream_batch_bytes`` divides it.
     """
 
     warehouse_dir: str | None = None
@@ -36,7 +37,7 @@ class Settings:
     saturation_threshold: int = SATURATED_COUNT
     punctuality_target: float = PUNCTUALITY_TARGET
     run_date: date = date(2025, 2, 10)
-    stream_batch_bytes: int = 64 * 1024**3
+    stream_batch_bytes: int | None = None
     stream_interval: str | None = None
     database: Database | None = None
 

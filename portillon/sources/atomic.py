@@ -23,24 +23,23 @@ class MissingTableError(LookupError):
 
 
 class Journal:
-    """A JSON document that is updated atomically, by adding a numbered file to a folder."""
+    """A JSON document that is updated atomically, by adding a numbered file to a folder. Only the last counts."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Location(spark, path)
+        self._number = 0
 
     def read(self) -> dict[str, Any]:
         """The current document; empty before the first write."""
-        number = self._last_number()
-        return json.loads((self._folder / str(number)).read_text()) if number else {}
+        self._number = max((int(name) for name in self._folder.names() if name.isdigit()), default=0)
+        return json.loads((self._folder / str(self._number)).read_text()) if self._number else {}
 
     def write(self, document: Mapping[str, Any]) -> None:
-        """Make this the current document."""
+        """Replace the document last read or written; ``FileExistsError`` if another writer has done so first."""
         draft = self._folder / f"draft-{uuid.uuid4().hex}"
         draft.write_text(json.dumps(document, indent=1, sort_keys=True))
-        draft.rename_to(self._folder / str(self._last_number() + 1))
-
-    def _last_number(self) -> int:
-        return max((int(name) for name in self._folder.names() if name.isdigit()), default=0)
+        draft.rename_to(self._folder / str(self._number + 1))
+        self._number += 1
 
 
 class TableSet:

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from portillon.functions.evaluation import computed_once
 from portillon.functions.parsing import empty_as_null
 from portillon.operators.joins import lookup
 from portillon.sources.scratch import materialize
@@ -118,8 +119,7 @@ def parse_lines(lines: DataFrame, positions: Mapping[str, Column], *, trim_heade
         *[(position - 1).cast("int").alias(f"_index_{name}") for name, position in positions.items()],
     )
     rows = lines.where(is_data_line()).join(layouts, "fichier", "left")
-    # Exploding a list of one stops Spark from splitting the line anew for every condition of a later filter.
-    return rows.withColumn("_values", F.explode(F.array(F.split("texte", SEPARATOR)))).select(
+    return rows.withColumn("_values", computed_once(F.split("texte", SEPARATOR))).select(
         *lines.columns,
         F.size("_values").alias("fields"),
         "expected_fields",

@@ -52,8 +52,9 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
 
 
-def stream_table(spark: SparkSession, source_dir: str, name: str, batch_bytes: int) -> DataFrame:
-    """A source table as a stream of its files, about ``batch_bytes`` of them per batch."""
+def stream_table(spark: SparkSession, source_dir: str, name: str, batch_bytes: int | None) -> DataFrame:
+    """A source table as a stream of its files, about ``batch_bytes`` of them per batch or else all new ones."""
     # A file stream refuses the path of a single file but accepts a pattern, which matches file and folder alike.
     pattern = table_path(source_dir, f"{{{name}}}")
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    batching = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.schema(SCHEMAS[name]).options(**batching).parquet(pattern)

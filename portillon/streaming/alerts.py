@@ -8,7 +8,7 @@ from portillon.functions.levels import CRITICAL_PUNCTUALITY
 from portillon.plans.cleaning import LINE_DAY, SERIES, all_present, slot_versions
 from portillon.settings import TRIAL_RUN, Settings
 from portillon.sources.atomic import IncrementalTable
-from portillon.sources.scratch import materialize
+from portillon.sources.sinks import overwrite
 from portillon.sources.tables import stream_table
 from portillon.sources.warehouse import Warehouse
 from portillon.streaming.runner import Progress, has_applied, maintain
@@ -66,7 +66,7 @@ def stream_saturation_alerts(spark: SparkSession, source_dir: str, settings: Set
         days = episodes.periods_of(batch)
         days |= episodes.periods_of(_bordering(episodes.read(), days))
         # Written out first: asked only for the distinct days of sessions, Spark's optimiser would not fuse them.
-        fused = materialize(_join_episodes(episodes.read(days).unionByName(batch)))
+        fused = overwrite(_join_episodes(episodes.read(days).unionByName(batch)), f"{folder}/last_fused")
         episodes.rewrite(days, fused, progress)
 
     maintain(episodes, saturated_hours, apply, folder, settings)

@@ -39,7 +39,7 @@ def test_raw_layer_is_overwritten_under_canonical_names(spark, awkward_dir, sett
     with caplog.at_level(logging.INFO, "portillon"):
         assert_matches_sql(files.raw_layer_build(spark, awkward_dir, settings), files_sql.RAW_LAYER_BUILD, awkward_dir)
     assert Warehouse(spark, settings).read("raw_files", "validations").columns == list(files.PROFILE_COLUMNS)
-    assert re.search(r"arrets \['ArRId', .*: read=\d+, written=\d+", caplog.text)
+    assert re.search(r"'arrets', .*'rows_read': \d+, 'rows_written': \d+}, columns \['ArRId'", caplog.text)
 
 
 def test_text_files_are_numbered_across_splits(spark, tmp_path):

@@ -20,8 +20,6 @@ from portillon.sources.tables import read_table
 from portillon.sources.warehouse import Warehouse
 from tests.helpers import add_file, assert_same_rows, counts, duck, source_rows, write_sources
 
-SLOT = ["date_jour", "heure", "id_station", "ligne"]
-
 NEXT_HOUR_EXAMPLES = f"""
     WITH slots AS (SELECT *, {HOUR_START} AS opens FROM {CURRENT_SLOTS})
     SELECT a.date_jour, a.heure, a.id_station, a.ligne, (b.nb_validations > 5000)::INT AS label,
@@ -199,6 +197,24 @@ def test_retraining_adds_a_version_per_finished_week(spark, small_dir, settings,
 
     assert sorted(retraining.saturation_model_retraining(spark, source, settings).collect()) == versions
     assert retraining.ModelRegister(spark, settings).in_service().stages[-1].numFeatures == len(next_hour.FEATURES)
+    assert not retraining.next_hour_warnings(spark, source, settings).isEmpty()
+
+
+def test_warnings_foresee_a_rush_hour_that_has_not_been_counted_yet(spark, medium_dir, tmp_path):
+    now = (date(2025, 1, 28), 7)
+    so_far = [row for row in source_rows(medium_dir, "validations") if None not in row and row[1:3] <= now]
+    source = write_sources(tmp_path, validations=so_far)
+    warnings = retraining.next_hour_warnings(spark, source)
+    after_latest_count = f"""
+        SELECT ligne, id_station, date_jour, max(heure) + 1 FROM {CURRENT_SLOTS}
+        WHERE date_jour = DATE '2025-01-28' GROUP BY ALL"""
+    assert_same_rows([row[:4] for row in warnings.collect()], duck(source).sql(after_latest_count).fetchall())
+
+    happened = duck(medium_dir).sql(f"FROM {CURRENT_SLOTS} WHERE date_jour = DATE '2025-01-28'").df()
+    both = warnings.toPandas().merge(happened, on=["ligne", "id_station", "heure"])
+    saturated = both.nb_validations > 5000
+    assert roc_auc(saturated, both.probabilite) >= 0.9
+    assert (both.alerte != saturated).sum() < saturated.sum()
 
 
 def brute_force_shapes(source_dir):
@@ -267,4 +283,5 @@ def test_model_upkeep_without_anything_to_learn_from(spark, tmp_path):
     assert {row.auc for row in report} == {None} and sum(row.chosen for row in report) == 3
     assert sorted(row.test_rows for row in report) == [0] * 8 + [1] * 4
     assert retraining.saturation_model_retraining(spark, source).isEmpty()
+    assert retraining.next_hour_warnings(spark, source).count() == 1
     assert {row[1:] for row in next_hour.saturation_feature_importance(spark, source).collect()} == {(0, None)}

@@ -27,6 +27,14 @@ def test_journal_ignores_an_unfinished_write(spark, tmp_path):
     assert journal.read() == {"état": 10}
 
 
+def test_journal_refuses_a_writer_that_was_overtaken(spark, tmp_path):
+    first, second = Journal(spark, str(tmp_path)), Journal(spark, str(tmp_path))
+    first.write({"by": "first"})
+    with pytest.raises(FileExistsError):
+        second.write({"by": "second"})
+    assert second.read() == {"by": "first"}
+
+
 def test_tables_are_replaced_together_or_not_at_all(spark, tmp_path):
     tables = TableSet(spark, str(tmp_path))
     for size in (1, 2, 3):
