@@ -1,7 +1,6 @@
 """Storage of the hourly counts: an archive in day folders, and a table of current counts kept by merging."""
 
 import logging
-from datetime import date, timedelta
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,14 +47,16 @@ def daily_incremental_merge(
     table = slot_table(spark, Warehouse(spark, settings).path("current_counts"))
     validations = read_table(spark, source_dir, "validations")
     receipt_day = F.col("recu_le").cast("date")
-    received = {day.isoformat(): rows for day, rows in validations.groupBy(receipt_day).count().collect()}
-    pending = sorted(day for day, rows in received.items() if table.progress.get(day) != rows)
-
-    for days in batched(pending, days_per_delivery):
-        # The range lets the scan skip files; the list leaves out days in between that are already merged.
-        end = date.fromisoformat(days[-1]) + timedelta(days=1)
-        in_range = F.col("recu_le").between(*[F.lit(str(day)).cast("timestamp_ntz") for day in (days[0], end)])
-        delivery = validations.where(in_range & receipt_day.cast("string").isin(*days))
-        table.merge(slot_versions(delivery), current_slots, progress={day: received[day] for day in days})
+    received = validations.groupBy(receipt_day.alias("day")).agg(
+        F.count("*").alias("rows"), F.min("id_releve").alias("first_id"), F.max("id_releve").alias("last_id")
+    )
+    pending = sorted(entry for entry in received.collect() if table.progress.get(str(entry.day)) != entry.rows)
+
+    for entries in batched(pending, days_per_delivery):
+        days, sizes, first_ids, last_ids = zip(*entries, strict=True)
+        # Ids are given on receipt, so their range lets the scan skip the files of other deliveries.
+        in_range = F.col("id_releve").between(min(first_ids), max(last_ids))
+        delivery = validations.where(in_range & receipt_day.isin(*days))
+        table.merge(slot_versions(delivery), current_slots, progress=dict(zip(map(str, days), sizes, strict=True)))
         log.info("merged the validations received from %s to %s", days[0], days[-1])
     return table.read()

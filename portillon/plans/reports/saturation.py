@@ -4,20 +4,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portillon.functions.dates import flag
-from portillon.functions.levels import SATURATED_COUNT, day_period
-from portillon.functions.measures import percentage, percentage_to_tenth
+from portillon.functions.levels import PUNCTUALITY_TARGET, SATURATED_COUNT, day_period
+from portillon.functions.measures import percentage, percentage_to_tenth, total
 from portillon.operators.joins import lookup
 from portillon.operators.ordering import ascending, descending, highest_with_ties, top
-from portillon.plans.cleaning import LINE_DAY, SERIES, all_present, current_punctuality, is_valid_hour, monthly_rates
+from portillon.operators.windows import split_windows
+from portillon.plans.cleaning import LINE_DAY, SERIES, all_present, current_punctuality, current_slots, monthly_rates
+from portillon.plans.labels import with_station_name
+from portillon.plans.medallion.silver import with_punctuality
 from portillon.sources.scratch import materialize
 from portillon.sources.tables import read_table
 
-# Sketches of 2**14 values are exact up to that many stations, and have a standard error of 0.8% beyond.
-SKETCH_SIZE_LOG2 = 14
-
-# Percentiles are off by at most one part in this many of a group's rows.
-PERCENTILE_ACCURACY = 1000
-
 
 def _saturation_counts(saturation_threshold: int) -> list[Column]:
     return [
@@ -111,6 +108,41 @@ def problem_lines(spark: SparkSession, source_dir: str, count: int = 3) -> DataF
     )
 
 
+def station_priorities(
+    spark: SparkSession,
+    source_dir: str,
+    saturation_threshold: int = SATURATED_COUNT,
+    punctuality_target: float = PUNCTUALITY_TARGET,
+) -> DataFrame:
+    """Where to act first: every saturated station of a line, ranked over the network and within its line.
+
+    Crowding hurts most when trains are late. Stations are therefore ranked by their saturated hours on days when
+    the line missed its punctuality target, then by ``validations_en_exces``, the validations above the threshold.
+    Only the current version of each hour counts.
+    """
+    saturated_days = (
+        current_slots(read_table(spark, source_dir, "validations"))
+        .where(F.col("nb_validations") > saturation_threshold)
+        .groupBy(*SERIES, "date_jour")
+        .agg(F.count("*").alias("hours"), F.sum(F.col("nb_validations") - saturation_threshold).alias("excess"))
+    )
+    late_hours = F.when(F.col("taux_ponctualite") < punctuality_target, F.col("hours"))
+    stations = materialize(
+        with_punctuality(saturated_days, read_table(spark, source_dir, "regularite"))
+        .groupBy(*SERIES)
+        .agg(
+            F.count("*").alias("nb_jours_satures"),
+            F.sum("hours").alias("nb_heures_saturees"),
+            total(late_hours).alias("nb_heures_saturees_en_retard"),
+            F.sum("excess").alias("validations_en_exces"),
+        )
+    )
+    urgency = descending("nb_heures_saturees_en_retard", "validations_en_exces")
+    network, line = split_windows(stations, [([], urgency), (["ligne"], urgency)])
+    ranked = line.rank("rang_ligne", network.rank("rang_reseau"))
+    return with_station_name(ranked, read_table(spark, source_dir, "stations"))
+
+
 def monthly_load_and_punctuality(
     spark: SparkSession, source_dir: str, saturation_threshold: int = SATURATED_COUNT
 ) -> DataFrame:
@@ -127,43 +159,3 @@ def monthly_load_and_punctuality(
         .agg(F.avg("taux_ponctualite").alias("taux_ponctualite"))
     )
     return load.join(published, ["date_mois", "ligne"], "left")
-
-
-def approx_active_stations(
-    spark: SparkSession, source_dir: str, saturation_threshold: int = SATURATED_COUNT
-) -> DataFrame:
-    """Estimates of how many stations report and how many saturate, per day and (null date) over all days.
-
-    Tasks exchange sketches of fixed size instead of station ids, and the overall row merges the daily
-    sketches. Theta sketches depend only on the set of ids, not on repeats or on the order of rows.
-    """
-    station = F.col("id_station")
-    sketched = {
-        "nb_stations": station,
-        "nb_stations_saturees": F.when(F.col("nb_validations") > saturation_threshold, station),
-    }
-    sketches = [F.theta_sketch_agg(ids, SKETCH_SIZE_LOG2).alias(name) for name, ids in sketched.items()]
-    estimates = [F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_SIZE_LOG2)).alias(name) for name in sketched]
-    return (
-        read_table(spark, source_dir, "validations")
-        .where(all_present("date_jour", "id_station"))
-        .groupBy("date_jour")
-        .agg(F.count("*").alias("nb_observations"), *sketches)
-        .rollup("date_jour")
-        .agg(F.sum("nb_observations").alias("nb_observations"), *estimates)
-    )
-
-
-def approx_load_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimates of the median, 90th and 99th percentile count per line and hour, to set the threshold by."""
-    quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    estimates = F.percentile_approx("nb_validations", list(quantiles.values()), PERCENTILE_ACCURACY)
-    return (
-        read_table(spark, source_dir, "validations")
-        .where(all_present("ligne") & is_valid_hour() & (F.col("nb_validations") >= 0))
-        .groupBy("ligne", "heure")
-        .agg(
-            F.count("*").alias("nb_observations"),
-            *[estimates[index].alias(name) for index, name in enumerate(quantiles)],
-        )
-    )

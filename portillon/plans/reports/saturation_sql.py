@@ -1,6 +1,6 @@
-"""The exact saturation reports in DuckDB SQL."""
+"""The saturation reports in DuckDB SQL."""
 
-from portillon.plans.cleaning_sql import CURRENT_PUNCTUALITY, MONTHLY_RATES, SATURATED
+from portillon.plans.cleaning_sql import CURRENT_PUNCTUALITY, CURRENT_SLOTS, MONTHLY_RATES, SATURATED
 from portillon.plans.medallion.gold_sql import DM_REGULARITE
 
 SATURATION_LABEL_DISTRIBUTION = f"""
@@ -45,6 +45,18 @@ SELECT date_jour, ligne, taux_ponctualite_avg AS taux_ponctualite, m.rang_regula
 FROM ({DM_REGULARITE}) m LEFT JOIN peaks USING (date_jour, ligne) WHERE m.rang_regularite <= 3 GROUP BY ALL
 """
 
+STATION_PRIORITIES = f"""
+SELECT *, rank() OVER (ORDER BY nb_heures_saturees_en_retard DESC, validations_en_exces DESC) AS rang_reseau,
+       rank() OVER (
+           PARTITION BY ligne ORDER BY nb_heures_saturees_en_retard DESC, validations_en_exces DESC) AS rang_ligne
+FROM (
+    SELECT ligne, id_station, nom_station, count(DISTINCT date_jour) AS nb_jours_satures,
+           count(*) AS nb_heures_saturees, count(*) FILTER (taux_ponctualite < 95) AS nb_heures_saturees_en_retard,
+           sum(nb_validations - 5000)::BIGINT AS validations_en_exces
+    FROM {CURRENT_SLOTS} LEFT JOIN {CURRENT_PUNCTUALITY} USING (date_jour, ligne) LEFT JOIN stations USING (id_station)
+    WHERE nb_validations > 5000 GROUP BY ALL)
+"""
+
 MONTHLY_LOAD_AND_PUNCTUALITY = f"""
 SELECT *, (SELECT avg(taux_ponctualite) FROM {MONTHLY_RATES} p WHERE p.date_mois = v.date_mois AND p.ligne = v.ligne)
           AS taux_ponctualite

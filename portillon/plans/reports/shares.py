@@ -13,6 +13,7 @@ from portillon.operators.ordering import ascending, comparable, descending, top
 from portillon.plans.cleaning import all_present, complete_profiles, defaulted_profiles, on_line
 from portillon.plans.labels import with_day_type_label, with_line_label, with_station_label
 from portillon.plans.profiles.dashboard import serving_evolution
+from portillon.sources.scratch import materialize
 from portillon.sources.tables import read_table
 
 SHARE = "pourcentage_validations"
@@ -163,7 +164,7 @@ def labelled_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daytype_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Derived ridership per day type beside the grand total, with its lines and their mean number of rows."""
-    day_types = (
+    day_types = materialize(
         serving_evolution(spark, source_dir)
         .groupBy("jour_type")
         .agg(

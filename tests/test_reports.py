@@ -6,7 +6,7 @@ import pytest
 
 from portillon.plans.medallion.silver import silver_build
 from portillon.plans.quality.coverage import missing_hours
-from portillon.plans.reports import ridership, saturation, shares, trends
+from portillon.plans.reports import estimates, ridership, shares, trends
 from portillon.plans.reports.punctuality import lines_below_target
 from tests.helpers import assert_same_rows, column, counts, duck, write_sources
 
@@ -66,7 +66,7 @@ def test_station_estimates_are_close_to_exact_counts(spark, request, source):
                count(DISTINCT id_station) FILTER (nb_validations > 5000)
         FROM validations WHERE date_jour IS NOT NULL AND id_station IS NOT NULL
         GROUP BY ROLLUP (date_jour) HAVING count(*) > 0 ORDER BY date_jour NULLS FIRST""")
-    estimated = saturation.approx_active_stations(spark, source).orderBy("date_jour").collect()
+    estimated = estimates.approx_active_stations(spark, source).orderBy("date_jour").collect()
     for estimate, truth in zip(estimated, exact.fetchall(), strict=True):
         assert estimate[:2] == truth[:2]
         assert estimate[2:] == pytest.approx(truth[2:], rel=0.05, abs=0)
@@ -75,7 +75,7 @@ def test_station_estimates_are_close_to_exact_counts(spark, request, source):
 def test_station_estimates_ignore_repeats_and_order(spark, crowded_dir, crowd, tmp_path):
     resent = [(-row[0], *row[1:]) for row in reversed(crowd)]
     once, twice = (
-        saturation.approx_active_stations(spark, source).drop("nb_observations").collect()
+        estimates.approx_active_stations(spark, source).drop("nb_observations").collect()
         for source in (crowded_dir, write_sources(tmp_path, validations=resent + crowd))
     )
     assert_same_rows(twice, once)
@@ -88,7 +88,7 @@ def test_percentiles_are_within_their_rank_error(spark, request, source):
         SELECT (ligne, heure), list(nb_validations ORDER BY nb_validations) FROM validations
         WHERE ligne IS NOT NULL AND heure BETWEEN 0 AND 23 AND nb_validations >= 0 GROUP BY ALL""")
     unseen = dict(groups.fetchall())
-    for row in saturation.approx_load_percentiles(spark, source).collect():
+    for row in estimates.approx_load_percentiles(spark, source).collect():
         values = unseen.pop((row.ligne, row.heure))
         assert row.nb_observations == len(values) and row.p50 <= row.p90 <= row.p99
         for quantile, estimate in [(0.5, row.p50), (0.9, row.p90), (0.99, row.p99)]:
