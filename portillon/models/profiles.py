@@ -1,8 +1,5 @@
 """Models over the day-type profiles: saturation at unseen stations, and types of stations."""
 
-import logging
-
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import FeatureHasher
@@ -13,7 +10,7 @@ from pyspark.sql import functions as F
 from portillon.functions.dates import flag
 from portillon.functions.levels import PUNCTUALITY_TARGET, SATURATED_SHARE
 from portillon.functions.parsing import HOUR_SLOTS
-from portillon.models.training import fit, quality, save, score
+from portillon.models.training import fit, save_and_evaluate
 from portillon.operators.joins import lookup
 from portillon.operators.ordering import ascending, top
 from portillon.plans.cleaning import all_present, monthly_rates
@@ -24,8 +21,6 @@ from portillon.sources.sinks import overwrite
 from portillon.sources.tables import read_table
 from portillon.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 # One station in this many is held out to test the model.
 HOLD_OUT_EVERY = 5
 
@@ -68,15 +63,9 @@ def profile_saturation_model(spark: SparkSession, source_dir: str, settings: Set
         LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False, maxIter=30),
     ]
     cells = rows.where(~held_out).groupBy(*_CODES, "label").agg(F.count("*").alias("weight"))
-    save(fit(stages, materialize(with_features(cells)), [*_CODES, "label"]), f"{folder}/model")
-
-    scored = score(PipelineModel.load(f"{folder}/model"), with_features(rows.where(held_out)))
-    predictions = overwrite(
-        scored.select("code_stif_trns", "code_stif_arret", "cat_jour", "trnc_horr_60", "label", "probabilite"),
-        f"{folder}/predictions",
-    )
-    report = quality(predictions.withColumn("hold_out_every", F.lit(HOLD_OUT_EVERY)), ["hold_out_every"])
-    log.info("profile model: %s", overwrite(report, f"{folder}/quality").first())
+    model = fit(stages, materialize(with_features(cells)), [*_CODES, "label"])
+    columns = ("code_stif_trns", "code_stif_arret", "cat_jour", "trnc_horr_60")
+    predictions = save_and_evaluate(model, with_features(rows.where(held_out)), columns, folder)
     return predictions.withColumnRenamed("label", "est_saturation")
 
 

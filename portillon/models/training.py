@@ -10,6 +10,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from portillon.sources.sinks import overwrite
+
 log = logging.getLogger(__name__)
 
 SEED = 7
@@ -87,3 +89,16 @@ def quality(scored: DataFrame, by: Sequence[str]) -> DataFrame:
             F.expr("sum(ones * pow(1 - probabilite, 2) + zeros * pow(probabilite, 2)) / sum(ones + zeros) AS brier"),
         )
     )
+
+
+def save_and_evaluate(model: PipelineModel, held_out: DataFrame, columns: Sequence[str], folder: str) -> DataFrame:
+    """Save a model and score held-out examples with the saved copy; store the predictions and their quality too.
+
+    Returns the predictions: the given ``columns``, ``label`` and ``probabilite``.
+    """
+    save(model, f"{folder}/model")
+    scored = score(PipelineModel.load(f"{folder}/model"), held_out)
+    predictions = overwrite(scored.select(*columns, "label", "probabilite"), f"{folder}/predictions")
+    report = overwrite(quality(predictions, []), f"{folder}/quality")
+    log.info("%s: %s", folder, report.first().asDict())
+    return predictions

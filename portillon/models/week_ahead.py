@@ -14,7 +14,6 @@ from portillon.sources.sinks import overwrite
 from portillon.sources.tables import read_table
 from portillon.sources.warehouse import Warehouse
 
-FORECAST_FROM = date(2025, 2, 3)
 FORECAST_TABLE = ("models", "week_ahead", "probabilities")
 
 STATION_HOUR = (*SERIES, "heure")
@@ -62,16 +61,14 @@ def week_ahead_examples(validations: DataFrame, first_day: date, saturation_thre
     return featured.select(*dict.fromkeys((*SLOT, *FEATURES, "week", "label"))).fillna(UNKNOWN_FEATURE, list(FEATURES))
 
 
-def week_ahead_saturation_forecast(
-    spark: SparkSession, source_dir: str, settings: Settings = TRIAL_RUN, first_day: date = FORECAST_FROM
-) -> DataFrame:
-    """Store the probability of saturation of every known line, station and hour on seven days from ``first_day``.
+def week_ahead_saturation_forecast(spark: SparkSession, source_dir: str, settings: Settings = TRIAL_RUN) -> DataFrame:
+    """Store the probability of saturation of every known line, station and hour on each day of the forecast week.
 
     Only earlier days inform the forecast. ``est_saturation`` shows what happened, where that is known by now.
-    The table is sorted by line, station and hour, so that a lookup reads a single page of one file.
+    The table is sorted by line, station and hour, so that Parquet statistics lead a lookup to its rows.
     """
     validations = read_table(spark, source_dir, "validations")
-    examples = materialize(week_ahead_examples(validations, first_day, settings.saturation_threshold))
+    examples = materialize(week_ahead_examples(validations, settings.forecast_from, settings.saturation_threshold))
     model = fit(forest(FEATURES), examples.where("week < 0"), SLOT)
     forecast = score(model, examples.where("week = 0").orderBy(*STATION_HOUR)).select(
         *STATION_HOUR, "date_jour", "probabilite", F.col("label").alias("est_saturation")

@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType, DataType, DateType, FractionalType, Int
 from portillon.functions.evaluation import computed_once
 from portillon.operators.ordering import Order, SortKey, first_per_group, sort_columns
 from portillon.session import shuffle_width
+from portillon.sources.scratch import materialize
 
 # Session setting: a group of fewer rows is never cut, since one task sorts it faster than it is summarised.
 MIN_SPLIT_ROWS = "spark.portillon.window.minSplitRows"
@@ -27,7 +28,7 @@ _DEFAULT_MIN_SPLIT_ROWS = 100_000
 # A group is cut when it draws as many sampled rows as one task's fair share of the table would.
 _CUTS_PER_TASK = 8
 
-# Bounds the sample, and with it the list of cuts and the broadcast summaries, whatever the table's size.
+# Bounds the sample, and with it the list of cuts and the summaries, whatever the table's size.
 _MAX_SAMPLE = 100_000
 
 _BLOCK, _PART, _CARRY = "_block", "_part", "_carry"
@@ -139,9 +140,13 @@ class SplitWindow:
         return rows.withColumn(_BLOCK, computed_once(2 * passed - on_cut)).drop("_position")
 
     def _with_carry(self, rows: DataFrame, summaries: DataFrame) -> DataFrame:
-        """Give the rows of each block its summary. There are at most three blocks per sampled row."""
+        """Give the rows of each block its summary.
+
+        There are at most three blocks per sampled row. Written out, the summaries are of a known size, so Spark
+        broadcasts them without first shuffling the rows.
+        """
         part = F.struct(*self._keys, _BLOCK)
-        return rows.join(F.broadcast(summaries.select(part.alias(_PART), _CARRY)), part == F.col(_PART), "left")
+        return rows.join(materialize(summaries.select(part.alias(_PART), _CARRY)), part == F.col(_PART), "left")
 
 
 def split_window(rows: DataFrame, keys: Sequence[str], order: Order) -> SplitWindow:

@@ -73,10 +73,3 @@ SELECT fichier, num_ligne, coalesce({field("code_stif_trns")}, '') AS ligne,
        coalesce({number(field("pourcentage_validations"))}, 0) AS pourcentage_validations
 FROM {SPLIT_LINES} WHERE fichier LIKE 'profils/%' AND len(fields) <= len(header)
 """
-
-SOURCE_TABLES_FROM_FILES = f"""
-SELECT table_name, count(fichier) AS row_count
-FROM (SELECT unnest(['profils', 'arrets', 'ponctualite']) AS table_name)
-LEFT JOIN {SPLIT_LINES} ON starts_with(fichier, table_name || '/') AND len(fields) <= len(header)
-GROUP BY ALL
-"""

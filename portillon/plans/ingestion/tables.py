@@ -7,7 +7,7 @@ from portillon.operators.accounting import log_counts, row_counts
 from portillon.plans.cleaning import complete_months, complete_profiles, delivered_stations
 from portillon.plans.ingestion.stations import merge_delivery
 from portillon.settings import TRIAL_RUN, Settings
-from portillon.sources.tables import SCHEMAS, read_table
+from portillon.sources.tables import SCHEMAS, empty_table, read_table
 from portillon.sources.warehouse import Warehouse
 
 PROFILE_SCHEMAS = {
@@ -39,7 +39,7 @@ def warehouse_load(spark: SparkSession, source_dir: str, settings: Settings = TR
     tables = Warehouse(spark, settings).table_set("clean")
     tables.create_missing({"stations": SCHEMAS["stations"], **PROFILE_SCHEMAS})
     with tables.transaction() as stage:
-        stations = stage("stations", merge_delivery(tables.read("stations").limit(0), arrets))
+        stations = stage("stations", merge_delivery(empty_table(spark, "stations"), arrets))
         profiles = complete_profiles(profils)
         of_known_stations = profiles.join(stations, "id_station", "semi").select(*profiles.columns)
         loaded = {

@@ -14,7 +14,7 @@ from portillon.operators.ordering import Order, ascending, descending
 from portillon.operators.windows import split_window
 from portillon.plans.cleaning import LINE_DAY, SERIES, current_punctuality
 from portillon.plans.labels import with_station_name
-from portillon.plans.medallion.silver import with_calendar, with_punctuality, with_window_columns
+from portillon.plans.medallion.silver import EVOLUTION, LOAD_RANK, with_calendar, with_punctuality, with_window_columns
 from portillon.settings import Settings
 from portillon.sources.scratch import materialize
 from portillon.sources.tables import read_table
@@ -121,7 +121,7 @@ class EvolutionMart(Mart):
         return self._daily(silver, "nom_station").select(*self.columns)
 
     def from_sources(self, spark: SparkSession, source_dir: str) -> DataFrame:
-        days = self._daily(with_window_columns(read_table(spark, source_dir, "validations"), "evolution_pct"))
+        days = self._daily(with_window_columns(read_table(spark, source_dir, "validations"), EVOLUTION))
         return with_station_name(days, read_table(spark, source_dir, "stations")).select(*self.columns)
 
     @staticmethod
@@ -149,7 +149,7 @@ class SaturationMart(Mart):
         return self.with_label(silver).withColumns(calendar).select(*self.columns)
 
     def from_sources(self, spark: SparkSession, source_dir: str) -> DataFrame:
-        rows = with_window_columns(read_table(spark, source_dir, "validations"), "rank_station_par_ligne")
+        rows = with_window_columns(read_table(spark, source_dir, "validations"), LOAD_RANK)
         rows = with_punctuality(rows, read_table(spark, source_dir, "regularite"))
         return self.from_silver(with_calendar(with_station_name(rows, read_table(spark, source_dir, "stations"))))
 

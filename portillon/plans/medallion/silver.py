@@ -4,6 +4,8 @@ The three windows run first, while rows are still narrow; the wide station attri
 """
 
 import logging
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +14,8 @@ from portillon.functions.dates import flag, is_school_holiday, weekday_name
 from portillon.functions.measures import evolution
 from portillon.operators.accounting import log_counts
 from portillon.operators.joins import lookup
-from portillon.operators.ordering import ascending, descending
-from portillon.operators.windows import split_windows
+from portillon.operators.ordering import Order, ascending, descending
+from portillon.operators.windows import SplitWindow, split_windows
 from portillon.plans.cleaning import DELIVERED_ATTRIBUTES, LINE_DAY, SERIES, SLOT, current_punctuality
 from portillon.settings import TRIAL_RUN, Settings
 from portillon.sources.tables import read_table
@@ -32,14 +34,51 @@ SILVER_COLUMNS = (
 )
 
 TIME_ORDER = ascending("date_jour", "heure", "id_releve", nulls_first=True)
+DAY_ORDER = ascending("date_jour", "ligne", "id_releve", nulls_first=True)
 ROWS_PER_WEEK = 7
 
-# The columns that depend on other rows, each with the keys and the order of its window.
-WINDOWS = {
-    "rank_station_par_ligne": (("ligne", "heure"), descending("nb_validations")),
-    "evolution_pct": (("id_station", "heure"), ascending("date_jour", "ligne", "id_releve", nulls_first=True)),
-    "row_num_temps": (SERIES, TIME_ORDER),
-}
+
+class WindowColumn(NamedTuple):
+    """A column that depends on other rows: the keys and order of its window, and how to add it from that window."""
+
+    keys: Sequence[str]
+    order: Order
+    add: Callable[[SplitWindow, DataFrame], DataFrame]
+
+
+def _add_load_rank(window: SplitWindow, rows: DataFrame) -> DataFrame:
+    """Each count's rank, highest first, among all counts of its line at that hour of the day."""
+    return window.rank("rank_station_par_ligne", rows)
+
+
+def _add_evolution(window: SplitWindow, rows: DataFrame) -> DataFrame:
+    """The count seven rows earlier for the station and hour, and the change from it.
+
+    Seven rows are one week only for a station on a single line that reports exactly once a day. The marts are
+    defined this way; the ``week_over_week`` report compares by the calendar instead.
+    """
+    earlier = "nb_validations_semaine_precedente"
+    rows = window.lag(earlier, "nb_validations", ROWS_PER_WEEK, rows)
+    return rows.withColumn("evolution_pct", evolution(F.col("nb_validations"), F.col(earlier)))
+
+
+def _add_time_position(window: SplitWindow, rows: DataFrame) -> DataFrame:
+    """Each row's position in time among those of its station and line."""
+    return window.row_number("row_num_temps", rows)
+
+
+LOAD_RANK = WindowColumn(("ligne", "heure"), descending("nb_validations"), _add_load_rank)
+EVOLUTION = WindowColumn(("id_station", "heure"), DAY_ORDER, _add_evolution)
+TIME_POSITION = WindowColumn(SERIES, TIME_ORDER, _add_time_position)
+
+
+def with_window_columns(validations: DataFrame, *columns: WindowColumn) -> DataFrame:
+    """Add window columns, at the cost of one shuffle each."""
+    windows = split_windows(validations, [(column.keys, column.order) for column in columns])
+    rows = validations
+    for column, window in zip(columns, windows, strict=True):
+        rows = column.add(window, rows)
+    return rows
 
 
 def with_calendar(rows: DataFrame) -> DataFrame:
@@ -56,28 +95,9 @@ def with_punctuality(rows: DataFrame, regularite: DataFrame) -> DataFrame:
     return lookup(rows, current_punctuality(regularite), LINE_DAY)
 
 
-def with_window_columns(validations: DataFrame, *names: str) -> DataFrame:
-    """Add the named columns of ``WINDOWS``, at the cost of one shuffle each.
-
-    ``evolution_pct`` comes with the count that it compares with, which lies seven rows earlier. That is one week
-    only for a station on a single line that reports exactly once a day. The marts are defined this way; the
-    ``week_over_week`` report compares by the calendar instead.
-    """
-    rows = validations
-    for name, window in zip(names, split_windows(validations, [WINDOWS[name] for name in names]), strict=True):
-        if name == "rank_station_par_ligne":
-            rows = window.rank(name, rows)
-        elif name == "row_num_temps":
-            rows = window.row_number(name, rows)
-        else:
-            rows = window.lag("nb_validations_semaine_precedente", "nb_validations", ROWS_PER_WEEK, rows)
-            rows = rows.withColumn(name, evolution(F.col("nb_validations"), F.col("nb_validations_semaine_precedente")))
-    return rows
-
-
 def enrich(validations: DataFrame, stations: DataFrame, regularite: DataFrame) -> DataFrame:
     """The silver rows: exactly one per validations row, whatever it lacks."""
-    rows = with_window_columns(validations, *WINDOWS)
+    rows = with_window_columns(validations, LOAD_RANK, EVOLUTION, TIME_POSITION)
     rows = lookup(with_punctuality(rows, regularite), stations, ["id_station"])
     return with_calendar(rows).select(*SILVER_COLUMNS)
 

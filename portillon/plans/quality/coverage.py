@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from portillon.functions.dates import clock_hour, day_of, hour_of
 from portillon.plans.cleaning import SERIES, slot_versions
 from portillon.plans.labels import with_station_name
-from portillon.plans.medallion.silver import SILVER_TABLE, with_calendar, with_window_columns
+from portillon.plans.medallion.silver import EVOLUTION, LOAD_RANK, SILVER_TABLE, with_calendar, with_window_columns
 from portillon.settings import TRIAL_RUN, Settings
 from portillon.sources.tables import read_table
 from portillon.sources.warehouse import Warehouse
@@ -20,8 +20,7 @@ def silver_checks(spark: SparkSession, source_dir: str, settings: Settings = TRI
     if settings.warehouse_dir:
         silver = Warehouse(spark, settings).read_silver(SILVER_TABLE)
     else:
-        validations = read_table(spark, source_dir, "validations")
-        rows = with_window_columns(validations, "evolution_pct", "rank_station_par_ligne")
+        rows = with_window_columns(read_table(spark, source_dir, "validations"), EVOLUTION, LOAD_RANK)
         silver = with_calendar(with_station_name(rows, read_table(spark, source_dir, "stations")))
     # Weekdays are gathered as bits, since a second distinct count would double the shuffled rows.
     weekdays = F.expr("bit_count(bit_or(shiftleft(1, jour_semaine)))")

@@ -35,7 +35,7 @@ def _mart_page(spark: SparkSession, source_dir: str, mart: Mart, page: Page) ->
 def page_frequentation(
     spark: SparkSession, source_dir: str, settings: Settings = TRIAL_RUN, page: int = 3, page_size: int = 100
 ) -> DataFrame:
-    """A page of the load mart, by line, station, hour and weekday."""
+    """A page of the load mart (the third, unless told otherwise), by line, station, hour and weekday."""
     rows = _mart_page(spark, source_dir, LoadMart(settings), Page(page, page_size))
     return rows.select(
         *("position", "ligne", "id_station", "heure", "jour_semaine", "nom_station"),
@@ -67,7 +67,10 @@ def page_saturation(
 def page_profiles_by_line(
     spark: SparkSession, source_dir: str, ligne: str | None = "400", page: int = 2, page_size: int = 100
 ) -> DataFrame:
-    """A page of the complete profile rows of one line, or with ``ligne=None`` of all, by station and hour slot."""
+    """A page of the complete profile rows of one line, or with ``ligne=None`` of all, by station and hour slot.
+
+    Unless told otherwise it is the second page of line 400.
+    """
     rows = on_line(complete_profiles(read_table(spark, source_dir, "profils")), ligne)
     order = ascending("id_station", "heure", "type_jour", "nom_station", "pct_validations", "ligne")
     return read_page(rows, order, Page(page, page_size))

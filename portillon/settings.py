@@ -1,13 +1,15 @@
-"""What a deployment chooses: folders, thresholds, the run date and the database to publish to."""
+"""What a deployment chooses: folders, thresholds, dates and the database to publish to."""
 
 import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 from portillon.functions.levels import PUNCTUALITY_TARGET, SATURATED_COUNT
 
+HELD_OUT_PERIOD = timedelta(weeks=2)
+
 
 @dataclass(frozen=True)
 class Database:
@@ -26,20 +28,28 @@ class Settings:
     """Settings of the jobs that store tables.
 
     Without ``warehouse_dir`` a job makes a trial run: it writes to a new folder under ``spark.checkpoint.dir``
-    that lasts as long as the application, and never touches a deployed table. The default ``run_date`` is
-    fixed so that trial runs are repeatable; a configuration file that names none gets the current date.
-    Streams take up what has arrived and stop, unless a ``stream_interval`` such as ``"5 minutes"`` is given.
-    They take a backlog in one batch, which rewrites each day only once, unless ``stream_batch_bytes`` divides it.
+    that lasts as long as the application, and never touches a deployed table. The default dates are fixed so
+    that trial runs are repeatable; in a configuration file they follow the current date.
     """
 
     warehouse_dir: str | None = None
     silver_database: str = "silver"
+    database: Database | None = None
+
     saturation_threshold: int = SATURATED_COUNT
     punctuality_target: float = PUNCTUALITY_TARGET
+
+    # The date stamped on the profile marts.
     run_date: date = date(2025, 2, 10)
-    stream_batch_bytes: int | None = None
+    # The next-hour model learns from the days before this one and is tested on the others.
+    held_out_from: date = date(2025, 1, 27)
+    # The first of the seven days that are forecast.
+    forecast_from: date = date(2025, 2, 3)
+
+    # Streams take up what has arrived and stop, unless an interval such as "5 minutes" keeps them running.
     stream_interval: str | None = None
-    database: Database | None = None
+    # Streams take a backlog in one batch, which rewrites each day only once, unless this size divides it.
+    stream_batch_bytes: int | None = None
 
 
 TRIAL_RUN = Settings()
@@ -61,8 +71,9 @@ def load_configuration(path: str | Path) -> Configuration:
         raise ValueError(f"{path} names no source_dir")
     source_dir = values.pop("source_dir")
     spark_options = values.pop("spark", {})
-    values.setdefault("run_date", date.today())
+    run_date = values.setdefault("run_date", date.today())
     try:
+        values = {"held_out_from": run_date - HELD_OUT_PERIOD, "forecast_from": run_date} | values
         if "database" in values:
             values["database"] = Database(**values["database"])
         return Configuration(source_dir, Settings(**values), spark_options)

@@ -82,7 +82,8 @@ class TableSet:
             return written
 
         yield stage
-        self._journal.write(live | staged)
+        # Read again, since another job may have replaced other tables of the set meanwhile.
+        self._journal.write(self._journal.read() | staged)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace independent tables together and return them as stored."""

@@ -52,6 +52,11 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
 
 
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """A source table without rows."""
+    return spark.read.schema(SCHEMAS[name]).parquet()
+
+
 def stream_table(spark: SparkSession, source_dir: str, name: str, batch_bytes: int | None) -> DataFrame:
     """A source table as a stream of its files, about ``batch_bytes`` of them per batch or else all new ones."""
     # A file stream refuses the path of a single file but accepts a pattern, which matches file and folder alike.

@@ -32,7 +32,10 @@ def add_file(folder, table, rows):
     target = Path(table_path(folder, table))
     target.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), target / f"part-{len(list(target.iterdir()))}.parquet")
+    name = f"part-{len(list(target.iterdir()))}.parquet"
+    # The file is hidden while it is written, so that a running stream never sees half of it.
+    pq.write_table(pa.Table.from_pylist(records, schema), target / f".{name}")
+    (target / f".{name}").rename(target / name)
 
 
 def write_sources(folder, **tables):

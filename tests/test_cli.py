@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -47,7 +47,8 @@ def test_a_failed_job_ends_with_an_error_status(config):
 
 def test_the_example_configuration_loads():
     configuration = load_configuration(REPOSITORY / "portillon.example.toml")
-    assert configuration.settings.run_date == date.today()
+    assert configuration.settings.run_date == configuration.settings.forecast_from == date.today()
+    assert configuration.settings.held_out_from == date.today() - timedelta(days=14)
     assert configuration.settings.database.url.startswith("jdbc:")
 
 

@@ -8,8 +8,9 @@ import pytest
 
 from portillon.plans.ingestion import counts as count_jobs
 from portillon.plans.ingestion import counts_sql, files, files_sql, stations, stations_sql, tables, tables_sql
+from portillon.plans.ingestion.conversion import source_tables_from_files
 from portillon.plans.quality.rules import dq_quarantine
-from portillon.plans.reports.shares import stats_lignes
+from portillon.plans.reports.shares import labelled_profiles
 from portillon.sources.atomic import IncrementalTable
 from portillon.sources.deliveries import PROFILE_FILES, read_delivery_files
 from portillon.sources.tables import read_table, table_path
@@ -57,16 +58,20 @@ def test_text_files_become_sources_for_the_reports(spark, tmp_path, settings):
         "profils/q3.csv": [";".join(PROFILE_FILES.columns), "100;110;1;7;Gare;JOHV;8H-9H;7,5", "100;110;1;7;Gare;JOHV"],
         "arrets/a.csv": ["ArRName;ArRId", "Gare;1"],
         "arrets/b.csv": ["ArRId;ArRName", "2;Pont", "3;too;many"],
+        "ponctualite/p.csv": ["Date;Ligne;Nom de la ligne", "2024-02;100;Express", "2024-01;100;Omnibus"],
     }
     for name, lines in delivered.items():
         path = tmp_path / "in" / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text("\n".join(lines), encoding="utf-8-sig")
-    report = files.source_tables_from_files(spark, "", settings, delivery_dir=str(tmp_path / "in"))
-    assert_same_rows(report.collect(), [("profils", 2), ("arrets", 2), ("ponctualite", 0)])
+    report = source_tables_from_files(spark, "", settings, delivery_dir=str(tmp_path / "in"))
+    assert dict(report.collect()) == {"profils": 2, "arrets": 2, "ponctualite": 2, "stations": 2, "lignes": 1}
 
     sources = Warehouse(spark, settings).path("sources")
-    assert_same_rows(stats_lignes(spark, sources).collect(), [("100", 1, 7.5, 7.5, 7.5, 1)])
+    assert_same_rows(
+        labelled_profiles(spark, sources).collect(),
+        [(1, "Gare", "Express", "JOHV", 8, 7.5, "sature"), (1, "Gare", "Express", "JOHV", None, None, None)],
+    )
     assert column(read_table(spark, sources, "arrets"), "arrname", "num_arret") == ["Gare", "Pont"]
 
 

@@ -142,7 +142,7 @@ def test_week_ahead_forecast_beats_the_base_rate_and_can_be_looked_up(spark, med
 
 
 def test_week_ahead_forecast_uses_nothing_of_its_week(spark, small_dir, tmp_path):
-    changed = with_other_counts(small_dir, tmp_path, lambda day, _: day >= week_ahead.FORECAST_FROM)
+    changed = with_other_counts(small_dir, tmp_path, lambda day, _: day >= Settings().forecast_from)
     runs = run_together(spark, partial(week_ahead.week_ahead_saturation_forecast, spark), [small_dir, changed])
     original, other = (run.drop("est_saturation").collect() for run in runs)
     assert_same_rows(other, original)

@@ -45,6 +45,13 @@ def test_tables_are_replaced_together_or_not_at_all(spark, tmp_path):
     assert sorted(path.name for path in (tmp_path / "a").iterdir()) == ["copy-0", "copy-1"]
 
 
+def test_jobs_that_overlap_can_replace_different_tables(spark, tmp_path):
+    with TableSet(spark, str(tmp_path)).transaction() as stage:
+        stage("slow", spark.range(1))
+        TableSet(spark, str(tmp_path)).replace("quick", spark.range(2))
+    assert TableSet(spark, str(tmp_path)).names() == ["quick", "slow"]
+
+
 def test_a_table_can_be_replaced_from_its_own_rows(spark, tmp_path):
     tables = TableSet(spark, str(tmp_path))
     tables.create_missing({"a": "id bigint"})

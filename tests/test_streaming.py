@@ -1,6 +1,8 @@
 """A stream's final table is the same for any order, batching or restart."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -69,6 +71,22 @@ def test_a_batch_replayed_after_a_stop_counts_once(spark, settings, tmp_path, mo
     assert_matches_sql(job(spark, source, settings), sql_of(job), source)
 
 
+def test_a_stream_with_an_interval_takes_up_files_while_it_runs(spark, settings, tmp_path):
+    source = write_sources(tmp_path / "source", validations=counts(("2025-01-06", 8, 1, "A", 10)))
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_line_load, spark, source, replace(settings, stream_interval="200 milliseconds"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            add_file(source, "validations", counts(("2025-01-06", 9, 1, "A", 6000), first_id=2))
+            while query.isActive and not any(progress.batchId == 1 for progress in query.recentProgress):
+                query.processAllAvailable()
+            query.processAllAvailable()
+            query.stop()
+    assert_matches_sql(running.result(), sql_of(stream_line_load), source)
+
+
 def test_late_rows_extend_and_join_episodes_across_days(spark, settings, tmp_path):
     def episodes_after(*hours):
         add_file(tmp_path, "validations", counts(*[(day, hour, 1, "A", count) for day, hour, count in hours]))
