@@ -10,6 +10,7 @@ from portillon.operators.accounting import stack
 from portillon.operators.ordering import ascending, descending
 from portillon.operators.windows import split_window
 from portillon.plans.cleaning import defaulted_months, defaulted_profiles
+from portillon.session import run_together
 from portillon.settings import TRIAL_RUN, Settings
 from portillon.sources.atomic import TableSet
 from portillon.sources.tables import read_table
@@ -70,11 +71,10 @@ def serving_saturation(spark: SparkSession, source_dir: str) -> DataFrame:
 def serving_marts_build(spark: SparkSession, source_dir: str, settings: Settings = TRIAL_RUN) -> DataFrame:
     """Replace the four dashboard marts together, and summarise the rows, saturations and columns of each."""
     marts = dashboard_marts(spark, settings)
+    from_sources = (serving_frequentation, serving_regularite, serving_evolution)
     with marts.transaction() as stage:
-        ranked_rows = stage("serving_frequentation", serving_frequentation(spark, source_dir))
+        ranked_rows, *_ = run_together(spark, lambda mart: stage(mart.__name__, mart(spark, source_dir)), from_sources)
         stage("serving_saturation", _with_label(ranked_rows))
-        stage("serving_regularite", serving_regularite(spark, source_dir))
-        stage("serving_evolution", serving_evolution(spark, source_dir))
     return stack(_summary(name, marts.read(name)) for name in marts.names())
 
 

@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -260,28 +261,31 @@ def test_there_are_as_many_clusters_as_the_shapes_allow(spark, tmp_path, evening
     assert len(found) == len(evening_shares) and len({row.cluster for row in found}) == clusters
 
 
-@pytest.mark.parametrize("source", ["awkward_dir", "empty_dir"])
-@pytest.mark.parametrize(
-    ("job", "expected"),
-    [
-        (next_hour.next_hour_saturation_model, f"SELECT * EXCLUDE (saturated_now) FROM ({NEXT_HOUR_EXAMPLES})"),
-        (week_ahead.week_ahead_saturation_forecast, FORECAST_ROWS),
-        (profiles.profile_saturation_model, f"FROM ({PROFILE_EXAMPLES}) WHERE code_stif_arret % 5 = 0"),
-    ],
-    ids=["next hour", "week ahead", "profiles"],
-)
-def test_every_row_gets_a_probability_whatever_the_tables_hold(spark, request, source, job, expected):
-    source = request.getfixturevalue(source)
-    predictions = job(spark, source)
-    assert_same_rows(predictions.drop("probabilite").collect(), duck(source).sql(expected).fetchall())
-    assert all(0 <= row.probabilite <= 1 for row in predictions.collect())
+def test_every_row_gets_a_probability_whatever_the_tables_hold(spark, awkward_dir, empty_dir):
+    expected = {
+        next_hour.next_hour_saturation_model: f"SELECT * EXCLUDE (saturated_now) FROM ({NEXT_HOUR_EXAMPLES})",
+        week_ahead.week_ahead_saturation_forecast: FORECAST_ROWS,
+        profiles.profile_saturation_model: f"FROM ({PROFILE_EXAMPLES}) WHERE code_stif_arret % 5 = 0",
+    }
+
+    def check(job, source):
+        predictions = job(spark, source)
+        assert_same_rows(predictions.drop("probabilite").collect(), duck(source).sql(expected[job]).fetchall())
+        assert all(0 <= row.probabilite <= 1 for row in predictions.collect())
+
+    run_together(spark, lambda case: check(*case), product(expected, [awkward_dir, empty_dir]))
 
 
 def test_model_upkeep_without_anything_to_learn_from(spark, tmp_path):
     source = write_sources(tmp_path, validations=counts(("2025-01-07", 8, 1, "A", 10), ("2025-01-07", 8, 2, "A", None)))
-    report = selection.saturation_model_selection(spark, source).collect()
+    jobs = [
+        selection.saturation_model_selection,
+        retraining.saturation_model_retraining,
+        retraining.next_hour_warnings,
+        next_hour.saturation_feature_importance,
+    ]
+    report, versions, warnings, importance = run_together(spark, lambda job: job(spark, source).collect(), jobs)
     assert {row.auc for row in report} == {None} and sum(row.chosen for row in report) == 3
     assert sorted(row.test_rows for row in report) == [0] * 8 + [1] * 4
-    assert retraining.saturation_model_retraining(spark, source).isEmpty()
-    assert retraining.next_hour_warnings(spark, source).count() == 1
-    assert {row[1:] for row in next_hour.saturation_feature_importance(spark, source).collect()} == {(0, None)}
+    assert versions == [] and len(warnings) == 1
+    assert {row[1:] for row in importance} == {(0, None)}
