@@ -1,4 +1,4 @@
-"""From delivered text files to a source folder that the profile, station and monthly punctuality jobs can read."""
+"""From delivered text files to a source folder that has every table but the hourly counts and daily punctuality."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -23,6 +23,7 @@ def test_journal_ignores_an_unfinished_write(spark, tmp_path):
     assert journal.read() == {}
     for number in range(11):
         journal.write({"état": number})
+    # A file cut off halfway, made up for the test.
     (tmp_path / "draft-interrupted").write_text('{"ét')
     assert journal.read() == {"état": 10}
 
