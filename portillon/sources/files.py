@@ -21,6 +21,10 @@ class Location:
         """Whether a file or folder is there."""
         return self._system.exists(self._path)
 
+    def qualified(self) -> str:
+        """The full address, with the scheme and authority that Spark would assume."""
+        return self._system.makeQualified(self._path).toUri().toString()
+
     def names(self) -> list[str]:
         """The entries of this folder; none if it does not exist."""
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path)] if self.exists() else []
@@ -35,9 +39,13 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Write a new small UTF-8 file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Write a new small file."""
         stream = self._system.create(self._path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 

@@ -33,3 +33,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     optimiser its true size.
     """
     return overwrite(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark free the disk held by the shuffles of finished queries now, not at its next half-hourly collection."""
+    spark._jvm.System.gc()
