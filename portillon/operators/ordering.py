@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from portillon.operators.joins import lookup
-from portillon.session import shuffle_width
+from portillon.session import most_tasks
 
 # Means are compared at this precision, so that the order in which doubles were added cannot decide a ranking.
 COMPARED_DECIMALS = 6
@@ -66,7 +66,7 @@ def first_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
     for that, the best rows are first merged in groups, as in a tournament.
     """
     columns = sort_columns(order)
-    tasks, tasks_per_merge = shuffle_width(rows.sparkSession), max(_MERGED_ROWS // max(count, 1), 2)
+    tasks, tasks_per_merge = most_tasks(rows), max(_MERGED_ROWS // max(count, 1), 2)
     while tasks > tasks_per_merge:
         tasks = math.ceil(tasks / tasks_per_merge)
         place_in_task = F.monotonically_increasing_id() % _IDS_PER_TASK

@@ -14,7 +14,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DateType, FractionalType, IntegralType
+from pyspark.sql.types import ArrayType, DataType, DateType, FractionalType, IntegralType, StringType
 
 from portillon.functions.evaluation import computed_once
 from portillon.operators.ordering import Order, SortKey, first_per_group, sort_columns
@@ -40,14 +40,19 @@ class SplitWindow:
     """The groups of ``rows`` by ``keys``, each sorted by ``order`` and divided at the sorted ``cuts``.
 
     Made by ``split_window``. Every method takes ``onto``, the same rows with further columns, so that several
-    windows can be stacked while each is still summarised from the plain rows.
+    windows can be stacked while each is still summarised from the plain rows. Tied rows are spread over tasks by
+    the unique column ``row_id``; without one they are spread by where they were read, which stops filters from
+    being pushed below the window.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Order, cuts: Sequence[Position]):
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], order: Order, cuts: Sequence[Position], row_id: str | None = None
+    ):
         self._rows = rows
         self._keys = keys
         self._order = order
         self._cuts = cuts
+        self._row_id = row_id
 
     def row_number(self, name: str, onto: DataFrame | None = None) -> DataFrame:
         """Add each row's position in its group, from 1. The order must leave no ties."""
@@ -101,7 +106,7 @@ class SplitWindow:
         offsets = sizes.withColumn(_CARRY, F.sum("_size").over(earlier_blocks))
 
         # The rows that equal a cut all tie, so a rank does not need them in one task.
-        salt = F.when(F.col(_BLOCK) % 2 == 1, F.spark_partition_id()) if scatter_ties else F.lit(0)
+        salt = F.when(F.col(_BLOCK) % 2 == 1, self._scattered()) if scatter_ties else F.lit(0)
         local = (
             self._with_block(rows)
             .withColumn("_salt", salt)
@@ -110,6 +115,11 @@ class SplitWindow:
         value = F.col(name) + F.coalesce(_CARRY, F.lit(0))
         return self._with_carry(local, offsets).withColumn(name, value).select(*rows.columns, name)
 
+    def _scattered(self) -> Column:
+        if self._row_id is None:
+            return F.spark_partition_id()
+        return F.pmod(F.xxhash64(self._row_id), shuffle_width(self._rows.sparkSession))
+
     def _window(self, *subdivisions: str) -> WindowSpec:
         return Window.partitionBy(*self._keys, *subdivisions).orderBy(*sort_columns(self._order))
 
@@ -158,7 +168,9 @@ def split_window(rows: DataFrame, keys: Sequence[str], order: Order) -> SplitWin
     return split_windows(rows, [(keys, order)])[0]
 
 
-def split_windows(rows: DataFrame, windows: Sequence[tuple[Sequence[str], Order]]) -> list[SplitWindow]:
+def split_windows(
+    rows: DataFrame, windows: Sequence[tuple[Sequence[str], Order]], row_id: str | None = None
+) -> list[SplitWindow]:
     """Several windows, given as (keys, order), whose cuts are all chosen from one count and one sample."""
     spark, row_count = rows.sparkSession, rows.count()
     grouped = all(keys for keys, _ in windows)
@@ -171,7 +183,7 @@ def split_windows(rows: DataFrame, windows: Sequence[tuple[Sequence[str], Order]
     positions = [F.to_json(F.sort_array(F.collect_list(_position(rows, keys, order)))) for keys, order in windows]
     samples = rows.sample(_CUTS_PER_TASK / task_rows, seed=0).select(*positions).first()
     return [
-        SplitWindow(rows, keys, order, _cuts(json.loads(sample)))
+        SplitWindow(rows, keys, order, _cuts(json.loads(sample)), row_id)
         for (keys, order), sample in zip(windows, samples, strict=True)
     ]
 
@@ -206,7 +218,10 @@ def _mirrored(value: Column, data_type: DataType) -> Column:
         return F.bitwise_not(F.unix_date(value))
     if isinstance(data_type, FractionalType):
         return -value
-    raise TypeError(f"a descending order can be split on numbers and dates, not on {data_type.simpleString()}")
+    if isinstance(data_type, StringType):
+        # The complement of every byte, and then a mark that puts a text after the longer ones that start with it.
+        return F.concat(F.translate(F.hex(value), "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("G"))
+    raise TypeError(f"a descending order cannot be split on {data_type.simpleString()}")
 
 
 def days_away(column: str, days: int, keys: Sequence[str], date: str) -> Column:

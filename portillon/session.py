@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -37,6 +37,26 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def most_tasks(rows: DataFrame) -> int:
+    """An upper bound on the tasks that produce ``rows``, from the shuffle width and the splits of their files."""
+    spark = rows.sparkSession
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    leaves, splits = rows._jdf.queryExecution().analyzed().collectLeaves(), 0
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            splits += len(leaf.relation().inputFiles()) + leaf.relation().sizeInBytes() // split_bytes
+    return shuffle_width(spark) + splits
+
+
+def child_session(spark: SparkSession, options: Mapping[str, str]) -> SparkSession:
+    """A session with the same settings apart from ``options``, and with temporary views of its own."""
+    child = spark.newSession()
+    for name, value in (spark.conf.getAll | dict(options)).items():
+        if child.conf.get(name, None) != value:
+            child.conf.set(name, value)
+    return child
+
+
 def run_together(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one independent Spark action per item at the same time, so that none waits on another's tail.
 
