@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from portillon.functions.dates import flag
 from portillon.models.features import UNKNOWN_FEATURE, log_load, with_day_features
-from portillon.models.training import SEED, fit, quality, save, score
+from portillon.models.training import SEED, fit, is_trained, quality, save, score
 from portillon.operators.joins import lookup
 from portillon.plans.cleaning import SERIES, current_punctuality, is_complete_count
 from portillon.session import run_together
 from portillon.settings import TRIAL_RUN, Settings
+from portillon.sources.scratch import materialize
 from portillon.sources.sinks import overwrite
 from portillon.sources.tables import read_table
 from portillon.sources.warehouse import Warehouse
@@ -71,7 +72,7 @@ def weighted_cells(validations: DataFrame, regularite: DataFrame, saturation_thr
         .withColumn("fold", F.pmod(F.unix_date("date_jour"), len(FOLDS)))
         .withColumn("label", flag(count > saturation_threshold))
         .groupBy(*CELL)
-        .agg(F.count("*").alias("weight"), F.sum(log_load(count, saturation_threshold)).alias("load"))
+        .agg(F.count("*").alias("weight"), F.sum(log_load(count)).alias("load"))
     )
     fold_totals = {
         f"{habit}_{measure}_{fold}": F.sum(F.col(measure) * flag(F.col("fold") == fold)).over(Window.partitionBy(*keys))
@@ -102,20 +103,25 @@ def saturation_model_selection(spark: SparkSession, source_dir: str, settings: S
     """Cross-validate random forests and boosted trees of two depths; retrain the best on all rows and save it.
 
     Returns the ROC AUC of each candidate on each of three folds of days, with the ``chosen`` candidate marked.
-    The cells are stored beside the model, since its habit features are computed from them.
+    The cells are stored beside the model, since its habit features are computed from them. Without any
+    complete count, nothing is stored.
     """
     folder = Warehouse(spark, settings).path("models", "selection")
     sources = [read_table(spark, source_dir, name) for name in ("validations", "regularite")]
-    cells = overwrite(weighted_cells(*sources, settings.saturation_threshold), f"{folder}/cells")
+    cells = materialize(weighted_cells(*sources, settings.saturation_threshold))
 
     trials = list(product(CANDIDATES, FOLDS))
     results = dict(zip(trials, run_together(spark, lambda trial: _try_on_fold(cells, *trial), trials), strict=True))
     # A fold has an AUC for all candidates or for none, so the highest sum is also the highest mean.
     chosen = max(CANDIDATES, key=lambda candidate: sum(results[candidate, fold].auc or 0 for fold in FOLDS))
-    save(chosen.train(with_habits(cells, None)), f"{folder}/model")
-
     report = spark.createDataFrame(
         [(*candidate, fold, *result, candidate == chosen) for (candidate, fold), result in results.items()],
         "family string, max_depth int, fold int, test_rows bigint, test_positives bigint, auc double, chosen boolean",
     )
+
+    model = chosen.train(with_habits(cells, None))
+    if not is_trained(model):
+        return report
+    overwrite(cells, f"{folder}/cells")
+    save(model, f"{folder}/model")
     return overwrite(report, f"{folder}/quality")

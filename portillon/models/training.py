@@ -19,6 +19,9 @@ SEED = 7
 # Probabilities are published at this precision, which also bounds the number of distinct ones.
 PROBABILITY_DECIMALS = 6
 
+# A model that has seen no example has seen no saturation, and raises no warning.
+UNTRAINED_PROBABILITY = 0.0
+
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 50_000, 2_000_000
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -37,12 +40,13 @@ def fit(stages: Stages, examples: DataFrame, keys: Sequence[str]) -> PipelineMod
     """Train on all ``examples``, which the ``keys`` tell apart.
 
     The examples are laid out by their keys first. Random draws then depend on nothing but the examples, so the
-    same data give the same model, and a lost partition is redrawn exactly as it was.
+    same data give the same model, and a lost partition is redrawn exactly as it was. Without examples the model is
+    untrained: it gives ``UNTRAINED_PROBABILITY`` to every row and never replaces anything that is stored.
     """
     count = examples.count()
     if count == 0:
-        log.warning("there are no training examples; the model will not tell rows apart")
-        examples = _one_of_each_label(examples)
+        log.warning("there are no training examples; every row gets probability %s", UNTRAINED_PROBABILITY)
+        return PipelineModel([])
     busy_cores = min(examples.sparkSession.sparkContext.defaultParallelism, count // _MIN_ROWS_PER_TASK)
     tasks = max(busy_cores, count // _MAX_ROWS_PER_TASK + 1)
     laid_out = examples.repartition(tasks, *keys).sortWithinPartitions(*keys).withMetadata("label", _TWO_CLASSES)
@@ -50,18 +54,22 @@ def fit(stages: Stages, examples: DataFrame, keys: Sequence[str]) -> PipelineMod
     return Pipeline(stages=list(stages)).fit(laid_out).copy()
 
 
-def _one_of_each_label(examples: DataFrame) -> DataFrame:
-    alike = [F.lit("1").try_cast(field.dataType).alias(field.name) for field in examples.drop("label").schema]
-    return examples.sparkSession.range(2).select(F.col("id").alias("label"), *alike)
+def is_trained(model: PipelineModel) -> bool:
+    """Whether ``fit`` had any example to learn from."""
+    return bool(model.stages)
 
 
 def save(model: PipelineModel, path: str) -> None:
-    """Store a model in place of an earlier one; ``PipelineModel.load`` reads it."""
+    """Store a model in place of an earlier one; ``PipelineModel.load`` reads it. An untrained one is refused."""
+    if not is_trained(model):
+        raise ValueError(f"a model without training examples cannot be saved to {path}")
     model.write().overwrite().save(path)
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add ``probabilite``, the model's probability of label 1."""
+    if not is_trained(model):
+        return rows.withColumn("probabilite", F.lit(UNTRAINED_PROBABILITY))
     probability = F.round(vector_to_array(F.col("probability"))[1], PROBABILITY_DECIMALS)
     return model.transform(rows).select(*rows.columns, probability.alias("probabilite"))
 
@@ -94,8 +102,10 @@ def quality(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 def save_and_evaluate(model: PipelineModel, held_out: DataFrame, columns: Sequence[str], folder: str) -> DataFrame:
     """Save a model and score held-out examples with the saved copy; store the predictions and their quality too.
 
-    Returns the predictions: the given ``columns``, ``label`` and ``probabilite``.
+    Returns the predictions: the given ``columns``, ``label`` and ``probabilite``. An untrained model stores nothing.
     """
+    if not is_trained(model):
+        return score(model, held_out).select(*columns, "label", "probabilite")
     save(model, f"{folder}/model")
     scored = score(PipelineModel.load(f"{folder}/model"), held_out)
     predictions = overwrite(scored.select(*columns, "label", "probabilite"), f"{folder}/predictions")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from portillon.models.features import UNKNOWN_FEATURE, log_load, with_day_features
-from portillon.models.training import fit, forest, score
+from portillon.models.training import fit, forest, is_trained, score
 from portillon.plans.cleaning import SERIES, SLOT, current_slots
 from portillon.settings import TRIAL_RUN, Settings
 from portillon.sources.scratch import materialize
@@ -46,7 +46,7 @@ def week_ahead_examples(validations: DataFrame, first_day: date, saturation_thre
     rows = with_day_features(past.unionByName(coming)).withColumns(
         {
             "week": F.floor(F.datediff(day, F.lit(first_day)) / 7),
-            "load": log_load(count, saturation_threshold),
+            "load": log_load(count),
             "label": (count > saturation_threshold).cast("int"),
         }
     )
@@ -65,7 +65,8 @@ def week_ahead_saturation_forecast(spark: SparkSession, source_dir: str, setting
     """Store the probability of saturation of every known line, station and hour on each day of the forecast week.
 
     Only earlier days inform the forecast. ``est_saturation`` shows what happened, where that is known by now.
-    The table is sorted by line, station and hour, so that Parquet statistics lead a lookup to its rows.
+    The table is sorted by line, station and hour, so that Parquet statistics lead a lookup to its rows. Without
+    earlier days there is nothing to forecast, and the stored table stays.
     """
     validations = read_table(spark, source_dir, "validations")
     examples = materialize(week_ahead_examples(validations, settings.forecast_from, settings.saturation_threshold))
@@ -73,7 +74,7 @@ def week_ahead_saturation_forecast(spark: SparkSession, source_dir: str, setting
     forecast = score(model, examples.where("week = 0").orderBy(*STATION_HOUR)).select(
         *STATION_HOUR, "date_jour", "probabilite", F.col("label").alias("est_saturation")
     )
-    return overwrite(forecast, Warehouse(spark, settings).path(*FORECAST_TABLE))
+    return overwrite(forecast, Warehouse(spark, settings).path(*FORECAST_TABLE)) if is_trained(model) else forecast
 
 
 def forecast_for(spark: SparkSession, settings: Settings, ligne: str, id_station: int, heure: int) -> DataFrame:
