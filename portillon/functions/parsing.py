@@ -12,6 +12,9 @@ HOUR_SLOTS = tuple(f"{hour}H-{(hour + 1) % 24}H" for hour in range(24))
 _IDENTIFIER = r"\A *[0-9]{1,18} *\z"
 _NUMBER = r"\A *-?[0-9]+(\.[0-9]+)? *\z"
 _MONTH = r"\A[0-9]{4}-(0[1-9]|1[0-2])\z"
+_DAY = r"\A *[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
+_INTEGER = r"\A *-?[0-9]+ *\z"
+_MEASUREMENT = r"\A *-?[0-9]+([.,][0-9]+)?([eE][-+]?[0-9]+)? *\z"
 _SLOT_START = r"\A([01]?[0-9]|2[0-3])H"
 
 
@@ -37,6 +40,22 @@ def parse_month(text: Column) -> Column:
     return F.when(text.rlike(_MONTH), text.try_cast("date"))
 
 
+def parse_day(text: Column) -> Column:
+    """A date written ``yyyy-MM-dd``."""
+    return F.when(text.rlike(_DAY), text.try_cast("date"))
+
+
+def parse_integer(text: Column, data_type: str = "int") -> Column:
+    """A whole number, negative or not, that fits the type."""
+    return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
+
+
+def parse_measurement(text: Column) -> Column:
+    """A finite double as programs write it: with a decimal point or comma, and perhaps an exponent."""
+    value = F.replace(text, F.lit(","), F.lit(".")).try_cast("double")
+    return F.when(text.rlike(_MEASUREMENT) & (F.abs(value) < float("inf")), value)
+
+
 def parse_slot_hour(slot: Column) -> Column:
     """The hour, 0 to 23, at which a slot such as ``10H-11H`` or ``10H`` starts."""
     return empty_as_null(F.regexp_extract(slot, _SLOT_START, 1)).try_cast("int")

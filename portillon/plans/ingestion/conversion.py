@@ -4,50 +4,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portillon.functions.parsing import parse_identifier, parse_month, parse_number
-from portillon.operators.accounting import row_counts
+from portillon.operators.accounting import row_counts, stack
 from portillon.operators.ordering import ascending
 from portillon.operators.windows import split_window
 from portillon.plans.cleaning import all_present
 from portillon.plans.ingestion.files import ORIGIN
 from portillon.plans.ingestion.stations import merge_delivery
+from portillon.session import run_together
 from portillon.settings import TRIAL_RUN, Settings
 from portillon.sources.deliveries import (
     PROFILE_FILES,
     PUNCTUALITY_FILES,
     STATION_FILES,
-    Layout,
-    fits_header,
-    lines_of,
-    parse_lines,
-    read_delivery_files,
+    checked_lines,
+    delivered_lines,
+    source_name,
 )
 from portillon.sources.scratch import materialize
 from portillon.sources.sinks import overwrite
-from portillon.sources.tables import empty_table, read_table, table_path
+from portillon.sources.tables import empty_table, table_path
 from portillon.sources.warehouse import Warehouse
 
 # Lists of display names that no file delivers. While they are empty, reports fall back on other names or codes.
 HAND_KEPT_TABLES = ("jours_types", "noms_stations")
 
 
-def _rows(lines: DataFrame, layout: Layout) -> DataFrame:
-    parsed = parse_lines(lines_of(lines, layout), layout.positions())
-    return parsed.where(fits_header()).select(*ORIGIN, *layout.columns.values())
-
-
-def _typed_profiles(lines: DataFrame) -> DataFrame:
+def _typed_profiles(rows: DataFrame) -> DataFrame:
     """The profile rows under their header names; an unreadable number is null."""
     numbers = {
         "id_station": parse_identifier(F.col("id_station")),
         "id_zone": parse_identifier(F.col("id_zone")),
         "pct_validations": parse_number(F.col("pct_validations"), decimal_comma=True),
     }
-    return _rows(lines, PROFILE_FILES).drop(*ORIGIN).withColumns(numbers).toDF(*PROFILE_FILES.columns)
+    return rows.drop(*ORIGIN).withColumns(numbers).toDF(*PROFILE_FILES.columns)
 
 
-def _station_delivery(lines: DataFrame) -> DataFrame:
+def _station_delivery(rows: DataFrame) -> DataFrame:
     """All station files as one delivery, numbered by file name and line."""
-    numbered = split_window(materialize(_rows(lines, STATION_FILES)), [], ascending(*ORIGIN)).row_number("num_arret")
+    numbered = split_window(materialize(rows), [], ascending(*ORIGIN)).row_number("num_arret")
     attributes = [F.col(canonical).alias(name.lower()) for name, canonical in STATION_FILES.columns.items()]
     return numbered.select("num_arret", *attributes)
 
@@ -62,28 +56,36 @@ def _line_names(ponctualite: DataFrame) -> DataFrame:
 def source_tables_from_files(
     spark: SparkSession, source_dir: str, settings: Settings = TRIAL_RUN, delivery_dir: str | None = None
 ) -> DataFrame:
-    """Turn delivered files into source tables, and report their sizes.
+    """Turn delivered files into source tables, and report each table's rows and rejected lines.
 
     The tables go to the warehouse's ``sources`` folder, which is then a valid ``source_dir``. The lines come
-    from ``fichiers_csv`` or, given ``delivery_dir``, from the text files in that folder's subfolders. Lines with
-    surplus fields and files without header are skipped; ``bad_line_quarantine`` lists them.
+    from ``fichiers_csv`` or, given ``delivery_dir``, from the text files in that folder's subfolders. Padded and
+    known renamed headers are understood. Repeated headers, lines with surplus fields and whole files that lack an
+    essential column go to ``quarantine/conversion`` with their reason.
     """
-    target = Warehouse(spark, settings).path("sources")
+    warehouse = Warehouse(spark, settings)
+    target = warehouse.path("sources")
 
     def store(name: str, rows: DataFrame) -> DataFrame:
         return overwrite(rows, table_path(target, name))
 
+    lines = delivered_lines(spark, source_dir, delivery_dir)
     if delivery_dir:
-        lines = store("fichiers_csv", read_delivery_files(spark, delivery_dir))
-    else:
-        lines = read_table(spark, source_dir, "fichiers_csv")
+        lines = store("fichiers_csv", lines)
+    layouts = (PROFILE_FILES, STATION_FILES, PUNCTUALITY_FILES)
+    checked = run_together(spark, lambda layout: checked_lines(lines, layout), layouts)
+    rejected = stack(rows.where("reason IS NOT NULL").select(*ORIGIN, "reason", "texte") for rows in checked)
+    rejected = overwrite(rejected, warehouse.path("quarantine", "conversion"))
+    profiles, stations, months = (rows.where("reason IS NULL").drop("reason", "texte") for rows in checked)
+
     tables = {
-        "profils": store("profils", _typed_profiles(lines)),
-        "arrets": store("arrets", _station_delivery(lines)),
-        "ponctualite": store("ponctualite", _rows(lines, PUNCTUALITY_FILES).drop(*ORIGIN)),
+        "profils": store("profils", _typed_profiles(profiles)),
+        "arrets": store("arrets", _station_delivery(stations)),
+        "ponctualite": store("ponctualite", months.drop(*ORIGIN)),
     }
     tables["stations"] = store("stations", merge_delivery(empty_table(spark, "stations"), tables["arrets"]))
     tables["lignes"] = store("lignes", _line_names(tables["ponctualite"]))
     for name in HAND_KEPT_TABLES:
         empty_table(spark, name).write.parquet(table_path(target, name), mode="ignore")
-    return row_counts(tables, "table_name")
+    losses = rejected.groupBy(source_name().alias("table_name")).agg(F.count("*").alias("rows_rejected"))
+    return row_counts(tables, "table_name").join(losses, "table_name", "left").fillna(0)

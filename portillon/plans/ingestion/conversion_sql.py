@@ -1,14 +1,37 @@
 """The sizes of the converted source tables in DuckDB SQL."""
 
 from portillon.plans.cleaning_sql import identifier
-from portillon.plans.ingestion.files_sql import SPLIT_LINES, field
+from portillon.plans.ingestion.files_sql import SPLIT_LINES
+from portillon.sources.deliveries import PROFILE_FILES, PUNCTUALITY_FILES, STATION_FILES, Layout
+
+
+def _position(layout: Layout, name: str) -> str:
+    pattern = layout.drifted.get(name, f"^{name}$")
+    tests = f"trim(h) = '{name}'", f"lower(trim(h)) = lower('{name}')", f"regexp_matches(trim(h), '{pattern}')"
+    return f"coalesce({', '.join(f'list_position(list_transform(header, lambda h: {test}), true)' for test in tests)})"
+
+
+def _field(layout: Layout, name: str) -> str:
+    return f"nullif(fields[{_position(layout, name)}], '')"
+
+
+def _checked(layout: Layout) -> str:
+    key = _position(layout, layout.essential[0])
+    complete = " AND ".join(f"{_position(layout, name)} IS NOT NULL" for name in layout.essential)
+    return f"""(
+    SELECT *, ({complete} AND len(fields) <= len(header)
+               AND trim(fields[{key}], ' ' || chr(65279)) IS DISTINCT FROM trim(header[{key}])) IS TRUE AS loaded
+    FROM {SPLIT_LINES} WHERE fichier LIKE '{layout.source}/%')"""
+
+
+_SIZES = "count(*) FILTER (loaded) AS row_count, count(*) FILTER (NOT loaded) AS rows_rejected"
 
 SOURCE_TABLES_FROM_FILES = f"""
-WITH lines AS (SELECT * FROM {SPLIT_LINES} WHERE len(fields) <= len(header))
-SELECT 'profils' AS table_name, count(*) AS row_count FROM lines WHERE fichier LIKE 'profils/%'
-UNION ALL SELECT 'arrets', count(*) FROM lines WHERE fichier LIKE 'arrets/%'
-UNION ALL SELECT 'ponctualite', count(*) FROM lines WHERE fichier LIKE 'ponctualite/%'
-UNION ALL SELECT 'stations', count(DISTINCT {identifier(field("ArRId"))}) FROM lines WHERE fichier LIKE 'arrets/%'
-UNION ALL SELECT 'lignes', count(DISTINCT {field("Ligne")}) FROM lines
-          WHERE fichier LIKE 'ponctualite/%' AND {field("Nom de la ligne")} IS NOT NULL
+SELECT 'profils' AS table_name, {_SIZES} FROM {_checked(PROFILE_FILES)}
+UNION ALL SELECT 'arrets', {_SIZES} FROM {_checked(STATION_FILES)}
+UNION ALL SELECT 'ponctualite', {_SIZES} FROM {_checked(PUNCTUALITY_FILES)}
+UNION ALL SELECT 'stations', count(DISTINCT {identifier(_field(STATION_FILES, "ArRId"))}), 0
+          FROM {_checked(STATION_FILES)} WHERE loaded
+UNION ALL SELECT 'lignes', count(DISTINCT {_field(PUNCTUALITY_FILES, "Ligne")}), 0
+          FROM {_checked(PUNCTUALITY_FILES)} WHERE loaded AND {_field(PUNCTUALITY_FILES, "Nom de la ligne")} IS NOT NULL
 """

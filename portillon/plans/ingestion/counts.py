@@ -10,7 +10,7 @@ from portillon.plans.cleaning import current_slots, slot_versions
 from portillon.settings import TRIAL_RUN, Settings
 from portillon.sources.atomic import IncrementalTable
 from portillon.sources.sinks import DAY_FOLDERS, arranged_by_day, overwrite
-from portillon.sources.tables import read_table
+from portillon.sources.tables import SCHEMAS, live_path, read_table
 from portillon.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -30,8 +30,8 @@ def validations_daily_folders(spark: SparkSession, source_dir: str, settings: Se
 
 
 def slot_table(spark: SparkSession, path: str) -> IncrementalTable:
-    """A table of current slots, stored by day."""
-    return IncrementalTable(spark, path, SLOT_SCHEMA, F.col("date_jour"))
+    """A table of current slots, stored by day and sorted by station."""
+    return IncrementalTable(spark, path, SLOT_SCHEMA, F.col("date_jour"), sorted_by=["id_station"])
 
 
 def daily_incremental_merge(
@@ -39,24 +39,28 @@ def daily_incremental_merge(
 ) -> DataFrame:
     """Merge the validations received since the last run into the table of current hourly counts.
 
-    The table records how many rows it has merged of each day of receipt, so a run takes up only new days and
-    days that have grown. A backlog is merged in deliveries of ``days_per_delivery`` days, each rewriting only
-    the dates it has counts for; a stopped run resumes after the last finished one. The highest ``id_releve``
-    of a slot always wins, so neither the order of deliveries nor a repeat changes the result.
+    Only files that are new or changed since the last run are read. A backlog is merged in deliveries of
+    ``days_per_delivery`` days of receipt, each rewriting only the dates it has counts for and recording a fingerprint
+    of its ids; a stopped run resumes after the last finished one. The highest ``id_releve`` of a slot always wins, so
+    neither the order of deliveries nor a repeat changes the result.
     """
-    table = slot_table(spark, Warehouse(spark, settings).path("current_counts"))
-    validations = read_table(spark, source_dir, "validations")
+    warehouse = Warehouse(spark, settings)
+    table, ledger = slot_table(spark, warehouse.path("current_counts")), warehouse.table_set("current_counts/ledger")
+    listing = spark.read.format("binaryFile").load(live_path(spark, source_dir, "validations"))
+    files = listing.select("path", "length", "modificationTime")
+    fresh = files.subtract(ledger.read("merged_files")) if ledger.names() else files
+    validations = spark.read.schema(SCHEMAS["validations"]).parquet(*[file.path for file in fresh.collect()])
+
     receipt_day = F.col("recu_le").cast("date")
-    received = validations.groupBy(receipt_day.alias("day")).agg(
-        F.count("*").alias("rows"), F.min("id_releve").alias("first_id"), F.max("id_releve").alias("last_id")
+    received = validations.groupBy(receipt_day.cast("string")).agg(
+        F.array(F.min("id_releve"), F.max("id_releve"), F.count("*"), F.bit_xor(F.xxhash64("id_releve")))
     )
-    pending = sorted(entry for entry in received.collect() if table.progress.get(str(entry.day)) != entry.rows)
-
-    for entries in batched(pending, days_per_delivery):
-        days, sizes, first_ids, last_ids = zip(*entries, strict=True)
+    pending = sorted((day, ids) for day, ids in received.collect() if table.progress.get(day) != ids)
+    for days in map(dict, batched(pending, days_per_delivery)):
+        first_ids, last_ids, *_ = zip(*days.values(), strict=True)
         # Ids are given on receipt, so their range lets the scan skip the files of other deliveries.
         in_range = F.col("id_releve").between(min(first_ids), max(last_ids))
-        delivery = validations.where(in_range & receipt_day.isin(*days))
-        table.merge(slot_versions(delivery), current_slots, progress=dict(zip(map(str, days), sizes, strict=True)))
-        log.info("merged the validations received from %s to %s", days[0], days[-1])
+        table.merge(slot_versions(validations.where(in_range & receipt_day.isin(*days))), current_slots, progress=days)
+        log.info("merged the validations received from %s to %s", min(days), max(days))
+    ledger.replace("merged_files", files)
     return table.read()

@@ -1,4 +1,4 @@
-"""Checks and loads of the delivered text files."""
+"""Checks and loads of the delivered text files: those in a ``delivery_dir``, or else the lines of ``fichiers_csv``."""
 
 import logging
 
@@ -16,6 +16,7 @@ from portillon.sources.deliveries import (
     PUNCTUALITY_FILES,
     STATION_FILES,
     column_named,
+    delivered_lines,
     fits_header,
     headers,
     is_data_line,
@@ -24,7 +25,6 @@ from portillon.sources.deliveries import (
     source_name,
 )
 from portillon.sources.sinks import overwrite
-from portillon.sources.tables import read_table
 from portillon.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -40,12 +40,12 @@ RAW_TABLES = {
 }
 
 
-def source_file_check(spark: SparkSession, source_dir: str) -> DataFrame:
+def source_file_check(spark: SparkSession, source_dir: str, delivery_dir: str | None = None) -> DataFrame:
     """Check, before loading, that each delivered file has the columns that its source cannot do without.
 
     Gives one row per file and column. Names must match exactly; their order and extra columns do not matter.
     """
-    lines = read_table(spark, source_dir, "fichiers_csv")
+    lines = delivered_lines(spark, source_dir, delivery_dir)
     essential = F.map_from_arrays(
         F.lit([layout.source for layout in LAYOUTS]), F.lit([list(layout.essential) for layout in LAYOUTS])
     )
@@ -65,27 +65,31 @@ def source_file_check(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def bad_line_quarantine(spark: SparkSession, source_dir: str, settings: Settings = TRIAL_RUN) -> DataFrame:
+def bad_line_quarantine(
+    spark: SparkSession, source_dir: str, settings: Settings = TRIAL_RUN, delivery_dir: str | None = None
+) -> DataFrame:
     """Store the lines whose number of fields differs from their header's, whole and with their origin."""
     fields, expected = F.col("fields"), F.col("expected_fields")
     fault = (
         F.when(fields > expected, "too_many_fields").when(fields < expected, "too_few_fields").otherwise("no_header")
     )
     malformed = (
-        parse_lines(read_table(spark, source_dir, "fichiers_csv"), {})
+        parse_lines(delivered_lines(spark, source_dir, delivery_dir), {})
         .where(~fields.eqNullSafe(expected))
         .select(*ORIGIN, fault.alias("fault"), fields, expected, "texte")
     )
     return overwrite(malformed, Warehouse(spark, settings).path("quarantine", "lines"))
 
 
-def raw_layer_build(spark: SparkSession, source_dir: str, settings: Settings = TRIAL_RUN) -> DataFrame:
+def raw_layer_build(
+    spark: SparkSession, source_dir: str, settings: Settings = TRIAL_RUN, delivery_dir: str | None = None
+) -> DataFrame:
     """Land the profile, station and punctuality files as three raw tables, and account for each source.
 
     Values stay text, under canonical column names. The archive index is counted but not stored.
     """
     warehouse = Warehouse(spark, settings)
-    lines = read_table(spark, source_dir, "fichiers_csv")
+    lines = delivered_lines(spark, source_dir, delivery_dir)
 
     def land(table: str) -> tuple[str, DataFrame]:
         layout, required, columns = RAW_TABLES[table]
@@ -106,9 +110,11 @@ def raw_layer_build(spark: SparkSession, source_dir: str, settings: Settings = T
     return account
 
 
-def profile_file_load(spark: SparkSession, source_dir: str, settings: Settings = TRIAL_RUN) -> DataFrame:
+def profile_file_load(
+    spark: SparkSession, source_dir: str, settings: Settings = TRIAL_RUN, delivery_dir: str | None = None
+) -> DataFrame:
     """Replace the typed profile table by the complete, readable rows of the profile files."""
-    lines = lines_of(read_table(spark, source_dir, "fichiers_csv"), PROFILE_FILES)
+    lines = lines_of(delivered_lines(spark, source_dir, delivery_dir), PROFILE_FILES)
     typed = parse_lines(lines, PROFILE_FILES.positions()).withColumns(
         {"id_station": parse_identifier(F.col("id_station")), "pct_validations": parse_number(F.col("pct_validations"))}
     )
@@ -118,7 +124,9 @@ def profile_file_load(spark: SparkSession, source_dir: str, settings: Settings =
     return stored
 
 
-def lenient_profile_ingest(spark: SparkSession, source_dir: str, settings: Settings = TRIAL_RUN) -> DataFrame:
+def lenient_profile_ingest(
+    spark: SparkSession, source_dir: str, settings: Settings = TRIAL_RUN, delivery_dir: str | None = None
+) -> DataFrame:
     """Load profile files of drifting layout: only lines with surplus fields are skipped.
 
     A missing column or field becomes the empty text, and a missing or unreadable number 0.
@@ -134,7 +142,7 @@ def lenient_profile_ingest(spark: SparkSession, source_dir: str, settings: Setti
         "id_station": parse_identifier(F.col("id_station")),
         "pourcentage_validations": parse_number(F.col("pourcentage_validations")),
     }
-    parsed = parse_lines(lines_of(read_table(spark, source_dir, "fichiers_csv"), PROFILE_FILES), positions)
+    parsed = parse_lines(lines_of(delivered_lines(spark, source_dir, delivery_dir), PROFILE_FILES), positions)
     filled = parsed.where(fits_header()).select(*ORIGIN, *positions).withColumns(numbers).fillna("").fillna(0)
     stored = Warehouse(spark, settings).table_set("loaded").replace("lenient_profiles", filled)
     log_counts("lenient profile files", loaded=stored)

@@ -6,12 +6,16 @@ from pyspark.sql import functions as F
 from portillon.functions.measures import total
 from portillon.operators.accounting import row_counts
 from portillon.plans.cleaning import DELIVERED_ATTRIBUTES, all_present, delivered_stations
-from portillon.sources.tables import SCHEMAS, read_table
+from portillon.sources.files import Location
+from portillon.sources.tables import SCHEMAS, empty_table, live_path, read_table
 
 
 def source_table_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The number of rows of every source table, to confirm that a delivery is all there."""
-    return row_counts({name: read_table(spark, source_dir, name) for name in SCHEMAS}, "table_name")
+    """Whether each source table is ``present``, and its number of rows, to confirm that a delivery is all there."""
+    present = [name for name in SCHEMAS if Location(spark, live_path(spark, source_dir, name)).exists()]
+    tables = {name: empty_table(spark, name) for name in SCHEMAS}
+    tables |= {name: read_table(spark, source_dir, name) for name in present}
+    return row_counts(tables, "table_name").withColumn("present", F.col("table_name").isin(present))
 
 
 def orphan_stations(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from portillon.plans.cleaning_sql import DELIVERED_STATIONS
 from portillon.sources.tables import SCHEMAS
 
 SOURCE_TABLE_COUNTS = " UNION ALL ".join(
-    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in SCHEMAS
+    f"SELECT '{name}' AS table_name, count(*) AS row_count, true AS present FROM {name}" for name in SCHEMAS
 )
 
 ORPHAN_STATIONS = """

@@ -7,7 +7,7 @@ one. A failed job leaves the record, and so the table, as it was. Each table exp
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterator, Mapping, Set
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence, Set
 from contextlib import contextmanager
 from typing import Any
 
@@ -63,6 +63,11 @@ class TableSet:
         folders = [] if copy is None else [self._folder(name, copy)]
         return self._spark.read.schema(tables[name]["schema"]).parquet(*folders)
 
+    def live_folder(self, name: str) -> str | None:
+        """The folder that holds a table's rows at present, if it has been written."""
+        copy = self._journal.read().get(name, {}).get("copy")
+        return None if copy is None else self._folder(name, copy)
+
     def create_missing(self, schemas: Mapping[str, str]) -> None:
         """Add an empty table for each declared schema that has none yet."""
         tables = self._journal.read()
@@ -108,11 +113,12 @@ class IncrementalTable:
     restarted job tell exactly what the table already contains.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, period: Column):
+    def __init__(self, spark: SparkSession, path: str, schema: str, period: Column, sorted_by: Sequence[str] = ()):
         self._spark = spark
         self._path = path
         self._schema = schema
         self._period = period.cast("string")
+        self._sorted_by = sorted_by
         self._journal = Journal(spark, f"{path}/_journal")
         self._state = self._journal.read() or {"copies": {}, "progress": {}}
 
@@ -167,6 +173,7 @@ class IncrementalTable:
             (
                 rows.withColumns({"copy": self._period.isin(second).cast("int"), "period": self._period})
                 .hint("rebalance", "period")
+                .sortWithinPartitions("copy", "period", *self._sorted_by)
                 .write.option("partitionOverwriteMode", "dynamic")
                 .parquet(f"{self._path}/rows", mode="overwrite", partitionBy=["copy", "period"])
             )

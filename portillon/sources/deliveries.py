@@ -5,7 +5,7 @@ and each line is joined to the header of its own file, so a file of any size is
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from portillon.functions.evaluation import computed_once
 from portillon.functions.parsing import empty_as_null
 from portillon.operators.joins import lookup
 from portillon.sources.scratch import materialize
+from portillon.sources.tables import read_table
 
 SEPARATOR = ";"
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -26,13 +27,20 @@ class Layout:
     source: str
     columns: Mapping[str, str]
     essential: tuple[str, ...]
+    drifted: Mapping[str, str] = field(default_factory=dict)
 
     def positions(self) -> dict[str, Column]:
         """Where each column is found in a file, under its canonical name."""
         return {canonical: column_named(name) for name, canonical in self.columns.items()}
 
+    def position_despite_drift(self, name: str) -> Column:
+        """Where a column is found under its own name, under that name in other case, or as ``drifted`` says."""
+        patterns = [rf"(?iu)^\Q{name}\E$", *([self.drifted[name]] if name in self.drifted else [])]
+        return F.coalesce(column_named(name), *map(column_matching, patterns))
 
-# For each source: its folder, its header names with their canonical names, and the names no file may lack.
+
+# For each source: its folder, its header names with their canonical names, the names no file may lack, and patterns
+# for the names that some deliveries use instead.
 PROFILE_FILES = Layout(
     "profils",
     {
@@ -46,6 +54,7 @@ PROFILE_FILES = Layout(
         "pourcentage_validations": "pct_validations",
     },
     ("code_stif_trns", "code_stif_arret", "pourcentage_validations"),
+    {"code_stif_arret": "^id_station$", "libelle_arret": "^nom_station$", "pourcentage_validations": "^pourc.*_valid"},
 )
 STATION_FILES = Layout(
     "arrets",
@@ -69,11 +78,20 @@ PUNCTUALITY_FILES = Layout(
         "Nombre de voyageurs à l'heure pour un voyageur en retard": "ratio_voyageurs_retard",
     },
     ("Date", "Ligne", "Taux de ponctualité"),
+    {"Taux de ponctualité": "(?i)^taux.*ponctualit"},
 )
 ARCHIVE_INDEX_FILES = Layout("historique", {"annee": "annee", "reseau_ferre": "adresse"}, ("annee", "reseau_ferre"))
 LAYOUTS = (PROFILE_FILES, STATION_FILES, PUNCTUALITY_FILES, ARCHIVE_INDEX_FILES)
 
 
+def _dated_layout(source: str, *names: str) -> Layout:
+    return Layout(source, {"date": "date_jour"} | {name: name for name in names}, ("date", *names))
+
+
+COUNT_FILES = _dated_layout("validations", "heure", "id_station", "ligne", "nb_validations")
+DAILY_PUNCTUALITY_FILES = _dated_layout("regularite", "ligne", "taux_ponctualite", "nb_retards", "delai_moyen_minutes")
+
+
 def source_name() -> Column:
     """The source of a line's file: the first folder of its path."""
     return F.substring_index("fichier", "/", 1)
@@ -107,22 +125,32 @@ def column_containing(text: str) -> Column:
     return F.nullifzero(F.array_position(F.transform("header", lambda name: name.contains(text)), True))
 
 
-def parse_lines(lines: DataFrame, positions: Mapping[str, Column], *, trim_header: bool = False) -> DataFrame:
+def column_matching(pattern: str) -> Column:
+    """The position of the first header field whose name matches a regular expression."""
+    return F.nullifzero(F.array_position(F.transform("header", lambda name: name.rlike(pattern)), True))
+
+
+def parse_lines(
+    lines: DataFrame, positions: Mapping[str, Column], *, trim_header: bool = False, **of_header: Column
+) -> DataFrame:
     """The data lines with one text column per entry of ``positions``; an empty or absent field is null.
 
     Also adds the line's number of ``fields`` and the header's ``expected_fields``, null in a file without
-    header. Positions are looked up once per file, not once per line.
+    header, and any further columns ``of_header``. Positions are looked up once per file and written out: knowing
+    their true size, Spark broadcasts them if it can, without first shuffling the text.
     """
     layouts = headers(lines, trim=trim_header).select(
         "fichier",
         F.size("header").alias("expected_fields"),
+        *[column.alias(name) for name, column in of_header.items()],
         *[(position - 1).cast("int").alias(f"_index_{name}") for name, position in positions.items()],
     )
-    rows = lines.where(is_data_line()).join(layouts, "fichier", "left")
+    rows = lines.where(is_data_line()).join(materialize(layouts), "fichier", "left")
     return rows.withColumn("_values", computed_once(F.split("texte", SEPARATOR))).select(
         *lines.columns,
         F.size("_values").alias("fields"),
         "expected_fields",
+        *of_header,
         *[empty_as_null(F.get("_values", f"_index_{name}")).alias(name) for name in positions],
     )
 
@@ -132,6 +160,31 @@ def fits_header() -> Column:
     return F.col("fields") <= F.col("expected_fields")
 
 
+def checked_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+    """A source's data lines, parsed despite header drift, each with the ``reason`` not to load it, or null."""
+    positions = {name: layout.position_despite_drift(name) for name in layout.columns}
+    key = layout.essential[0]
+    parsed = parse_lines(
+        lines_of(lines, layout),
+        {layout.columns[name]: position for name, position in positions.items()},
+        trim_header=True,
+        lacking=F.concat_ws(", ", *[F.when(positions[name].isNull(), name) for name in layout.essential]),
+        key_name=F.try_element_at("header", positions[key].cast("int")),
+    )
+    reason = (
+        F.when(F.col("expected_fields").isNull(), "no_header")
+        .when(F.col("lacking") != "", F.concat(F.lit("file_lacks: "), "lacking"))
+        .when(~fits_header(), "too_many_fields")
+        .when(F.btrim(layout.columns[key], F.lit(f" {BYTE_ORDER_MARK}")) == F.col("key_name"), "repeated_header")
+    )
+    return parsed.select(*lines.columns, *layout.columns.values(), reason.alias("reason"))
+
+
+def delivered_lines(spark: SparkSession, source_dir: str, delivery_dir: str | None) -> DataFrame:
+    """The lines of the text files in the subfolders of ``delivery_dir`` or, without one, of ``fichiers_csv``."""
+    return read_delivery_files(spark, delivery_dir) if delivery_dir else read_table(spark, source_dir, "fichiers_csv")
+
+
 def read_delivery_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files ``<folder>/<source>/<name>`` as a table of ``fichier``, ``num_ligne`` and ``texte``.
 
@@ -149,6 +202,6 @@ def read_delivery_files(spark: SparkSession, folder: str) -> DataFrame:
     splits = lines.groupBy("fichier", "split").agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
     last_number = F.sum("lines").over(Window.partitionBy("fichier").orderBy("split"))
     shifts = splits.select("fichier", "split", (last_number - F.col("last_serial")).alias("shift"))
-    return lookup(lines, shifts, ["fichier", "split"]).select(
+    return lookup(lines, materialize(shifts), ["fichier", "split"]).select(
         "fichier", (F.col("serial") + F.col("shift")).alias("num_ligne"), "texte"
     )

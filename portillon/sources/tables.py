@@ -2,6 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from portillon.sources.atomic import TableSet
+
+# The subfolder in which a load of text files keeps the tables that it replaces together.
+LOADED_TABLES = "loaded"
+
 SCHEMAS = {
     # Hourly counts as the gates send them; a higher id_releve is a later version of the same hour.
     "validations": (
@@ -47,9 +52,15 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{str(source_dir).rstrip('/')}/{name}.parquet"
 
 
+def live_path(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Where a table's rows are now: where the last load of text files put them, or else at its ``table_path``."""
+    loaded = TableSet(spark, f"{str(source_dir).rstrip('/')}/{LOADED_TABLES}").live_folder(name)
+    return loaded or table_path(source_dir, name)
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """A source table under its declared schema; nothing is inferred from the files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(live_path(spark, source_dir, name))
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:

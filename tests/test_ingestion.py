@@ -1,4 +1,5 @@
 import logging
+import os
 import re
 import shutil
 from datetime import date, datetime
@@ -7,8 +8,10 @@ from pathlib import Path
 import pytest
 
 from portillon.plans.ingestion import counts as count_jobs
-from portillon.plans.ingestion import counts_sql, files, files_sql, stations, stations_sql, tables, tables_sql
+from portillon.plans.ingestion import counts_sql, dated, files, files_sql, stations, stations_sql, tables, tables_sql
 from portillon.plans.ingestion.conversion import source_tables_from_files
+from portillon.plans.medallion.stages import medallion_run
+from portillon.plans.quality.integrity import source_table_counts
 from portillon.plans.quality.rules import dq_quarantine
 from portillon.plans.reports.shares import labelled_profiles
 from portillon.sources.atomic import IncrementalTable
@@ -53,26 +56,77 @@ def test_text_files_are_numbered_across_splits(spark, tmp_path):
     assert_same_rows(found, [(name, n, text) for name, lines in contents.items() for n, text in enumerate(lines, 1)])
 
 
-def test_text_files_become_sources_for_the_reports(spark, tmp_path, settings):
-    delivered = {
-        "profils/q3.csv": [";".join(PROFILE_FILES.columns), "100;110;1;7;Gare;JOHV;8H-9H;7,5", "100;110;1;7;Gare;JOHV"],
-        "arrets/a.csv": ["ArRName;ArRId", "Gare;1"],
-        "arrets/b.csv": ["ArRId;ArRName", "2;Pont", "3;too;many"],
-        "ponctualite/p.csv": ["Date;Ligne;Nom de la ligne", "2024-02;100;Express", "2024-01;100;Omnibus"],
-    }
-    for name, lines in delivered.items():
-        path = tmp_path / "in" / name
+def deliver(folder, contents):
+    for name, lines in contents.items():
+        path = folder / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text("\n".join(lines), encoding="utf-8-sig")
-    report = source_tables_from_files(spark, "", settings, delivery_dir=str(tmp_path / "in"))
-    assert dict(report.collect()) == {"profils": 2, "arrets": 2, "ponctualite": 2, "stations": 2, "lignes": 1}
+    return str(folder)
 
-    sources = Warehouse(spark, settings).path("sources")
-    assert_same_rows(
-        labelled_profiles(spark, sources).collect(),
-        [(1, "Gare", "Express", "JOHV", 8, 7.5, "sature"), (1, "Gare", "Express", "JOHV", None, None, None)],
-    )
+
+def test_drifted_files_are_read_or_rejected_and_no_header_becomes_a_row(spark, tmp_path, settings):
+    renamed = "code_stif_trns;code_stif_res;id_station;id_zdc;nom_station;cat_jour;trnc_horr_60;pourc_validations"
+    padded = "Date;Ligne ;Nom de la ligne; Taux de ponctualité (%)"
+    delivered = {
+        "profils/q3.csv": [renamed, "100;110;1;7;Gare;JOHV;8H-9H;7,5", f"\ufeff{renamed}"],
+        "profils/q4.csv": [";".join(PROFILE_FILES.columns), "100;110;1;7;Gare;JOHV"],
+        "arrets/a.csv": ["ArRName;ARRID;ArRTown", "Gare;1"],
+        "arrets/b.csv": ["ArRId;ArRName;ArRTown", "2;Pont;Ici", "3;one;too;many"],
+        "arrets/c.csv": ["ArRName", "Nulle part"],
+        "ponctualite/p.csv": [padded, "2024-02;100;Express;91,5", padded, "2024-01;100;Omnibus;80"],
+    }
+    report = source_tables_from_files(spark, "", settings, delivery_dir=deliver(tmp_path / "in", delivered))
+    sizes = [("profils", 2, 1), ("arrets", 2, 2), ("ponctualite", 2, 1), ("stations", 2, 0), ("lignes", 1, 0)]
+    assert_same_rows(report.collect(), sizes)
+
+    warehouse = Warehouse(spark, settings)
+    sources = warehouse.path("sources")
+    reasons = column(warehouse.read("quarantine", "conversion"), "reason", "fichier")
+    assert reasons == ["too_many_fields", "file_lacks: ArRId, ArRTown", "repeated_header", "repeated_header"]
+    assert read_table(spark, sources, "lignes").collect() == [("100", "Express")]
+    assert column(read_table(spark, sources, "ponctualite"), "taux_ponctualite") == ["80", "91,5"]
+    assert column(read_table(spark, sources, "profils"), "libelle_arret") == ["Gare", "Gare"]
     assert column(read_table(spark, sources, "arrets"), "arrname", "num_arret") == ["Gare", "Pont"]
+    labelled = [(1, "Gare", "Express", "JOHV", 8, 7.5, "sature"), (1, "Gare", "Express", "JOHV", None, None, None)]
+    assert_same_rows(labelled_profiles(spark, sources).collect(), labelled)
+    assert labelled_profiles(spark, sources, first=1).collect() == labelled[:1]
+    absent = source_table_counts(spark, sources).where("NOT present")
+    assert_same_rows(absent.collect(), [("regularite", 0, False), ("validations", 0, False)])
+
+
+def test_text_files_reach_gold_through_check_quarantine_and_load(spark, tmp_path, settings, monkeypatch):
+    header = "date;heure;id_station;ligne;nb_validations"
+    delivered = {
+        "arrets/a.csv": ["ArRId;ArRName;ArRTown", "1;Gare;Ici", "2;Pont"],
+        "validations/1.csv": [header, "2025-01-06;8;1; A;10", "2025-02-30;8;1; A;10", "2025-01-06;9;1; A;ND"],
+        "validations/2.csv": [header, "2025-01-06;8;1; A;6000"],
+        "validations/3.csv": ["date;ligne", "2025-01-06; A"],
+        "regularite/1.csv": ["date;ligne;taux_ponctualite;nb_retards;delai_moyen_minutes", "2025-01-06; A;91,5;;1E-4"],
+    }
+    folder = deliver(tmp_path / "in", delivered)
+    assert column(files.source_file_check(spark, "", folder), "file_ok") == [True] * 3
+    assert column(files.bad_line_quarantine(spark, "", settings, folder), "texte") == ["2;Pont"]
+    source_tables_from_files(spark, "", settings, folder)
+    day, loaded = date(2025, 1, 6), dated.load_dated_files(spark, folder, settings).collect()
+    counted = [("validations", day, " A", 2, 2, 6010.0, 6000.0), ("validations", None, " A", 0, 1, 0.0, None)]
+    assert_same_rows(loaded, [*counted, ("regularite", day, " A", 1, 0, 91.5, 91.5)])
+
+    warehouse = Warehouse(spark, settings)
+    quarantine = warehouse.table_set("sources/loaded").read("validations_quarantine")
+    assert column(quarantine, "reason", "fichier", "num_ligne") == [
+        "no_value: date_jour",
+        "no_value: nb_validations",
+        "file_lacks: heure, id_station, nb_validations",
+    ]
+    deliver(tmp_path / "in", {"validations/2.csv": [header]})
+    monkeypatch.setattr(dated, "_account", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        dated.load_dated_files(spark, folder, settings)
+
+    medallion_run(spark, warehouse.path("sources"), settings)
+    mart = warehouse.read("gold", "dm_saturation_ml")
+    found = mart.select("id_releve", "nom_station", "taux_ponctualite", "est_saturation").collect()
+    assert_same_rows(found, [(1, "Gare", 91.5, 0), (2, "Gare", 91.5, 1)])
 
 
 def test_station_merge_can_be_repeated_and_survives_a_failure(spark, awkward_dir, settings, tmp_path):
@@ -139,6 +193,26 @@ def test_incremental_merge_takes_up_a_grown_day_and_ignores_older_versions(spark
     assert column(count_jobs.daily_incremental_merge(spark, source, settings), "nb_validations") == [10, 20]
 
 
+def test_incremental_merge_takes_up_another_delivery_of_the_same_day_and_size(spark, settings, tmp_path):
+    for number in (1, 2):
+        delivery = counts(("2025-01-06", 8, number, "A", 10 * number), first_id=number)
+        source = write_sources(tmp_path / str(number), validations=delivery)
+        merged = count_jobs.daily_incremental_merge(spark, source, settings)
+    assert column(merged, "nb_validations") == [10, 20]
+
+
+def test_incremental_merge_does_not_open_a_merged_file_again(spark, settings, tmp_path):
+    source = write_sources(tmp_path, validations=counts(("2025-01-06", 8, 1, "A", 10)))
+    count_jobs.daily_incremental_merge(spark, source, settings)
+    (merged_file,) = Path(table_path(source, "validations")).iterdir()
+    before = merged_file.stat()
+    # Deliberately corrupted for the test, with size and time unchanged.
+    merged_file.write_bytes(bytes(before.st_size))
+    os.utime(merged_file, ns=(before.st_atime_ns, before.st_mtime_ns))
+    add_file(source, "validations", counts(("2025-01-06", 9, 1, "A", 20), first_id=2))
+    assert column(count_jobs.daily_incremental_merge(spark, source, settings), "nb_validations") == [10, 20]
+
+
 def test_good_and_quarantined_rows_are_exactly_the_input(spark, awkward_dir, settings):
     quarantined = column(dq_quarantine(spark, awkward_dir, settings), "id_releve")
     good = spark.read.parquet(Warehouse(spark, settings).path("quality", "validations", "table=good"))
