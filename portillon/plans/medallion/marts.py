@@ -162,11 +162,3 @@ class SaturationMart(Mart):
 
 
 MARTS = (LoadMart, PunctualityMart, EvolutionMart, SaturationMart)
-
-
-def mart_named(name: str, settings: Settings) -> Mart:
-    """The gold mart of that name."""
-    for mart in MARTS:
-        if mart.name == name:
-            return mart(settings)
-    raise ValueError(f"unknown mart {name!r}; the marts are {[mart.name for mart in MARTS]}")

@@ -74,7 +74,7 @@ TIME_POSITION = WindowColumn(SERIES, TIME_ORDER, _add_time_position)
 
 def with_window_columns(validations: DataFrame, *columns: WindowColumn) -> DataFrame:
     """Add window columns, at the cost of one shuffle each."""
-    windows = split_windows(validations, [(column.keys, column.order) for column in columns])
+    windows = split_windows(validations, [(column.keys, column.order) for column in columns], row_id="id_releve")
     rows = validations
     for column, window in zip(columns, windows, strict=True):
         rows = column.add(window, rows)
@@ -113,4 +113,6 @@ def build_silver(warehouse: Warehouse, raw_dir: str) -> DataFrame:
 
 def silver_build(spark: SparkSession, source_dir: str, settings: Settings = TRIAL_RUN) -> DataFrame:
     """Build the silver table in the catalog, in day folders, and return its rows."""
-    return build_silver(Warehouse(spark, settings), source_dir)
+    warehouse = Warehouse(spark, settings)
+    warehouse.start_stage("silver")
+    return build_silver(warehouse, source_dir)

@@ -1,21 +1,31 @@
 """Pages of the marts and of the loaded tables, each with the total of rows and of pages.
 
-A page below 1 or a page size outside 1 to 10,000 is refused; a page past the end is empty.
+A page below 1 or a page size outside 1 to 10,000 is refused; a page past the end is empty. In a configured
+warehouse, the first request after a table has changed numbers it once, and every later one is a range read. A trial
+run keeps no index, and finds its page directly.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portillon.operators.ordering import ascending, descending
-from portillon.operators.paging import Page, check_page_number, check_page_size, page_holding, read_page
+from portillon.operators.accounting import stack
+from portillon.operators.ordering import Order, ascending, descending
+from portillon.operators.paging import Page, PageIndex, check_page_number, check_page_size, page_holding, read_page
 from portillon.operators.windows import split_window
 from portillon.plans.cleaning import complete_months, complete_profiles, on_line
-from portillon.plans.medallion.gold import mart_rows
-from portillon.plans.medallion.marts import EvolutionMart, LoadMart, Mart, PunctualityMart, SaturationMart
+from portillon.plans.medallion.gold import with_load_time
+from portillon.plans.medallion.marts import EvolutionMart, LoadMart, PunctualityMart, SaturationMart
+from portillon.plans.serving.catalogue import ServedMart, served_mart
+from portillon.session import run_together
 from portillon.settings import TRIAL_RUN, Settings
+from portillon.sources.database import replace_content
 from portillon.sources.files import Location
+from portillon.sources.scratch import materialize
 from portillon.sources.sinks import overwrite
-from portillon.sources.tables import read_table
+from portillon.sources.tables import read_table, table_path
 from portillon.sources.warehouse import Warehouse
 
 PAGE_INDEX = ("pages", SaturationMart.name)
@@ -28,66 +38,153 @@ PAGE_INDEX_SCHEMA = (
 PAGES_PER_VOLUME = 20_000
 
 
-def _mart_page(spark: SparkSession, source_dir: str, mart: Mart, page: Page) -> DataFrame:
-    return read_page(mart_rows(spark, mart, source_dir), mart.serving_order, page)
+def mart_page(
+    spark: SparkSession,
+    source_dir: str,
+    settings: Settings = TRIAL_RUN,
+    mart: str = LoadMart.name,
+    page: int = 1,
+    page_size: int = 100,
+) -> DataFrame:
+    """A page of any gold, profile, lenient or dashboard mart, in the mart's own order."""
+    served, request = served_mart(mart), Page(page, page_size)
+    if settings.warehouse_dir:
+        return served.index(spark, source_dir, settings).page(request)
+    rows = materialize(served.rows(spark, source_dir, settings))
+    return read_page(rows, served.full_order(rows), request)
 
 
 def page_frequentation(
-    spark: SparkSession, source_dir: str, settings: Settings = TRIAL_RUN, page: int = 3, page_size: int = 100
+    spark: SparkSession, source_dir: str, settings: Settings = TRIAL_RUN, page: int = 1, page_size: int = 100
 ) -> DataFrame:
-    """A page of the load mart (the third, unless told otherwise), by line, station, hour and weekday."""
-    rows = _mart_page(spark, source_dir, LoadMart(settings), Page(page, page_size))
-    return rows.select(
+    """A page of the load mart's means, by line, station, hour and weekday."""
+    return mart_page(spark, source_dir, settings, LoadMart.name, page, page_size).select(
         *("position", "ligne", "id_station", "heure", "jour_semaine", "nom_station"),
         *("nb_validations_avg", "nb_observations", "total", "total_pages"),
     )
 
 
+def third_load_page(spark: SparkSession, source_dir: str, settings: Settings = TRIAL_RUN) -> DataFrame:
+    """An example of ``page_frequentation``: positions 201 to 300."""
+    return page_frequentation(spark, source_dir, settings, page=3)
+
+
 def page_regularite(
     spark: SparkSession, source_dir: str, settings: Settings = TRIAL_RUN, page: int = 1, page_size: int = 100
 ) -> DataFrame:
     """A page of the punctuality mart, from the newest day and its worst line."""
-    return _mart_page(spark, source_dir, PunctualityMart(settings), Page(page, page_size))
+    return mart_page(spark, source_dir, settings, PunctualityMart.name, page, page_size)
 
 
 def page_evolution(
     spark: SparkSession, source_dir: str, settings: Settings = TRIAL_RUN, page: int = 1, page_size: int = 100
 ) -> DataFrame:
     """A page of the daily ridership mart, from the newest day, by line and station."""
-    return _mart_page(spark, source_dir, EvolutionMart(settings), Page(page, page_size))
+    return mart_page(spark, source_dir, settings, EvolutionMart.name, page, page_size)
 
 
 def page_saturation(
     spark: SparkSession, source_dir: str, settings: Settings = TRIAL_RUN, page: int = 1, page_size: int = 100
 ) -> DataFrame:
     """A page of the saturation mart, from the newest hour and its saturated stations."""
-    return _mart_page(spark, source_dir, SaturationMart(settings), Page(page, page_size))
+    return mart_page(spark, source_dir, settings, SaturationMart.name, page, page_size)
+
+
+def _source_page(rows: DataFrame, order: Order, page: Page, settings: Settings, path: str, name: str) -> DataFrame:
+    """A page of rows taken from the source table at ``path``, by the index ``name`` if there is a warehouse."""
+    spark = rows.sparkSession
+    if not settings.warehouse_dir:
+        return read_page(rows, order, page)
+    index = PageIndex(spark, Warehouse(spark, settings).path("page_indexes", name))
+    index.refresh(rows, order, f"{path} {Location(spark, path).version()}")
+    return index.page(page)
+
+
+def _selection(table: str, ligne: str | None) -> str:
+    return table if ligne is None else f"{table}-line-{hashlib.sha256(ligne.encode()).hexdigest()}"
 
 
 def page_profiles_by_line(
-    spark: SparkSession, source_dir: str, ligne: str | None = "400", page: int = 2, page_size: int = 100
+    spark: SparkSession,
+    source_dir: str,
+    ligne: str | None = None,
+    page: int = 1,
+    page_size: int = 100,
+    settings: Settings = TRIAL_RUN,
 ) -> DataFrame:
-    """A page of the complete profile rows of one line, or with ``ligne=None`` of all, by station and hour slot.
-
-    Unless told otherwise it is the second page of line 400.
-    """
+    """A page of the complete profile rows, of all lines or of one, by station and hour slot."""
     rows = on_line(complete_profiles(read_table(spark, source_dir, "profils")), ligne)
     order = ascending("id_station", "heure", "type_jour", "nom_station", "pct_validations", "ligne")
-    return read_page(rows, order, Page(page, page_size))
+    path = table_path(source_dir, "profils")
+    return _source_page(rows, order, Page(page, page_size), settings, path, _selection("profils", ligne))
 
 
-def page_stations(spark: SparkSession, source_dir: str, page: int = 1, page_size: int = 100) -> DataFrame:
+def second_page_of_line(spark: SparkSession, source_dir: str, settings: Settings = TRIAL_RUN) -> DataFrame:
+    """An example of ``page_profiles_by_line``: positions 101 to 200 of line 400."""
+    return page_profiles_by_line(spark, source_dir, "400", page=2, settings=settings)
+
+
+def page_stations(
+    spark: SparkSession, source_dir: str, page: int = 1, page_size: int = 100, settings: Settings = TRIAL_RUN
+) -> DataFrame:
     """A page of the station table, by id."""
-    return read_page(read_table(spark, source_dir, "stations"), ascending("id_station"), Page(page, page_size))
+    rows, path = read_table(spark, source_dir, "stations"), table_path(source_dir, "stations")
+    return _source_page(rows, ascending("id_station"), Page(page, page_size), settings, path, "stations")
 
 
 def page_punctuality(
-    spark: SparkSession, source_dir: str, ligne: str | None = None, page: int = 1, page_size: int = 100
+    spark: SparkSession,
+    source_dir: str,
+    ligne: str | None = None,
+    page: int = 1,
+    page_size: int = 100,
+    settings: Settings = TRIAL_RUN,
 ) -> DataFrame:
     """A page of the complete monthly punctuality rows, of all lines or of one, from the newest month."""
     rows = on_line(complete_months(read_table(spark, source_dir, "ponctualite")), ligne)
     order = descending("date_mois") + ascending("ligne", "nom_ligne", "taux_ponctualite", "ratio_voyageurs_retard")
-    return read_page(rows, order, Page(page, page_size))
+    path = table_path(source_dir, "ponctualite")
+    return _source_page(rows, order, Page(page, page_size), settings, path, _selection("ponctualite", ligne))
+
+
+def profile_marts_serving(
+    spark: SparkSession,
+    source_dir: str,
+    settings: Settings = TRIAL_RUN,
+    marts: Sequence[str] = ("profile_saturation", "lenient_saturation", "serving_saturation"),
+    page_size: int = 5000,
+) -> DataFrame:
+    """Index marts for paging, publish them if a database is configured, and account for each of their pages.
+
+    A figure that needs a column which the mart lacks is null. ``mart_page`` then serves single pages from the
+    indexes, and ``sql_over_marts`` answers statements.
+    """
+    check_page_size(page_size)
+
+    def serve(served: ServedMart) -> DataFrame:
+        index = served.index(spark, source_dir, settings)
+        if settings.database:
+            replace_content(with_load_time(index.rows().drop("position")), settings.database, served.name)
+        return _page_accounts(index, page_size).select(F.lit(served.name).alias("mart"), "*")
+
+    return stack(run_together(spark, serve, [served_mart(name) for name in dict.fromkeys(marts)]))
+
+
+def _page_accounts(index: PageIndex, page_size: int) -> DataFrame:
+    rows = index.rows()
+
+    def optional(data_type: str, *names: str) -> Column:
+        return F.coalesce(*[name for name in names if name in rows.columns], F.lit(None)).cast(data_type)
+
+    return rows.groupBy(page_holding("position", page_size).alias("page")).agg(
+        F.count("*").alias("page_rows"),
+        F.sum(optional("int", "est_saturation")).alias("saturated_rows"),
+        F.sum(optional("double", "pct_validations", "pourcentage_validations")).alias("share_total"),
+        F.min_by(optional("string", "heure"), "position").alias("first_heure"),
+        F.min_by(optional("string", "ligne"), "position").alias("first_ligne"),
+        F.min_by(optional("bigint", "id_station"), "position").alias("first_station"),
+        F.lit(index.total).cast("bigint").alias("total"),
+    )
 
 
 def mart_page_index(

@@ -1,12 +1,12 @@
-"""A caller's SQL over the gold marts."""
+"""A caller's SQL over the marts."""
 
 from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portillon.plans.medallion.gold import mart_rows
-from portillon.plans.medallion.marts import MARTS
+from portillon.plans.serving.catalogue import SERVED_MARTS
+from portillon.session import child_session
 from portillon.settings import TRIAL_RUN, Settings
 
 UNPUNCTUAL_DAYS_OF_LINE = """
@@ -25,14 +25,18 @@ def sql_over_marts(
     statement: str = UNPUNCTUAL_DAYS_OF_LINE,
     parameters: Mapping[str, Any] = UNPUNCTUAL_DAYS_PARAMETERS,
 ) -> DataFrame:
-    """Run a SELECT over the four gold marts by name; by default, a line's saturated hours on its unpunctual days.
+    """Run a SELECT over any marts by name; by default, a line's saturated hours on its unpunctual days.
 
     ``:name`` in the statement is bound to ``parameters[name]`` as a value, never pasted in as text. Only a query
     can stand in parentheses, so Spark itself refuses a statement that would change a table or a setting. A mart
     that the caller does not mention is not opened, and need not have been built.
+
+    Each call has views of its own and cannot select from a file path. Statements must still come from someone
+    trusted: they can read the catalog's other tables and call any function. Parameters may come from anyone.
     """
+    session = child_session(spark, {"spark.sql.runSQLOnFiles": "false"})
     mentioned = f"{statement} {parameters}".lower()
-    for mart in MARTS:
-        if mart.name in mentioned:
-            mart_rows(spark, mart(settings), source_dir).createOrReplaceTempView(mart.name)
-    return spark.sql(f"(\n{statement.rstrip().rstrip(';')}\n)", args=dict(parameters))
+    for name, mart in SERVED_MARTS.items():
+        if name in mentioned:
+            mart.rows(session, source_dir, settings).createOrReplaceTempView(name)
+    return session.sql(f"(\n{statement.rstrip().rstrip(';')}\n)", args=dict(parameters))

@@ -29,6 +29,11 @@ class Location:
         """The entries of this folder; none if it does not exist."""
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path)] if self.exists() else []
 
+    def version(self) -> str:
+        """A text that changes whenever this file, or an entry of this folder, is added, replaced or removed."""
+        entries = self._system.listStatus(self._path)
+        return str(sorted((one.getPath().getName(), one.getLen(), one.getModificationTime()) for one in entries))
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path)

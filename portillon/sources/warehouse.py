@@ -5,14 +5,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from portillon.settings import Settings
-from portillon.sources.atomic import MissingTableError, TableSet
+from portillon.sources.atomic import Journal, MissingTableError, TableSet
 from portillon.sources.files import Location
 from portillon.sources.scratch import scratch_folder
-from portillon.sources.sinks import DAY_FOLDERS, PARQUET_OPTIONS, arranged_by_day
+from portillon.sources.sinks import DAY_FOLDERS, PARQUET_OPTIONS, arranged_by_day, overwrite
+
+STAGES = ("raw", "silver", "gold")
 
 
 class Warehouse:
-    """The configured warehouse or, for a trial run, a new one with a folder and a database of its own."""
+    """The configured warehouse or, for a trial run, a new one with a folder and a database of its own.
+
+    A trial run's folder goes when the application ends, so it leaves nothing in a catalog that would outlast it.
+    """
 
     def __init__(self, spark: SparkSession, settings: Settings):
         self.spark = spark
@@ -22,6 +27,7 @@ class Warehouse:
         else:
             self._root, database = scratch_folder(spark), f"{settings.silver_database}_{uuid.uuid4().hex[:12]}"
         self._database = f"`{database}`"
+        self._in_catalog = bool(settings.warehouse_dir) or not _has_lasting_catalog(spark)
 
     def path(self, *parts: str) -> str:
         """A folder inside the warehouse."""
@@ -33,6 +39,18 @@ class Warehouse:
             raise MissingTableError(f"{self.path(*parts)} has not been built")
         return self.path(*parts)
 
+    def finished_stages(self) -> tuple[str, ...]:
+        """The leading ``STAGES`` whose tables are whole and were built from one another."""
+        return tuple(Journal(self.spark, self.path("_stages")).read().get("finished", ()))
+
+    def start_stage(self, stage: str) -> None:
+        """Mark a stage and the later ones as unfinished; whoever writes to its layer does so first."""
+        self._record(self.finished_stages()[: STAGES.index(stage)])
+
+    def finish_stage(self, stage: str) -> None:
+        """Mark a stage as built from the one before it."""
+        self._record(STAGES[: STAGES.index(stage) + 1])
+
     def table_set(self, name: str) -> TableSet:
         """A group of tables that are replaced atomically."""
         return TableSet(self.spark, self.path(name))
@@ -43,6 +61,8 @@ class Warehouse:
 
     def save_silver(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table of the silver database, stored in day folders, and return it from the catalog."""
+        if not self._in_catalog:
+            return overwrite(arranged_by_day(rows), self.path("silver", name), DAY_FOLDERS)
         self._create_database()
         arranged_by_day(rows).write.options(**PARQUET_OPTIONS).saveAsTable(
             f"{self._database}.{name}", "parquet", "overwrite", list(DAY_FOLDERS), path=self.path("silver", name)
@@ -51,6 +71,8 @@ class Warehouse:
 
     def read_silver(self, name: str) -> DataFrame:
         """A table of the silver database. A catalog that did not outlive its session learns of it again."""
+        if not self._in_catalog:
+            return self.read("silver", name)
         table, path = f"{self._database}.{name}", self.finished_path("silver", name)
         if not self.spark.catalog.tableExists(table):
             self._create_database()
@@ -58,5 +80,14 @@ class Warehouse:
             self.spark.catalog.recoverPartitions(table)
         return self.spark.table(table)
 
+    def _record(self, finished: tuple[str, ...]) -> None:
+        journal = Journal(self.spark, self.path("_stages"))
+        if tuple(journal.read().get("finished", ())) != finished:
+            journal.write({"finished": finished})
+
     def _create_database(self) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {{path}}", path=self.path("silver"))
+
+
+def _has_lasting_catalog(spark: SparkSession) -> bool:
+    return spark.conf.get("spark.sql.catalogImplementation") != "in-memory"

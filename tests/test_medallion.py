@@ -78,3 +78,18 @@ def test_a_stopped_run_resumes_without_redoing_finished_stages(spark, source, se
 def test_unknown_stage_is_refused(spark, source):
     with pytest.raises(ValueError, match="bronze"):
         stages.medallion_run(spark, source, stages=["bronze"])
+
+
+@pytest.mark.parametrize("writer", [silver_build, gold.dm_saturation_ml])
+def test_resuming_rebuilds_what_another_job_has_overwritten(spark, source, settings, writer):
+    sizes = sorted(stages.medallion_run(spark, source, settings).collect())
+    writer(spark, source, settings)
+    assert "gold" not in Warehouse(spark, settings).finished_stages()
+    assert sorted(stages.medallion_run(spark, source, settings, resume=True).collect()) == sizes
+
+
+def test_a_trial_run_leaves_nothing_in_a_lasting_catalog(spark, source, monkeypatch):
+    monkeypatch.setattr("portillon.sources.warehouse._has_lasting_catalog", lambda _: True)
+    before = spark.sql("SHOW DATABASES").collect()
+    assert_matches_sql(stages.medallion_run(spark, source), stages_sql.MEDALLION_RUN, source)
+    assert spark.sql("SHOW DATABASES").collect() == before

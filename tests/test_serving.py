@@ -3,14 +3,18 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
-from pyspark.errors import ParseException
+from pyspark.errors import AnalysisException, ParseException
 
 from portillon import Settings
+from portillon.operators import paging
 from portillon.plans.medallion import gold, gold_sql
 from portillon.plans.medallion.marts import MARTS
+from portillon.plans.profiles import dashboard, lenient, strict
 from portillon.plans.serving import exports, pages, pages_sql, statements, statements_sql
+from portillon.plans.serving.catalogue import SERVED_MARTS
+from portillon.session import run_together
 from portillon.sources import database
-from tests.helpers import assert_matches_sql, column, counts, executed_plan, write_sources
+from tests.helpers import add_file, assert_matches_sql, assert_same_rows, column, counts, executed_plan, write_sources
 
 
 @pytest.fixture(scope="module")
@@ -109,3 +113,51 @@ def test_a_load_with_doubled_rows_is_repeated(spark, monkeypatch):
 def test_unknown_mart_is_not_published(spark, built):
     with pytest.raises(ValueError, match="unknown mart"):
         exports.mart_database_publish(spark, "", built, "dm_weather")
+
+
+def test_a_deep_page_of_a_stored_mart_neither_shuffles_nor_writes(spark, awkward_dir, settings, tmp_path, monkeypatch):
+    monkeypatch.setattr(paging, "VOLUME_ROWS", 950)
+    gold.dm_saturation_ml(spark, awkward_dir, settings)
+    assert pages.page_saturation(spark, "", settings, page=10**6).isEmpty()
+    stored = sorted(Path(settings.warehouse_dir).rglob("*"))
+
+    page, order = pages.page_saturation(spark, "", settings, page=10), "date_jour DESC, heure DESC, est_saturation DESC"
+    assert_matches_sql(page, pages_sql.page_of(gold_sql.DM_SATURATION_ML, f"{order}, id_releve", 10), awkward_dir)
+    assert "Exchange" not in executed_plan(page) and "GreaterThanOrEqual(position,901)" in executed_plan(page)
+    assert sorted(Path(settings.warehouse_dir).rglob("*")) == stored
+
+    source = write_sources(tmp_path / "source", validations=counts(("2025-01-06", 8, 1, "A", 1)))
+    gold.dm_saturation_ml(spark, source, settings)
+    assert column(pages.page_saturation(spark, "", settings), "total") == [1]
+
+
+def test_pages_of_a_source_table_follow_its_files(spark, settings, tmp_path):
+    source = write_sources(tmp_path / "source", stations=[(2, *"bbbbb")])
+    assert column(pages.page_stations(spark, source, settings=settings), "id_station") == [2]
+    add_file(source, "stations", [(1, *"aaaaa")])
+    assert column(pages.page_stations(spark, source, settings=settings), "id_station", "position") == [1, 2]
+
+
+def test_every_profile_mart_is_paged_queried_and_published_by_name(spark, awkward_dir, settings):
+    builds = [strict.profile_warehouse_run, lenient.lenient_load_run, dashboard.serving_marts_build]
+    run_together(spark, lambda build: build(spark, awkward_dir, settings), builds)
+    settings = replace(settings, database=database.embedded_database(spark))
+    spark.range(1).write.jdbc(settings.database.url, "created")
+    names = [name for name in SERVED_MARTS if not name.startswith("dm_")]
+    totals = {row.mart: row.total for row in pages.profile_marts_serving(spark, "", settings, names).collect()}
+
+    def compare(name):
+        rows = statements.sql_over_marts(spark, "", settings, f"SELECT * FROM {name}", {}).collect()
+        paged = pages.mart_page(spark, "", settings, name, page_size=10_000)
+        assert_same_rows(paged.drop("position", "total", "total_pages").collect(), rows)
+        assert database.count_rows(spark, settings.database, name) == totals[name] == len(rows)
+
+    assert len(run_together(spark, compare, names)) == 12
+    assert exports.mart_database_publish(spark, "", settings, names[5]).count() == totals[names[5]]
+
+
+def test_a_statement_reads_no_file_and_leaves_no_view(spark, awkward_dir, built):
+    statement = f"SELECT 1 FROM dm_evolution JOIN parquet.`{awkward_dir}/lignes.parquet` USING (ligne)"
+    with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):
+        statements.sql_over_marts(spark, "", built, statement)
+    assert not spark.catalog.tableExists("dm_evolution")
