@@ -1,5 +1,7 @@
 """Alerts raised as validations and punctuality arrive. A later correction never withdraws one."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,11 +39,17 @@ def _join_episodes(episodes: DataFrame) -> DataFrame:
     )
 
 
-def _bordering(episodes: DataFrame, days: set[str]) -> DataFrame:
-    """The episodes that an hour of one of these days could fall into or extend, however long ago they began."""
+def _reaches(episodes: DataFrame) -> dict[str, list[str]]:
+    """Per day on which episodes begin, the first and last day whose hours could fall into or extend one of them."""
     start = clock_hour(F.col("date_debut"), F.col("heure_debut"))
-    reach = F.sequence(day_of(start - 1), day_of(start + F.col("duree_heures")))
-    return episodes.where(F.arrays_overlap(reach, F.lit(sorted(days)).cast("array<date>")))
+    reach = F.array(F.min(day_of(start - 1)), F.max(day_of(start + F.col("duree_heures")))).cast("array<string>")
+    return dict(episodes.groupBy(F.col("date_debut").cast("string")).agg(reach).collect())
+
+
+def _bordering(episodes: IncrementalTable, days: set[str]) -> set[str]:
+    """The periods whose recorded reach holds one of these days, however long ago they began, or that have none."""
+    reaches = {period: episodes.progress.get(period, (str(date.min), str(date.max))) for period in episodes.periods}
+    return {period for period, (first, last) in reaches.items() if any(first <= day <= last for day in days)}
 
 
 def stream_saturation_alerts(spark: SparkSession, source_dir: str, settings: Settings = TRIAL_RUN) -> DataFrame:
@@ -64,10 +72,10 @@ def stream_saturation_alerts(spark: SparkSession, source_dir: str, settings: Set
 
     def apply(batch: DataFrame, progress: Progress) -> None:
         days = episodes.periods_of(batch)
-        days |= episodes.periods_of(_bordering(episodes.read(), days))
+        days |= _bordering(episodes, days)
         # Written out first: asked only for the distinct days of sessions, Spark's optimiser would not fuse them.
         fused = overwrite(_join_episodes(episodes.read(days).unionByName(batch)), f"{folder}/last_fused")
-        episodes.rewrite(days, fused, progress)
+        episodes.rewrite(days, fused, {**progress, **_reaches(fused)})
 
     maintain(episodes, saturated_hours, apply, folder, settings)
     return episodes.read()

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portillon.functions.dates import hour_start
-from portillon.plans.cleaning import LINE_DAY, all_present, current_slots, is_valid_hour, slot_versions
+from portillon.plans.cleaning import LINE_DAY, SLOT, all_present, current_slots, is_valid_hour, slot_versions
 from portillon.plans.ingestion.counts import slot_table
 from portillon.plans.labels import with_station_name
 from portillon.plans.medallion.marts import LOAD_GROUP, LoadMart
 from portillon.plans.medallion.silver import with_calendar
 from portillon.settings import TRIAL_RUN, Settings
 from portillon.sources.atomic import IncrementalTable
+from portillon.sources.sinks import overwrite
 from portillon.sources.tables import read_table, stream_table
 from portillon.sources.warehouse import Warehouse
-from portillon.streaming.runner import Progress, maintain
+from portillon.streaming.runner import Progress, has_applied, maintain
 
 # The line monitor ignores a count received more than this long after the end of its hour.
 MONITORED_DELAY_HOURS = 24
@@ -74,25 +75,75 @@ def _weekday_of(day: str) -> str:
     return str(date.fromisoformat(day).isoweekday() % 7 + 1)
 
 
+def _group_changes(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per group, what the arrived slots add to its totals, their extremes, and those of the counts they replace."""
+    before = stored.selectExpr(*SLOT, "id_releve AS old_id", "nb_validations AS old_count")
+    newer = arrived.join(before, list(SLOT), "left").where("old_id IS NULL OR id_releve > old_id")
+    return (
+        with_calendar(newer)
+        .groupBy(*LOAD_GROUP)
+        .agg(
+            F.expr("sum(nb_validations) - zeroifnull(sum(old_count)) AS added_total"),
+            F.expr("count_if(old_id IS NULL) AS added_slots"),
+            *[F.expr(f"{end}(nb_validations) AS added_{end}") for end in ("max", "min")],
+            *[F.expr(f"{end}(old_count) AS replaced_{end}") for end in ("max", "min")],
+        )
+    )
+
+
+def _with_changes(groups: DataFrame, changes: DataFrame) -> DataFrame:
+    """The updated groups. One is ``stale`` if an extreme was replaced and no new count takes its place."""
+    # A group has one whole count per week, few enough for its mean to give their sum back exactly.
+    total = "zeroifnull(round(nb_validations_avg * nb_observations)) + zeroifnull(added_total)"
+    observations = "zeroifnull(nb_observations) + zeroifnull(added_slots)"
+    return groups.join(changes, list(LOAD_GROUP), "full").selectExpr(
+        *LOAD_GROUP,
+        f"({total}) / ({observations}) AS nb_validations_avg",
+        f"{observations} AS nb_observations",
+        "greatest(nb_validations_max, added_max) AS nb_validations_max",
+        "least(nb_validations_min, added_min) AS nb_validations_min",
+        """(replaced_max = nb_validations_max AND added_max < replaced_max
+            OR replaced_min = nb_validations_min AND added_min > replaced_min) IS TRUE AS stale""",
+    )
+
+
+def _with_true_extremes(groups: DataFrame, slots: IncrementalTable, arrived: DataFrame) -> DataFrame:
+    """Look up the extremes of stale groups in the slots of their weekdays and their range of stations."""
+    stale = groups.where("stale").drop("nb_validations_max", "nb_validations_min")
+    weekdays, *stations = stale.agg(F.collect_set("jour_semaine"), F.min("id_station"), F.max("id_station")).first()
+    if not weekdays:
+        return groups
+    history = slots.read([day for day in slots.periods if int(_weekday_of(day)) in weekdays]).unionByName(arrived)
+    history = with_calendar(history.where(F.col("id_station").between(*stations)))
+    relevant = history.join(stale, list(LOAD_GROUP), "semi")
+    extremes = LoadMart.summarise(with_calendar(current_slots(relevant)))
+    repaired = stale.join(extremes.select(*LOAD_GROUP, "nb_validations_max", "nb_validations_min"), list(LOAD_GROUP))
+    return groups.where("NOT stale").unionByName(repaired)
+
+
 def stream_frequentation_upsert(spark: SparkSession, source_dir: str, settings: Settings = TRIAL_RUN) -> DataFrame:
     """Keep a load mart current in which a corrected count replaces the one it corrects.
 
-    A replaced maximum cannot be undone from totals, so the current slots are stored too, and the groups that a
-    batch touches are recomputed from them. Both steps give the same result when repeated.
+    A batch is compared with the stored slots of its own days, and the differences are applied to each group's totals.
+    Other days are read only for groups whose highest or lowest count was corrected away. The mart is changed before
+    the slots, so that a replayed batch finds its differences either still to apply or recorded as applied.
     """
     folder = Warehouse(spark, settings).path("streams", "load_mart")
     slots = slot_table(spark, f"{folder}/slots")
     mart = IncrementalTable(spark, f"{folder}/mart", LOAD_MART_SCHEMA, F.col("jour_semaine"))
 
     def apply(versions: DataFrame, progress: Progress) -> None:
-        weekdays = {_weekday_of(day) for day in slots.merge(versions, current_slots)}
-        history = with_calendar(slots.read([day for day in slots.periods if _weekday_of(day) in weekdays]))
-        touched = with_calendar(versions).select(*LOAD_GROUP).distinct()
-        refreshed = LoadMart.summarise(history.join(touched, list(LOAD_GROUP), "semi"))
-        named = with_station_name(refreshed, read_table(spark, source_dir, "stations"))
-        kept = mart.read(weekdays).join(touched, list(LOAD_GROUP), "anti")
-        mart.rewrite(weekdays, kept.unionByName(named.select(*kept.columns)), progress, all_filled=True)
+        arrived = overwrite(current_slots(versions), f"{folder}/last_batch")
+        days = slots.periods_of(arrived)
+        if not has_applied(mart, progress):
+            weekdays = set(map(_weekday_of, days))
+            stored = mart.read(weekdays)
+            groups = _with_changes(stored, _group_changes(arrived, slots.read(days)))
+            groups = _with_true_extremes(overwrite(groups, f"{folder}/last_groups"), slots, arrived)
+            named = with_station_name(groups, read_table(spark, source_dir, "stations"))
+            mart.rewrite(weekdays, named.select(*stored.columns), progress, all_filled=True)
+        slots.rewrite(days, current_slots(slots.read(days).unionByName(arrived)), progress, all_filled=True)
 
     arriving = slot_versions(stream_table(spark, source_dir, "validations", settings.stream_batch_bytes))
-    maintain(mart, arriving, apply, folder, settings)
+    maintain(slots, arriving, apply, folder, settings)
     return mart.read()

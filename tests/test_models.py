@@ -1,8 +1,10 @@
 """The models are evaluated on held-out rows, against labels and metrics computed without Spark."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -14,11 +16,13 @@ from pyspark.sql import functions as F
 from portillon import Settings
 from portillon.functions.parsing import HOUR_SLOTS
 from portillon.models import next_hour, profiles, retraining, selection, week_ahead
-from portillon.models.training import quality
+from portillon.models.features import log_load
+from portillon.models.training import UNTRAINED_PROBABILITY, quality
 from portillon.plans.cleaning_sql import CURRENT_SLOTS, HOUR_START
 from portillon.session import run_together
 from portillon.sources.tables import read_table
 from portillon.sources.warehouse import Warehouse
+from portillon.streaming.early_warnings import stream_early_warnings
 from tests.helpers import add_file, assert_same_rows, counts, duck, source_rows, write_sources
 
 NEXT_HOUR_EXAMPLES = f"""
@@ -29,6 +33,13 @@ NEXT_HOUR_EXAMPLES = f"""
       ON a.id_station = b.id_station AND a.ligne = b.ligne AND a.opens + INTERVAL 1 HOUR = b.opens
     WHERE a.date_jour >= DATE '2025-01-27'"""
 
+EARLY_WARNING_EXAMPLES = f"""
+    WITH slots AS (SELECT *, {HOUR_START} AS opens FROM {CURRENT_SLOTS} WHERE date_jour >= DATE '2025-01-27')
+    SELECT a.date_jour, a.heure, a.id_station, a.ligne, horizon, (b.nb_validations > 5000)::INT AS label,
+           (a.nb_validations > 5000)::INT AS saturated_now
+    FROM (SELECT *, unnest([1, 2]) AS horizon FROM slots) a LEFT JOIN slots b
+      ON a.id_station = b.id_station AND a.ligne = b.ligne AND a.opens + to_hours(horizon) = b.opens"""
+
 FORECAST_ROWS = f"""
     SELECT ligne, id_station, heure, date_jour, (nb_validations > 5000)::INT
     FROM (SELECT DISTINCT ligne, id_station, heure, DATE '2025-02-03' + unnest([0, 1, 2, 3, 4, 5, 6]) AS date_jour
@@ -182,23 +193,62 @@ def test_habits_come_from_neither_the_own_fold_nor_the_tested_one(spark, tmp_pat
     assert habits == pytest.approx({0: (by_fold[1] + by_fold[2]) / 2, 1: by_fold[2], 2: by_fold[1]})
 
 
-def test_retraining_adds_a_version_per_finished_week(spark, small_dir, settings, tmp_path):
-    rows = [row for row in source_rows(small_dir, "validations") if row[1]]
-    midweek = date(2025, 1, 29)
+def test_retraining_adds_a_version_for_every_finished_week(spark, small_dir, settings, tmp_path):
+    first_monday, midweek = date(2024, 12, 23), date(2025, 1, 29)
+    rows = [row for row in source_rows(small_dir, "validations") if row[1] and row[1] >= first_monday]
     source = write_sources(tmp_path / "source", validations=[row for row in rows if row[1] <= midweek])
-    (first,) = retraining.saturation_model_retraining(spark, source, settings, first_versions=1).collect()
-    assert (first.trained_before, first.incumbent_brier, first.in_service) == (date(2025, 1, 20), None, True)
+    mondays = [first_monday + timedelta(weeks=n) for n in range(1, 7)]
+    early = sorted(retraining.saturation_model_retraining(spark, source, settings).collect())
+    assert [row.trained_before for row in early] == mondays[:4] and early[0].incumbent_brier is None
 
     add_file(source, "validations", [row for row in rows if row[1] > midweek])
     versions = sorted(retraining.saturation_model_retraining(spark, source, settings).collect())
-    assert [row.trained_before for row in versions] == [date(2025, 1, 20) + timedelta(weeks=n) for n in range(3)]
-    assert versions[0].brier == first.brier and all(row.auc >= 0.9 for row in versions)
+    assert [row.trained_before for row in versions] == mondays
+    assert versions[0].brier == early[0].brier and all(row.auc >= 0.9 for row in versions[3:])
     assert all(row.promoted == (row.brier < row.incumbent_brier) for row in versions[1:])
     assert [row for row in versions if row.in_service] == [row for row in versions if row.promoted][-1:]
 
     assert sorted(retraining.saturation_model_retraining(spark, source, settings).collect()) == versions
     assert retraining.ModelRegister(spark, settings).in_service().stages[-1].numFeatures == len(next_hour.FEATURES)
-    assert not retraining.next_hour_warnings(spark, source, settings).isEmpty()
+
+    add_file(source, "validations", counts(("2025-02-10", 0, 1, "new", 5), first_id=10**15))
+    series = duck(source).sql(f"SELECT DISTINCT ligne, id_station FROM {CURRENT_SLOTS}").fetchall()
+    warnings = retraining.next_hour_warnings(spark, source, settings).collect()
+    assert_same_rows([row[:2] for row in warnings], series)
+    assert [row.ligne for row in warnings if row.age_heures == 0] == ["new"]
+
+
+def test_latest_slots_get_the_features_that_training_would_give_them(spark, small_dir):
+    latest = next_hour.described_latest_slots(spark, small_dir, 5000)
+    everything = next_hour.described_slots(spark, small_dir, 5000)
+    found = latest.select(*everything.columns).collect()
+    slots = {row[:4] for row in found}
+    assert_same_rows(found, [row for row in everything.collect() if row[:4] in slots])
+
+
+def test_without_training_rows_the_saved_model_stays(spark, small_dir, trained):
+    settings = replace(trained[0], held_out_from=date(2000, 1, 1))
+    stored = sorted(Path(settings.warehouse_dir).rglob("*"))
+    predictions = next_hour.next_hour_saturation_model(spark, small_dir, settings)
+    assert {row.probabilite for row in predictions.collect()} == {UNTRAINED_PROBABILITY}
+    assert sorted(Path(settings.warehouse_dir).rglob("*")) == stored
+
+
+def test_large_counts_are_not_clipped(spark):
+    loads = spark.range(1).select(*[log_load(F.lit(count)) for count in (-5, 999_999, None)]).first()
+    assert loads == (0, pytest.approx(np.log(10**6)), None)
+
+
+def test_early_warnings_beat_persistence_at_both_horizons(spark, medium_dir):
+    predictions = stream_early_warnings(spark, medium_dir)
+    examples = duck(medium_dir).sql(EARLY_WARNING_EXAMPLES)
+    assert_same_rows(predictions.drop("probabilite", "alerte").collect(), [row[:6] for row in examples.fetchall()])
+    scored, truths = predictions.dropna().toPandas(), examples.df().dropna()
+    assert (scored.alerte == (scored.probabilite >= 0.5)).all()
+    for horizon in (1, 2):
+        found, truth = scored[scored.horizon == horizon], truths[truths.horizon == horizon]
+        assert roc_auc(found.sature, found.probabilite) >= 0.9
+        assert squared_error(found.sature, found.probabilite) < squared_error(truth.label, truth.saturated_now)
 
 
 def test_warnings_foresee_a_rush_hour_that_has_not_been_counted_yet(spark, medium_dir, tmp_path):
@@ -207,12 +257,13 @@ def test_warnings_foresee_a_rush_hour_that_has_not_been_counted_yet(spark, mediu
     source = write_sources(tmp_path, validations=so_far)
     warnings = retraining.next_hour_warnings(spark, source)
     after_latest_count = f"""
-        SELECT ligne, id_station, date_jour, max(heure) + 1 FROM {CURRENT_SLOTS}
-        WHERE date_jour = DATE '2025-01-28' GROUP BY ALL"""
+        SELECT ligne, id_station, coming::DATE, hour(coming)
+        FROM (SELECT ligne, id_station, max({HOUR_START}) + INTERVAL 1 HOUR AS coming FROM {CURRENT_SLOTS} GROUP BY ALL)
+    """
     assert_same_rows([row[:4] for row in warnings.collect()], duck(source).sql(after_latest_count).fetchall())
 
     happened = duck(medium_dir).sql(f"FROM {CURRENT_SLOTS} WHERE date_jour = DATE '2025-01-28'").df()
-    both = warnings.toPandas().merge(happened, on=["ligne", "id_station", "heure"])
+    both = warnings.where("date_jour = '2025-01-28'").toPandas().merge(happened, on=["ligne", "id_station", "heure"])
     saturated = both.nb_validations > 5000
     assert roc_auc(saturated, both.probabilite) >= 0.9
     assert (both.alerte != saturated).sum() < saturated.sum()

@@ -4,7 +4,7 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from portillon.sources.atomic import IncrementalTable
 from portillon.streaming.alerts import stream_critical_lines, stream_saturation_alerts
+from portillon.streaming.early_warnings import stream_early_warnings, warning_outcomes
 from portillon.streaming.landing import stream_raw_ingest
 from portillon.streaming.load import stream_frequentation_upsert, stream_line_load
 from tests.helpers import add_file, assert_matches_sql, assert_same_rows, counts, source_rows, sql_of, write_sources
@@ -111,3 +112,35 @@ def test_a_corrected_count_leaves_no_trace_in_the_mart(spark, settings, tmp_path
         stream_frequentation_upsert(spark, source, settings).collect(),
         [("A", 1, 8, 2, None, 15.0, 20, 10, 2), ("A", 1, 9, 2, None, 5.0, 5, 5, 1)],
     )
+
+
+@pytest.mark.parametrize("job", [stream_frequentation_upsert, stream_saturation_alerts])
+def test_a_batch_of_new_days_reads_no_other_day(spark, settings, tmp_path, monkeypatch, job):
+    hours = [(str(date(2024, 11, 4) + timedelta(days=n)), 8, 1, "A", 6000 + n) for n in range(70)]
+    source = write_sources(tmp_path / "source", validations=counts(*hours[:63]))
+    job(spark, source, settings)
+    add_file(source, "validations", counts(*hours[63:], first_id=100))
+    read, requests = IncrementalTable.read, []
+
+    def recorded_read(table, periods=None):
+        requests.append(table.periods if periods is None else periods)
+        return read(table, periods)
+
+    monkeypatch.setattr(IncrementalTable, "read", recorded_read)
+    assert_matches_sql(job(spark, source, settings), sql_of(job), source)
+    *for_the_batch, _for_the_result = requests
+    assert for_the_batch and set().union(*for_the_batch).isdisjoint(day for day, *_ in hours[:63])
+
+
+def test_early_warnings_are_settled_across_midnight_and_replaced_by_corrections(spark, settings, tmp_path):
+    past = [("2025-01-20", hour, station, "A", [10, 9000][station % 2]) for hour in range(24) for station in range(8)]
+    source = write_sources(tmp_path / "source", validations=counts(*past))
+
+    def predictions_after(first_id, day, hour, count):
+        add_file(source, "validations", counts((day, hour, 99, "B", count), first_id=first_id))
+        return stream_early_warnings(spark, source, settings).where("heure = 23").select("horizon", "alerte", "sature")
+
+    assert sorted(predictions_after(1000, "2025-01-27", 23, 9000).collect()) == [(1, True, None), (2, True, None)]
+    settled = predictions_after(1001, "2025-01-28", 1, 6000)
+    assert sorted(warning_outcomes(settled).collect()) == [(1, 0, 0, 0), (2, 1, 0, 0)]
+    assert sorted(predictions_after(1002, "2025-01-27", 23, 10).collect()) == [(1, False, None), (2, False, 1)]
