@@ -129,10 +129,14 @@ def punctuality_trend(
 
 
 def punctuality_detail(
-    spark: SparkSession, source_dir: str, punctuality_target: float = PUNCTUALITY_TARGET
+    spark: SparkSession, source_dir: str, punctuality_target: float = PUNCTUALITY_TARGET, decimals: int | None = None
 ) -> DataFrame:
-    """Every readable monthly report with its line's display name, its gapless rank from the worst, and status."""
+    """Every readable monthly report with its line's display name, its gapless rank from the worst, and status.
+
+    ``decimals`` rounds the rate for display, half to even; rank and status still follow the exact rate.
+    """
     reports = _line_reports(spark, source_dir).select("date_mois", "ligne", "nom_ligne", "taux_ponctualite")
     ranked = split_window(reports, ["date_mois"], ascending("taux_ponctualite")).dense_rank("rang_regularite")
     status = punctuality_status(F.col("taux_ponctualite"), punctuality_target)
-    return with_line_label(ranked, read_table(spark, source_dir, "lignes")).withColumn("statut", status)
+    rows = with_line_label(ranked, read_table(spark, source_dir, "lignes")).withColumn("statut", status)
+    return rows if decimals is None else rows.withColumn("taux_ponctualite", F.bround("taux_ponctualite", decimals))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from portillon.functions.levels import SATURATED_SHARE, day_period, share_band
 from portillon.functions.measures import percentage, total
 from portillon.functions.parsing import parse_slot_hour
-from portillon.operators.ordering import ascending, comparable, descending, top
+from portillon.operators.ordering import ascending, comparable, descending, first_rows, top
 from portillon.plans.cleaning import all_present, complete_profiles, defaulted_profiles, on_line
 from portillon.plans.labels import with_day_type_label, with_line_label, with_station_label
 from portillon.plans.profiles.dashboard import serving_evolution
@@ -135,9 +135,16 @@ def saturation_peaks(spark: SparkSession, source_dir: str, count: int = 100) ->
     )
 
 
-def saturation_detail(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every profile row for display: line and day type by name, the share to two decimals, saturated or not."""
-    return _with_line_and_day_labels(spark, source_dir, _profiles(spark, source_dir)).select(
+def _for_display(rows: DataFrame, first: int | None) -> DataFrame:
+    return rows if first is None else first_rows(rows, ascending(*rows.columns), first)
+
+
+def saturation_detail(spark: SparkSession, source_dir: str, first: int | None = None) -> DataFrame:
+    """Every profile row for display: line and day type by name, the share to two decimals, saturated or not.
+
+    ``first`` asks for only so many rows, in the order of the columns.
+    """
+    rows = _with_line_and_day_labels(spark, source_dir, _profiles(spark, source_dir)).select(
         "id_station",
         "ligne_nom",
         "heure",
@@ -145,10 +152,14 @@ def saturation_detail(spark: SparkSession, source_dir: str) -> DataFrame:
         (F.rint(F.col(SHARE) * 100) / 100).alias(SHARE),
         F.when(_is_saturated(), "Oui").otherwise("Non").alias("sature"),
     )
+    return _for_display(rows, first)
+
 
+def labelled_profiles(spark: SparkSession, source_dir: str, first: int | None = None) -> DataFrame:
+    """Every profile row made readable: names, the hour as a number, and the load band. No default is filled in.
 
-def labelled_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every profile row made readable: names, the hour as a number, and the load band. No default is filled in."""
+    ``first`` asks for only so many rows, in the order of the columns.
+    """
     rows = read_table(spark, source_dir, "profils").select(
         F.col("code_stif_arret").alias("id_station"),
         F.col("code_stif_trns").alias("ligne"),
@@ -157,9 +168,10 @@ def labelled_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
         SHARE,
     )
     names = [read_table(spark, source_dir, table) for table in ("noms_stations", "stations")]
-    return with_station_label(_with_line_and_day_labels(spark, source_dir, rows), *names).select(
+    labelled = with_station_label(_with_line_and_day_labels(spark, source_dir, rows), *names).select(
         "id_station", "station_nom", "ligne_nom", "jour_nom", "heure", SHARE, share_band(F.col(SHARE)).alias("niveau")
     )
+    return _for_display(labelled, first)
 
 
 def daytype_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
