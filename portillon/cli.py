@@ -4,25 +4,45 @@ import argparse
 import inspect
 import logging
 import tomllib
-from collections.abc import Sequence
-from typing import Any
+from collections.abc import Collection, Sequence
+from types import NoneType, UnionType
+from typing import Any, get_args, get_origin, get_type_hints
 
 from portillon.jobs import Job, all_jobs
 from portillon.session import build_session
-from portillon.settings import Settings, load_configuration
+from portillon.settings import Configuration, load_configuration
 
 log = logging.getLogger("portillon")
 
 
-def _assignment(text: str) -> tuple[str, Any]:
-    """``name=value``, where the value is TOML (a number, date, boolean, list, quoted text) or else plain text."""
+def _assignment(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:
         raise argparse.ArgumentTypeError(f"expected name=value, not {text!r}")
-    try:
-        return name, tomllib.loads(f"value = {value}")["value"]
-    except tomllib.TOMLDecodeError:
-        return name, value or None
+    return name, value
+
+
+def parameter_value(job: Job, name: str, text: str) -> Any:
+    """Read a value as the type that the job declares for the parameter.
+
+    Text stays as it is, a collection is a TOML list or names between commas, and anything else is TOML. An optional
+    parameter is unset by an empty value.
+    """
+    declared = get_type_hints(job)
+    if name not in declared:
+        raise ValueError(f"{job.__name__} has no parameter {name!r}")
+    choices = get_args(declared[name]) if isinstance(declared[name], UnionType) else [declared[name]]
+    kinds = {get_origin(choice) or choice for choice in choices}
+    if not text and NoneType in kinds:
+        return None
+    if str in kinds:
+        return text
+    if kinds & {Collection, Sequence} and not text.startswith("["):
+        return text.split(",") if text else []
+    value = tomllib.loads(f"value = {text}")["value"]
+    if not isinstance(value, tuple(kinds | {int} if float in kinds else kinds)):
+        raise ValueError(f"{name} must be {declared[name]}, not {text!r}")
+    return value
 
 
 def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
@@ -40,9 +60,10 @@ def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
     return parser
 
 
-def _configured_parameters(job: Job, settings: Settings) -> dict[str, Any]:
+def _configured_parameters(job: Job, configuration: Configuration) -> dict[str, Any]:
     """Jobs that store tables take the settings whole; reports take the single thresholds they use."""
-    available = {"settings": settings, **vars(settings)}
+    settings = configuration.settings
+    available = {"source_dir": configuration.source_dir, "settings": settings, **vars(settings)}
     return {name: available[name] for name in inspect.signature(job).parameters if name in available}
 
 
@@ -61,8 +82,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         configuration = load_configuration(options.config)
         spark = build_session(f"portillon {options.job}", configuration.spark_options)
         job = jobs[options.job]
-        parameters = _configured_parameters(job, configuration.settings) | dict(options.set)
-        result = job(spark, configuration.source_dir, **parameters)
+        given = {name: parameter_value(job, name, text) for name, text in options.set}
+        result = job(spark, **_configured_parameters(job, configuration) | given)
         if options.output:
             result.write.parquet(options.output)
         else:

@@ -15,11 +15,11 @@ Job = Callable[..., DataFrame]
 def _is_job(function: Callable) -> bool:
     parameters = inspect.signature(function).parameters.values()
     required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
-    return required == ["spark", "source_dir"] and not function.__name__.startswith("_")
+    return required in (["spark", "source_dir"], ["spark", "delivery_dir"]) and not function.__name__.startswith("_")
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every public function that needs only ``(spark, source_dir)``, by name."""
+    """Every public function that needs only a session and the folder of its sources or its delivery, by name."""
     jobs = {}
     for package in (plans, streaming, models):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from portillon.cli import main
+from portillon.cli import main, parameter_value
 from portillon.jobs import all_jobs
 from portillon.settings import load_configuration
 from tests.helpers import column, counts, write_sources
@@ -40,6 +40,30 @@ def test_parameters_are_given_with_set(config, capsys):
     assert "Mardi" in shown and "Lundi" not in shown
 
 
+@pytest.mark.parametrize(
+    ("job", "name", "text", "value"),
+    [
+        ("medallion_run", "stages", "gold", ["gold"]),
+        ("medallion_run", "skip", "raw,silver", ["raw", "silver"]),
+        ("medallion_run", "resume", "true", True),
+        ("page_profiles_by_line", "ligne", "400 ", "400 "),
+        ("page_profiles_by_line", "ligne", "", None),
+        ("page_profiles_by_line", "page", "7", 7),
+        ("next_hour_warnings", "warn_from", "1", 1),
+        ("feature_drift", "held_out_from", "2025-01-06", date(2025, 1, 6)),
+        ("sql_over_marts", "parameters", '{ligne = "95"}', {"ligne": "95"}),
+    ],
+)
+def test_values_are_read_as_their_parameters_type(job, name, text, value):
+    assert parameter_value(all_jobs()[job], name, text) == value
+
+
+@pytest.mark.parametrize(("name", "text"), [("page", "1.5"), ("page", "first"), ("pages", "1")])
+def test_a_value_of_another_type_or_name_is_refused(name, text):
+    with pytest.raises(ValueError):
+        parameter_value(all_jobs()["page_stations"], name, text)
+
+
 def test_a_failed_job_ends_with_an_error_status(config):
     assert main(["run", "medallion_run", "--config", config, "--set", 'stages=["raw"]']) == 0
     assert main(["run", "medallion_run", "--config", config, "--set", 'stages=["gold"]']) == 1
