@@ -32,7 +32,8 @@ class Ranker:
         knots = np.quantile(np.concatenate([winners, losers]), _KNOTS, axis=0)
         segment, feature = np.nonzero(knots[1:] > knots[:-1])
         ramps = feature, knots[segment, feature], knots[segment + 1, feature]
-        differences = _ramped(winners, *ramps) - _ramped(losers, *ramps)
+        differences = _ramped(winners, *ramps)
+        differences -= _ramped(losers, *ramps)
         return cls(*ramps, logistic_regression(differences, np.ones(len(winners)), penalty))
 
     def strengths(self, features: np.ndarray) -> np.ndarray:
@@ -79,4 +80,7 @@ def logistic_regression(inputs: np.ndarray, targets: np.ndarray, penalty: float)
 
 
 def _ramped(features: np.ndarray, feature: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    return ((features[:, feature] - low) / (high - low)).clip(0, 1)
+    ramps = features[:, feature]
+    ramps -= low
+    ramps /= high - low
+    return ramps.clip(0, 1, out=ramps)
