@@ -1,7 +1,11 @@
 """Intermediate results, kept where every executor can read them and the loss of one cannot destroy them."""
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +13,11 @@ from portillon.sources.files import Location
 from portillon.sources.sinks import overwrite
 
 SHARED_FOLDER = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_cleanup_lock = threading.Lock()
+_cleanup_users: Counter[SparkSession] = Counter()
+_cleanup_before: dict[SparkSession, str] = {}
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -38,3 +47,24 @@ def materialize(rows: DataFrame) -> DataFrame:
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark free the disk held by the shuffles of finished queries now, not at its next half-hourly collection."""
     spark._jvm.System.gc()
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files as soon as it ends, instead of at some later garbage collection.
+
+    A chain of materialised steps then needs the disk of its largest step and not of all. Blocks may overlap, also
+    from several threads; the session's setting is restored when the last one ends.
+    """
+    with _cleanup_lock:
+        _cleanup_before.setdefault(spark, spark.conf.get(SHUFFLE_CLEANUP))
+        _cleanup_users[spark] += 1
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            _cleanup_users[spark] -= 1
+            if not _cleanup_users[spark]:
+                del _cleanup_users[spark]
+                spark.conf.set(SHUFFLE_CLEANUP, _cleanup_before.pop(spark))
