@@ -15,7 +15,7 @@ from portillon.llm.mixing.blocks import mix_sources
 from portillon.llm.packing import pack_documents
 from portillon.llm.quality.scoring import drop_low_quality
 from portillon.llm.queries import END_OF_DOCUMENT, rotating_weights, training_labels, vocabulary_file
-from portillon.sources.scratch import materialize, release_shuffles
+from portillon.sources.scratch import freeing_shuffles, materialize
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +55,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is stored as Parquet and read back by the next stage."""
     docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-        release_shuffles(spark)
+    with freeing_shuffles(spark):
+        for _, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir))
     return docs
 
 
