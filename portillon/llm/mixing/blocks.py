@@ -106,7 +106,8 @@ def mix_sources(
     placed = materialize(_placed(sized, materialize(documents.sparkSession.createDataFrame(sources))))
 
     sizes, quotas = (sources[name].to_numpy() for name in ("source_size", "quota"))
-    slots = Schedule(sizes, quotas, block_words, shard_blocks, seed).slots(documents.sparkSession)
+    # Written out, or Spark would size the slots by the short range that they are drawn from, and broadcast them.
+    slots = materialize(Schedule(sizes, quotas, block_words, shard_blocks, seed).slots(documents.sparkSession))
     return Mix(documents, placed, _spans(placed, slots, block_words))
 
 
