@@ -1,5 +1,6 @@
 """Turning texts into token ids with a ``tokenizers`` vocabulary file."""
 
+import os
 import struct
 from collections.abc import Sequence
 from functools import lru_cache
@@ -10,6 +11,7 @@ ID_BYTES = 4
 
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED_WORD = 32
+_DIVIDER = "~"
 
 # A text on which a tokenizer shows whether white space leaves any trace in its ids.
 _PROBE = " It's  a\tTEST,\r\n of\v2 ways:\f café .\n\nthe End "
@@ -32,26 +34,34 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
+        self._divider = self._ids(_DIVIDER)
         self._by_word = self._ids(_PROBE) == b"".join(map(self._ids, _PROBE.split()))
 
     def __call__(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text."""
         if not self._by_word:
             return self._ids(text.decode(errors="replace"))
-        known = self._known.get
-        return b"".join([known(word) or self._learn(word) for word in text.split()])
-
-    def _learn(self, word: bytes) -> bytes:
-        ids = self._ids(word.decode(errors="replace"))
-        if len(self._known) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED_WORD:
-            self._known[word] = ids
-        return ids
+        words = text.split()
+        ids = list(map(self._known.get, words))
+        if gaps := [place for place, known in enumerate(ids) if known is None]:
+            for place, found in zip(gaps, self._ids_of_each([words[place] for place in gaps]), strict=True):
+                ids[place] = found
+                if len(self._known) < _REMEMBERED_WORDS and len(words[place]) <= _LONGEST_REMEMBERED_WORD:
+                    self._known[words[place]] = found
+        return b"".join(ids)
+
+    def _ids_of_each(self, words: list[bytes]) -> list[bytes]:
+        """Tokenise words in one call, with a divider between them; one by one if its ids also turn up elsewhere."""
+        joined = self._ids(f" {_DIVIDER} ".encode().join(words).decode(errors="replace"))
+        parts = joined.split(self._divider) if self._divider else []
+        return parts if len(parts) == len(words) else [self._ids(word.decode(errors="replace")) for word in words]
 
     def _ids(self, text: str) -> bytes:
-        return as_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
+        return as_bytes(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
 
 
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:
-    """The encoder of a vocabulary file's content, shared by the tasks that one worker runs."""
+    """The encoder of a vocabulary file's content, shared by the tasks that one worker runs on its one core."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)

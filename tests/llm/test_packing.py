@@ -51,7 +51,7 @@ def test_the_quadratic_term_decides_between_equally_full_sequences():
 @pytest.mark.parametrize("name", [VOCABULARY, "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_tokenizers_ids(name):
     encode, tokenizer = encoder_for(definition(name)), Tokenizer.from_str(definition(name))
-    tricky = st.sampled_from([" ", "\n", "\v", "\u00a0", "\x1c", "\u0301", "Σ", "İ", "'s", "e", "<|endoftext|>"])
+    tricky = st.sampled_from([" ", "\n", "\v", "\u00a0", "\x1c", "\u0301", "Σ", "İ", "'s", "e", "~", "<|endoftext|>"])
 
     @settings(deadline=None, database=None, max_examples=300)
     @given(st.lists(tricky | st.text(max_size=4)).map("".join))
