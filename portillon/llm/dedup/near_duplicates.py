@@ -23,13 +23,16 @@ from portillon.llm.dedup.signatures import SignatureCode, shingle_set
 from portillon.llm.tasks import Rows, map_groups, map_rows
 from portillon.operators.components import connected_components
 from portillon.operators.joins import lookup
-from portillon.sources.scratch import materialize, release_shuffles
+from portillon.sources.scratch import freeing_shuffles, materialize
 
 MOST_MISS_PROBABILITY = 1e-4
 
 # What a document weighs in a block besides its text, so that blocks of short texts are bounded in rows too.
 _ROW_BYTES = 2048
 
+# Each node makes some two hundred keys. So many nodes' keys can be counted in a task's memory, without spilling.
+_NODES_PER_TASK = 4000
+
 
 def near_duplicate_groups(
     documents: DataFrame,
@@ -55,19 +58,9 @@ def near_duplicate_groups(
     texts = documents.select(F.col("doc_id").cast("bigint").alias("node"), utf8("text"))
 
     schema = "node bigint, n_shingles bigint, digest binary, signature array<bigint>"
-    prints = materialize(map_rows(texts, partial(_fingerprints, rule), schema))
-    linkable = prints.where("n_shingles > 0 AND node IS NOT NULL")
-    nodes = materialize(linkable.groupBy("digest", "signature").agg(F.min("node").alias("node")))
-    copies = lookup(linkable, nodes.select("digest", F.col("node").alias("component")), ["digest"], how="inner")
-
-    members = _finished(_shared_keys(code.index_keys(nodes)))
-    homes = members.groupBy("node").agg(F.min("lowest").alias("home"))
-    candidates = _finished(_candidate_texts(texts, homes))
-    blocks = materialize(_blocks(candidates, block_bytes))
-    at_home = _components(_links_at_home(candidates, blocks, rule))
-    abroad = _links_abroad(candidates, members, _with_components(blocks, at_home), rule, block_bytes)
-
-    components = _components(copies.select("node", "component").union(at_home).union(abroad))
+    with freeing_shuffles(documents.sparkSession):
+        prints = materialize(map_rows(texts, partial(_fingerprints, rule), schema))
+        components = _linked_components(texts, prints.where("n_shingles > 0 AND node IS NOT NULL"), rule, block_bytes)
     component = F.coalesce("component", "node")
     return lookup(prints, components, ["node"]).select(
         F.col("node").alias("doc_id"),
@@ -91,11 +84,18 @@ def _fingerprints(rule: LinkRule, rows: Iterator[tuple]) -> Rows:
         yield node, len(shingles), xxh3_128_digest(shingles.tobytes()), signature
 
 
-def _finished(rows: DataFrame) -> DataFrame:
-    """Store the small result of a large shuffle, and free the disk for the next one."""
-    stored = materialize(rows)
-    release_shuffles(rows.sparkSession)
-    return stored
+def _linked_components(texts: DataFrame, prints: DataFrame, rule: LinkRule, block_bytes: int) -> DataFrame:
+    nodes = materialize(prints.groupBy("digest", "signature").agg(F.min("node").alias("node")))
+    copies = lookup(prints, nodes.select("digest", F.col("node").alias("component")), ["digest"], how="inner")
+
+    keys = rule.code.index_keys(nodes.repartition(nodes.count() // _NODES_PER_TASK + 1, "node"))
+    members = materialize(_shared_keys(keys))
+    candidates = materialize(_candidate_texts(texts, members.groupBy("node").agg(F.min("lowest").alias("home"))))
+    blocks = materialize(_blocks(candidates, block_bytes))
+
+    at_home = _components(_links_at_home(candidates, blocks, rule))
+    abroad = _links_abroad(candidates, members, _with_components(blocks, at_home), rule, block_bytes)
+    return _components(copies.select("node", "component").union(at_home).union(abroad))
 
 
 def _shared_keys(keys: DataFrame) -> DataFrame:
@@ -163,7 +163,7 @@ def _links_abroad(
     candidates: DataFrame, members: DataFrame, nodes: DataFrame, rule: LinkRule, block_bytes: int
 ) -> DataFrame:
     """Compare strays with the other blocks of their keys. A block with many visitors receives them in slices."""
-    unsettled = _finished(_unsettled_keys(members, nodes))
+    unsettled = materialize(_unsettled_keys(members, nodes))
     hosts = unsettled.select("key", F.col("block").alias("host")).distinct()
     visits = unsettled.where("stray").join(hosts, "key").where("block != host")
     visits = materialize(visits.select("node", "component", "weight", "host").distinct())
