@@ -44,11 +44,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return overwrite(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark free the disk held by the shuffles of finished queries now, not at its next half-hourly collection."""
-    spark._jvm.System.gc()
-
-
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each query's shuffle files as soon as it ends, instead of at some later garbage collection.
