@@ -4,16 +4,12 @@ from datetime import date
 
 from portillon.jobs import all_jobs
 from tests.helpers import assert_same_rows, counts, write_sources
+from tests.worked.rows import rates
 
 JOBS = all_jobs()
 MONDAY, TUESDAY, NEXT_MONDAY = date(2025, 1, 6), date(2025, 1, 7), date(2025, 1, 13)
 
 
-def rates(*rows):
-    """Punctuality rows from (day, line, rate), numbered in order, each with 4 late trains and 2 minutes."""
-    return [(number, day, line, rate, 4, 2.0) for number, (day, line, rate) in enumerate(rows)]
-
-
 def result(spark, folder, name, **tables):
     return JOBS[name](spark, write_sources(folder, **tables)).collect()
 
