@@ -10,11 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portillon.functions.dates import flag, is_turn_of_year, weekday_name
+from portillon.operators.joins import lookup
 from portillon.operators.ordering import Order, ascending, descending
 from portillon.operators.windows import split_window
 from portillon.plans.cleaning import LINE_DAY, SERIES, current_punctuality
 from portillon.plans.labels import with_station_name
-from portillon.plans.medallion.silver import EVOLUTION, LOAD_RANK, with_calendar, with_punctuality, with_window_columns
+from portillon.plans.medallion.silver import (
+    EVOLUTION,
+    LOAD_RANK,
+    punctuality_of_counted_days,
+    with_calendar,
+    with_window_columns,
+)
 from portillon.settings import Settings
 from portillon.sources.scratch import materialize
 from portillon.sources.tables import read_table
@@ -149,8 +156,9 @@ class SaturationMart(Mart):
         return self.with_label(silver).withColumns(calendar).select(*self.columns)
 
     def from_sources(self, spark: SparkSession, source_dir: str) -> DataFrame:
-        rows = with_window_columns(read_table(spark, source_dir, "validations"), LOAD_RANK)
-        rows = with_punctuality(rows, read_table(spark, source_dir, "regularite"))
+        validations = read_table(spark, source_dir, "validations")
+        punctuality = punctuality_of_counted_days(validations, read_table(spark, source_dir, "regularite"))
+        rows = lookup(with_window_columns(validations, LOAD_RANK), punctuality, LINE_DAY)
         return self.from_silver(with_calendar(with_station_name(rows, read_table(spark, source_dir, "stations"))))
 
     def with_label(self, counts: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from portillon.operators.ordering import Order, ascending, descending
 from portillon.operators.windows import SplitWindow, split_windows
 from portillon.plans.cleaning import DELIVERED_ATTRIBUTES, LINE_DAY, SERIES, SLOT, current_punctuality
 from portillon.settings import TRIAL_RUN, Settings
+from portillon.sources.scratch import materialize
 from portillon.sources.tables import read_table
 from portillon.sources.warehouse import Warehouse
 
@@ -95,11 +96,20 @@ def with_punctuality(rows: DataFrame, regularite: DataFrame) -> DataFrame:
     return lookup(rows, current_punctuality(regularite), LINE_DAY)
 
 
+def punctuality_of_counted_days(validations: DataFrame, regularite: DataFrame) -> DataFrame:
+    """The current punctuality per line on the days that have counts.
+
+    That is a small part of the history. It is written out, so that Spark decides on a broadcast by its true size.
+    """
+    days = validations.select("date_jour").distinct()
+    return materialize(current_punctuality(regularite.join(days, "date_jour", "left_semi")))
+
+
 def enrich(validations: DataFrame, stations: DataFrame, regularite: DataFrame) -> DataFrame:
     """The silver rows: exactly one per validations row, whatever it lacks."""
     rows = with_window_columns(validations, LOAD_RANK, EVOLUTION, TIME_POSITION)
-    rows = lookup(with_punctuality(rows, regularite), stations, ["id_station"])
-    return with_calendar(rows).select(*SILVER_COLUMNS)
+    rows = lookup(rows, punctuality_of_counted_days(validations, regularite), LINE_DAY)
+    return with_calendar(lookup(rows, stations, ["id_station"])).select(*SILVER_COLUMNS)
 
 
 def build_silver(warehouse: Warehouse, raw_dir: str) -> DataFrame:
