@@ -8,7 +8,7 @@ by many tasks, and a filter on the index fetches only the records that pass it.
 import gzip
 import io
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -27,6 +27,7 @@ _INDEX_ENDINGS = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
 _ARCHIVE_ENDINGS = (".warc", ".warc.gz")
 # Records closer together than this are fetched with one request.
 _BRIDGED_GAP = 64 * 2**10
+_READS_PER_TASK = 16
 
 
 def read_packages(packages: DataFrame, *, range_bytes: int = RANGE_BYTES) -> DataFrame:
@@ -41,7 +42,7 @@ def index_entries(packages: DataFrame, *, range_bytes: int = RANGE_BYTES) -> Dat
     A package that cannot be read by range, having no directory, no index or a ZIP-compressed archive, raises an error.
     """
     schema = "path string, name string, is_index boolean, splittable boolean, start bigint, size bigint"
-    members = materialize(map_groups(packages.select("path").dropna(), ["path"], _members, schema))
+    members = materialize(_map_reads(packages.select("path").dropna(), ["path"], _members, schema))
 
     last_range = F.when(F.col("splittable"), F.col("size") - 1).otherwise(0)
     ranges = members.where("is_index AND size > 0").select(
@@ -56,7 +57,7 @@ def index_entries(packages: DataFrame, *, range_bytes: int = RANGE_BYTES) -> Dat
                 listed = (line for line in lines if line.strip() and not line.startswith(b"!"))
                 yield from ((path, line.decode(errors="replace")) for line in listed)
 
-    lines = map_groups(ranges, ["path", "first"], read_ranges, "path string, line string")
+    lines = _map_reads(ranges, ["path", "first"], read_ranges, "path string, line string")
     fields = "url string, digest string, filename string, offset string, length string"
     entries = lines.select("path", F.from_json(F.expr("substring(line, instr(line, ' {'))"), fields).alias("entry"))
     archives = members.where("NOT is_index").select("path", _base_name("name"), "start", "size")
@@ -70,7 +71,7 @@ def index_entries(packages: DataFrame, *, range_bytes: int = RANGE_BYTES) -> Dat
 def fetch_records(entries: DataFrame, *, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Per index entry: ``path``, ``start``, the columns of ``RECORD``, and any ``error`` that left them null."""
     ranges = entries.select("path", F.expr(f"start div {range_bytes}").alias("range"), "start", "length")
-    return map_groups(ranges, ["path", "range"], _fetch, f"path string, start bigint, {RECORD}, error string")
+    return _map_reads(ranges, ["path", "range"], _fetch, f"path string, start bigint, {RECORD}, error string")
 
 
 def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:
@@ -86,6 +87,19 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
     return others.unionByName(revisits.withColumns(inherited).drop("original"), allowMissingColumns=True)
 
 
+def _map_reads(
+    places: DataFrame, keys: Sequence[str], read: Callable[[tuple, Iterator[tuple]], Rows], schema: str
+) -> DataFrame:
+    """Call ``read`` once per key, in a number of tasks that follows the number of reads.
+
+    Spark would size the tasks by the few bytes that name each place, and leave gigabytes of reading to one of them.
+    """
+    places = materialize(places)
+    reads = places.select(*keys).distinct().count()
+    tasks = max(reads // _READS_PER_TASK + 1, min(reads, places.sparkSession.sparkContext.defaultParallelism))
+    return map_groups(places, keys, read, schema, tasks=tasks)
+
+
 def _base_name(name: str) -> Column:
     return F.substring_index(name, "/", -1).alias("filename")
 

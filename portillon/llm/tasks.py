@@ -58,11 +58,17 @@ def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Rows], schem
 
 
 def map_groups(
-    rows: DataFrame, keys: Sequence[str], function: Callable[[tuple, Iterator[tuple]], Rows], schema: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[tuple, Iterator[tuple]], Rows],
+    schema: str,
+    *,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Stream each group through ``function``, which gets the key and the rows' other columns.
 
-    Rows arrive sorted by those columns, so a task that is run again produces exactly the same result.
+    Rows arrive sorted by those columns, so a task that is run again produces exactly the same result. Without a
+    number of ``tasks``, Spark chooses one from the size of the rows.
     """
     width = len(keys)
     columns = [*keys, *(name for name in rows.columns if name not in keys)]
@@ -71,7 +77,8 @@ def map_groups(
         for key, members in groupby(partition, lambda row: row[:width]):
             yield from function(key, (row[width:] for row in members))
 
-    return map_rows(rows.select(*columns).repartition(*keys).sortWithinPartitions(*columns), by_group, schema)
+    dealt = rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+    return map_rows(dealt.select(*columns).sortWithinPartitions(*columns), by_group, schema)
 
 
 def lots(rows: Rows, most_bytes: int) -> Iterator[list[tuple]]:

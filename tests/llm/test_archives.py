@@ -119,3 +119,12 @@ def test_foreign_packages_are_read_and_bad_entries_reported(spark, tmp_path):
     assert sum(row.error is not None for row in records) == 3
     with pytest.raises(Exception, match="unindexed.wacz: the package has no index"):
         read_packages(spark.createDataFrame([((tmp_path / "unindexed.wacz").as_uri(),)], "path string"))
+
+
+def test_one_package_is_fetched_by_many_tasks_however_small_its_index(spark, tmp_path):
+    pages = [(number, f"http://a.example/{number}", prose(number, 200)) for number in range(120)]
+    packages = write_packages(table(spark, pages, SCHEMAS["pages"]).coalesce(1), str(tmp_path / "crawl"))
+    records = read_packages(packages, range_bytes=1000)
+    per_task = records.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    fetched = [row["count"] for row in per_task]
+    assert packages.count() == 1 and sum(fetched) == 120 and max(fetched) <= 40
