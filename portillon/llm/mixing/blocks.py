@@ -74,8 +74,8 @@ class Mix:
             .agg(F.collect_list(F.struct("start", "length", "times")).alias("spans"), F.min("length").alias("shortest"))
         )
         keyed = self.documents.select(*row_key(), F.col("source").cast("string"), F.struct("*").alias("row"))
-        # Repeated rows collapse before the shuffle, which the join then reuses.
-        key = F.struct(*_DOCUMENT).alias("document")
+        # Repeated rows collapse before the shuffle. The join reuses that shuffle only if its key is one plain value.
+        key = F.unhex(F.md5(F.to_json(F.struct(*_DOCUMENT)))).alias("document")
         rows = keyed.select(key, "row").dropDuplicates(["document"]).join(wanted.select(key, "*"), "document")
         words = F.split(F.ltrim("row.text", F.lit(WHITE_SPACE)), _WORD_START)
         rows = rows.withColumn("words", F.when(F.col("shortest") < F.col("size"), words))

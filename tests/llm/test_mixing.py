@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from portillon.llm.mixing.blocks import mix_sources
 from portillon.llm.mixing.schedule import Schedule, capped_targets, permuted
 from portillon.llm.queries import rotating_weights, source_mix
+from tests.helpers import executed_plan, session_options
 from tests.llm.helpers import prose, stored_rows, table, words_of
 
 DOCUMENTS = "doc_id bigint, text string, source string"
@@ -80,6 +81,15 @@ def test_accounts_blocks_and_passages_tell_of_the_same_words(spark):
     assert sorted(map(repr, again.spans.collect())) == sorted(map(repr, mix.spans.collect()))
 
 
+def test_texts_are_shuffled_once_to_meet_their_spans(spark):
+    rows = [(n, prose(n, 20), "a") for n in range(10)]
+    passages = mix_sources(table(spark, rows, DOCUMENTS), {"a": 1}).passages()
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(passages)
+    assert "SortMergeJoin [document" in plan and plan.count("Exchange hashpartitioning(document") == 2
+    assert sorted(row[:3] for row in passages.collect()) == rows
+
+
 def test_odd_rows_have_defined_accounts(spark):
     text = prose(0, 10)
     rows = [(1, None, "a"), (2, "", "empty"), (3, text, "a"), (3, text, "a"), (None, text, "a"), (4, text * 3, "other")]
