@@ -1,10 +1,13 @@
 """Connected components of nodes that are linked by belonging to common groups."""
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portillon.operators.joins import lookup
-from portillon.sources.scratch import materialize
+from portillon.sources.scratch import scratch_folder
+from portillon.sources.sinks import overwrite
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -13,20 +16,23 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     ``memberships`` has a column ``node``; its other columns name a group. Nodes that are their own component
     are left out. The graph is flattened by alternating large-star and small-star steps (Kiveris et al.,
     "Connected Components in MapReduce and Beyond", 2014), so a chain takes passes in the logarithm of its
-    length and the number of edges never grows. No step gathers the neighbours of a node.
+    length and the number of edges never grows. No step gathers the neighbours of a node. Passes take turns in two
+    folders, so the shared disk never holds more than two sets of edges.
     """
+    scratch = scratch_folder(memberships.sparkSession)
+    folders = cycle((f"{scratch}/even", f"{scratch}/odd"))
     group = [name for name in memberships.columns if name != "node"]
     members = memberships.dropna().distinct()
     anchors = members.groupBy(*group).agg(F.min("node").alias("low"))
-    edges = _settled(lookup(members, anchors, group, how="inner").withColumnRenamed("node", "high"))
+    edges = _settled(lookup(members, anchors, group, how="inner").withColumnRenamed("node", "high"), next(folders))
     while not _is_flat(edges):
-        edges = _settled(_small_star(_large_star(edges)))
+        edges = _settled(_small_star(_large_star(edges)), next(folders))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
-def _settled(edges: DataFrame) -> DataFrame:
+def _settled(edges: DataFrame, folder: str) -> DataFrame:
     """Distinct edges from a ``high`` to a ``low`` node, written out so that no pass depends on earlier ones."""
-    return materialize(edges.select("high", "low").where("high != low").distinct())
+    return overwrite(edges.select("high", "low").where("high != low").distinct(), folder)
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
