@@ -1,8 +1,10 @@
 """The main text of crawled pages: what is left once the runs that a host repeats from page to page are removed."""
 
+import pickle
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +14,16 @@ from pyspark.sql import functions as F
 from portillon.llm.corpus import utf8
 from portillon.llm.tasks import Rows, lots, map_groups
 from portillon.llm.web.markup import Block, read_page
+from portillon.llm.web.run_counts import LOT, LOT_SCHEMA, host_counts, run_hashes, tally, widen
 from portillon.llm.web.suffix_array import page_spread
 from portillon.llm.web.urls import url_host
 from portillon.operators.joins import lookup
-from portillon.sources.scratch import materialize
+from portillon.sources.scratch import freeing_shuffles, materialize
+
+_TEXTS = "page_id bigint, url string, text string"
+
+# Unique text is weighed in whole parts of a word, so that its sum does not depend on the order of the pages.
+_PARTS_OF_A_WORD = 2**32
 
 
 @dataclass(frozen=True)
@@ -33,6 +41,89 @@ class Repetition:
     site_wide_share: float = 0.8
 
 
+class _Span(NamedTuple):
+    """A block, without its text and the elements around it."""
+
+    start: int
+    end: int
+    path: int
+    declared: bool
+    only_links: bool
+
+
+@dataclass(frozen=True)
+class _Pages:
+    """Parsed distinct pages: their tokens, as numbers in ``vocabulary``, and their eligible blocks."""
+
+    vocabulary: np.ndarray
+    tokens: list[np.ndarray]
+    blocks: list[list[_Span]]
+
+    @classmethod
+    def parse(cls, htmls: Sequence[bytes]) -> "_Pages":
+        streams, pages = [], []
+        for html in htmls:
+            tokens, blocks = read_page(html.decode(errors="replace"))
+            streams.append(pa.array(tokens, pa.string()))
+            pages.append(_eligible(blocks))
+        numbered = pa.chunked_array(streams).dictionary_encode().chunks
+        vocabulary = numbered[-1].dictionary.to_numpy(zero_copy_only=False)
+        return cls(vocabulary, [stream.indices.to_numpy() for stream in numbered], pages)
+
+    def runs(self, min_tokens: int) -> list[np.ndarray]:
+        return run_hashes(self.vocabulary, self.tokens, min_tokens)
+
+    def spreads(self, min_tokens: int, counts: bytes = b"") -> list[np.ndarray]:
+        """Each token's spread over the host, given the ``counts`` of the runs that its other pages have too."""
+        spreads = page_spread(self.tokens, min_tokens)
+        if counts:
+            widen(spreads, self.runs(min_tokens), counts, min_tokens)
+        return spreads
+
+    def unique_words(self, spreads: list[np.ndarray], carried: int = 0) -> Counter:
+        """The unique text at every undeclared place that these pages have; the first ``carried`` pages add none."""
+        words = Counter()
+        for page, (blocks, spread) in enumerate(zip(self.blocks, spreads, strict=True)):
+            for block in blocks:
+                if not block.declared:
+                    unique = round((_PARTS_OF_A_WORD / spread[block.start : block.end]).sum())
+                    words[block.path] += 0 if block.only_links or page < carried else unique
+        return words
+
+    def texts(
+        self, spreads: list[np.ndarray], unique_words: Counter, host_pages: int, repetition: Repetition
+    ) -> list[str]:
+        repeated = max(repetition.min_pages, repetition.min_share * host_pages)
+        site_wide = max(repetition.site_wide_pages, repetition.site_wide_share * host_pages)
+        return [
+            "\n".join(
+                " ".join(self.vocabulary[tokens[block.start : block.end]].tolist())
+                for block in _unique_blocks(blocks, spread >= repeated, spread >= site_wide, unique_words)
+            )
+            for tokens, blocks, spread in zip(self.tokens, self.blocks, spreads, strict=True)
+        ]
+
+
+@dataclass(frozen=True)
+class _Lot:
+    """A bounded part of a large host. ``rows`` hold a ``page_id``, a ``url`` and a number in ``pages``.
+
+    ``carried`` is 1 if the first page is a copy of one that an earlier lot has counted, and otherwise 0.
+    """
+
+    pages: _Pages
+    rows: list[tuple]
+    carried: int
+
+    def packed(self) -> bytes:
+        plain = pickle.dumps(self)
+        return len(plain).to_bytes(8) + pa.Codec("zstd", compression_level=6).compress(plain, asbytes=True)
+
+    @staticmethod
+    def unpacked(content: bytes) -> "_Lot":
+        return pickle.loads(pa.decompress(content[8:], int.from_bytes(content[:8]), "zstd"))
+
+
 def extract_main_text(
     pages: DataFrame, *, repetition: Repetition = Repetition(), shard_bytes: int = 4 * 2**20
 ) -> DataFrame:
@@ -43,61 +134,127 @@ def extract_main_text(
     or the template of a lone page, so blocks also go if the markup calls them furniture or puts them outside a
     declared article. Where no article is declared, it is the place in the host's template with the most unique text.
 
-    A host of more than ``shard_bytes`` is dealt by hash into shards of about that size, each a fair sample of the
-    host with a suffix array of its own. Every page is read whole.
+    A host of more than ``shard_bytes`` is dealt by hash into shards of about that size, each with a suffix array of
+    its own. Its distinct pages, the pages of each run (by 64-bit hash) and the unique text of each place are added up
+    over all shards, so ``shard_bytes`` bounds a task's memory and has no bearing on a text. Every page is read whole.
 
     Null html gives an empty text. Pages without a host share the empty one. Copies of a page count once and get the
     same text, and an article that is mostly repeated is a reprint and stays whole.
     """
     rows = pages.select(url_host(F.col("url")).alias("host"), F.col("page_id").cast("bigint"), "url", utf8("html"))
-    hosts = rows.groupBy("host").agg(F.ceil(F.sum(F.octet_length("html") + 256) / shard_bytes).alias("shards"))
-    rows = lookup(rows, materialize(hosts.where("shards > 1")), ["host"])
-    shard = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("shards", F.lit(1))).alias("shard")
+    size = F.octet_length("html") + F.coalesce(F.octet_length("url"), F.lit(0)) + 256
+    hosts = rows.groupBy("host").agg(F.ceil(F.sum(size) / shard_bytes).alias("shards"))
+    large = materialize(hosts.where("shards > 1"))
+    rows = lookup(rows, large, ["host"])
 
     def extract(_key: tuple, members: Iterator[tuple]) -> Rows:
-        for lot in lots(members, 2 * shard_bytes):
-            distinct = list(dict.fromkeys(html for *_, html in lot))
-            texts = dict(zip(distinct, main_texts(distinct, repetition), strict=True))
-            yield from ((page_id, url, texts[html]) for page_id, url, html in lot)
+        members = list(members)
+        distinct = list(dict.fromkeys(html for *_, html in members))
+        texts = dict(zip(distinct, main_texts(distinct, repetition), strict=True))
+        return ((page_id, url, texts[html]) for page_id, url, html in members)
 
-    sharded = rows.select("host", shard, "page_id", "url", "html")
-    return map_groups(sharded, ["host", "shard"], extract, "page_id bigint, url string, text string")
+    texts = map_groups(rows.where("shards is null").drop("shards"), ["host"], extract, _TEXTS)
+    if large.isEmpty():
+        return texts
+    with freeing_shuffles(pages.sparkSession):
+        parsed = materialize(_parsed_lots(rows.where("shards is not null"), repetition, shard_bytes))
+        return texts.union(_texts_of_lots(parsed, repetition, shard_bytes))
 
 
 def main_texts(htmls: Sequence[bytes], repetition: Repetition) -> list[str]:
     """The main text of each of one host's distinct UTF-8 pages."""
-    streams, pages = [], []
-    for html in htmls:
-        tokens, blocks = read_page(html.decode(errors="replace"))
-        streams.append(pa.array(tokens, pa.string()))
-        pages.append(_eligible(blocks))
-    numbered = [stream.indices.to_numpy() for stream in pa.chunked_array(streams).dictionary_encode().chunks]
-    spreads = page_spread(numbered, repetition.min_tokens)
-
-    unique_words = Counter()
-    for blocks, spread in zip(pages, spreads, strict=True):
-        for block in blocks:
-            if not block.region.declared and not block.only_links:
-                unique_words[block.region.path] += (1 / spread[block.start : block.end]).sum()
-
-    repeated = max(repetition.min_pages, repetition.min_share * len(pages))
-    site_wide = max(repetition.site_wide_pages, repetition.site_wide_share * len(pages))
-    return [
-        "\n".join(block.text for block in _unique_blocks(blocks, spread >= repeated, spread >= site_wide, unique_words))
-        for blocks, spread in zip(pages, spreads, strict=True)
-    ]
+    pages = _Pages.parse(htmls)
+    spreads = pages.spreads(repetition.min_tokens)
+    return pages.texts(spreads, pages.unique_words(spreads), len(htmls), repetition)
+
+
+def _parsed_lots(rows: DataFrame, repetition: Repetition, shard_bytes: int) -> DataFrame:
+    """A row per lot, with the number of ``pages`` that it counts and the runs whose count over the host is ``wanted``.
+
+    A page that declares no article needs the count of every run. Declared articles lose only site-wide runs, and a run
+    on some share of a host's pages is on that share of at least one of its lots, which asks for it on behalf of all.
+    """
+
+    def parse(key: tuple, members: Iterator[tuple]) -> Rows:
+        (host, shard), last = key, None
+        for number, members_of_lot in enumerate(lots(members, 2 * shard_bytes)):
+            places = {}
+            addresses = [(page_id, url, places.setdefault(html, len(places))) for html, page_id, url in members_of_lot]
+            htmls = list(places)
+            lot, last = _Lot(_Pages.parse(htmls), addresses, int(htmls[0] == last)), htmls[-1]
+            counted = len(htmls) - lot.carried
+            runs, counts = tally(lot.pages.runs(repetition.min_tokens), lot.carried).T
+            wanted = None
+            if all(block.declared for blocks in lot.pages.blocks for block in blocks):
+                wanted = runs[counts >= max(1, int(repetition.site_wide_share * counted))].tolist()
+            yield host, shard << 32 | number, counted, len(runs), wanted, lot.packed()
+
+    # Dealt and sorted by content, so that the copies of a page follow each other.
+    sharded = rows.select("host", F.pmod(F.xxhash64("html"), "shards").alias("shard"), "html", "page_id", "url")
+    schema = f"{LOT_SCHEMA}, pages bigint, runs bigint, wanted array<bigint>, content binary"
+    return map_groups(sharded, ["host", "shard"], parse, schema)
+
+
+def _texts_of_lots(parsed: DataFrame, repetition: Repetition, shard_bytes: int) -> DataFrame:
+    """The texts of the lots' pages, judged by the figures of their whole hosts."""
+
+    def runs_of(content: bytes) -> tuple[list[np.ndarray], int]:
+        lot = _Lot.unpacked(content)
+        return lot.pages.runs(repetition.min_tokens), lot.carried
 
+    def weigh(key: tuple, members: Iterator[tuple]) -> Rows:
+        contents, counts = _filled_columns(members)
+        for content in contents:
+            lot = _Lot.unpacked(content)
+            words = lot.pages.unique_words(lot.pages.spreads(repetition.min_tokens, b"".join(counts)), lot.carried)
+            yield from ((*key, *place) for place in words.items())
 
-def _eligible(blocks: list[Block]) -> list[Block]:
+    def extract(_key: tuple, members: Iterator[tuple]) -> Rows:
+        [content], [host_pages], counts, paths, words = _filled_columns(members)
+        lot, unique_words = _Lot.unpacked(content), Counter(dict(zip(paths, map(int, words), strict=True)))
+        spreads = lot.pages.spreads(repetition.min_tokens, b"".join(counts))
+        texts = lot.pages.texts(spreads, unique_words, host_pages, repetition)
+        return ((page_id, url, texts[page]) for page_id, url, page in lot.rows)
+
+    counts = materialize(host_counts(parsed, runs_of, runs_per_task=max(shard_bytes // 8, 1)))
+    undeclared = _stacked(parsed.where("wanted is null").select(*LOT, "content"), counts)
+    places = materialize(map_groups(undeclared, LOT, weigh, f"{LOT_SCHEMA}, path bigint, words bigint"))
+    words = places.groupBy("host", "path").agg(F.sum(F.col("words").cast("decimal(28)")).alias("words"))
+    sizes = parsed.groupBy("host").agg(F.sum("pages").alias("host_pages"))
+    figures = _stacked(
+        parsed.select(*LOT, "content"),
+        lookup(parsed.select(*LOT), sizes, ["host"]),
+        counts,
+        lookup(places.drop("words"), words, ["host", "path"]),
+    )
+    return map_groups(figures, LOT, extract, _TEXTS)
+
+
+def _stacked(rows: DataFrame, *others: DataFrame) -> DataFrame:
+    for other in others:
+        rows = rows.unionByName(other, allowMissingColumns=True)
+    return rows
+
+
+def _filled_columns(rows: Rows) -> list[list]:
+    """The values of each column of stacked rows, without the nulls that the other tables put there."""
+    return [[value for value in column if value is not None] for column in zip(*rows, strict=True)]
+
+
+def _eligible(blocks: list[Block]) -> list[_Span]:
     """The blocks that the markup does not rule out."""
     blocks = [block for block in blocks if not block.region.furniture]
     declared = max((block.region.declared for block in blocks), default=0)
-    return [block for block in blocks if block.region.declared == declared]
+    return [
+        _Span(block.start, block.end, block.region.path, bool(declared), block.only_links)
+        for block in blocks
+        if block.region.declared == declared
+    ]
 
 
 def _unique_blocks(
-    blocks: list[Block], repeated: np.ndarray, site_wide: np.ndarray, unique_words: Counter
-) -> list[Block]:
+    blocks: list[_Span], repeated: np.ndarray, site_wide: np.ndarray, unique_words: Counter
+) -> list[_Span]:
     """The blocks of a page that repeated runs do not cover; the arrays flag the covered tokens."""
     if not blocks:
         return []
@@ -108,8 +265,8 @@ def _unique_blocks(
         before = np.concatenate([[0], flags.cumsum()])
         return (before[ends] - before[starts]) / words
 
-    article_path = max((block.region.path for block in blocks), key=unique_words.__getitem__)
-    in_article = np.array([bool(block.region.declared) or block.region.path == article_path for block in blocks])
+    article_path = max((block.path for block in blocks), key=unique_words.__getitem__)
+    in_article = np.array([block.declared or block.path == article_path for block in blocks])
     notice = in_article & (covered(site_wide) == 1)
     reprint = 2 * words[notice].sum() > words[in_article].sum()
     menu = np.array([block.only_links for block in blocks])

@@ -1,4 +1,5 @@
 import html
+import random
 import re
 
 import numpy as np
@@ -53,6 +54,64 @@ def test_repetition_alone_removes_each_hosts_template(spark, shard_bytes):
     assert {row.page_id: row.text for row in found.collect()} == stories
 
 
+def sharded_texts(spark, hosts, **options):
+    """The texts of each host's pages, in their order."""
+    rows = [(n, f"http://{host}.example/", page) for host, pages in hosts.items() for n, page in enumerate(pages)]
+    found = sorted(extract_main_text(table(spark, rows, SCHEMAS["pages"]), **options).collect())
+    return {host: [row.text for row in found if row.url == f"http://{host}.example/"] for host in hosts}
+
+
+@pytest.mark.parametrize("shard_bytes", [500, 4000])
+def test_a_large_host_is_judged_by_all_its_pages(spark, shard_bytes):
+    stories, extra = [prose(100 + n, 40) for n in range(300)], prose(1, 12)
+    bare = [f'<div class="b">{story}</div>' for story in stories]
+    hosts = {
+        "above": [page + f"<div>{extra}</div>" * (n < 6) for n, page in enumerate(bare)],
+        "below": [page + f"<div>{extra}</div>" * (n < 2) for n, page in enumerate(bare)],
+        "notice": [f"<article><p>{story}{f'<p>{extra}' * (n < 40)}</article>" for n, story in enumerate(stories[:50])],
+        "quoted": [f"<article><p>{story}{f'<p>{extra}' * (n < 39)}</article>" for n, story in enumerate(stories[:50])],
+    }
+    expected = {
+        "above": stories,
+        "below": [story + f"\n{extra}" * (n < 2) for n, story in enumerate(stories)],
+        "notice": stories[:50],
+        "quoted": [story + f"\n{extra}" * (n < 39) for n, story in enumerate(stories[:50])],
+    }
+    # Enough copies to fill several lots; counting any of them again would tip the host over its threshold.
+    for host, page in (("below", 0), ("notice", 49), ("quoted", 0)):
+        hosts[host] += [hosts[host][page]] * 200
+        expected[host] += [expected[host][page]] * 200
+    assert sharded_texts(spark, hosts, shard_bytes=shard_bytes) == expected
+
+
+@pytest.mark.parametrize("shard_bytes", [300, 6000])
+def test_sharding_changes_no_text(spark, shard_bytes):
+    draw, repetition = random.Random(0), Repetition(min_tokens=4, min_share=0.1, site_wide_share=0.3)
+
+    def block():
+        seed = draw.randrange(draw.choice([2, 10, 1000]))
+        return f'<div class="{draw.choice(["a", "b", "c", "footer"])}">{prose(seed, 3 + seed % 9)}</div>'
+
+    def page(wrappers):
+        return draw.choice(wrappers) + "".join(block() for _ in range(draw.randrange(7)))
+
+    kinds = {"bare": [""], "declared": ["<article>", "<main>"], "mixed": ["", *["<article>"] * 9]}
+    hosts = {host: [page(wrappers) for _ in range(80)] for host, wrappers in kinds.items()}
+    found = sharded_texts(spark, hosts, repetition=repetition, shard_bytes=shard_bytes)
+    for host, pages in hosts.items():
+        distinct = sorted(set(pages))
+        whole = dict(zip(distinct, main_texts([page.encode() for page in distinct], repetition), strict=True))
+        assert found[host] == [whole[page] for page in pages]
+
+
+def test_the_article_of_a_large_host_is_placed_by_its_distinct_pages(spark):
+    stories, aside = [prose(100 + n, 40) for n in range(10)], prose(1, 100)
+    pages = [f'<div class="b">{story}</div>' for story in stories]
+    pages += [f'<div class="b"><a>Timetable</a></div><div class="c">{aside}</div>'] * 20
+    found = sharded_texts(spark, {"site": pages}, shard_bytes=100)
+    assert found["site"] == stories + [f"Timetable\n{aside}"] * 20
+
+
 def test_inside_an_article_only_site_wide_runs_go():
     notice, quotation = prose(1, 12), prose(2, 30)
     stories = [prose(10 + n, 40) + f"\n{quotation}" * (n < 4) for n in range(10)]
