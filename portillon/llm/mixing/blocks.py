@@ -1,7 +1,7 @@
 """Mixing by blocks: each source is one stream of words, cut into blocks that the slots of a schedule join by index."""
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -9,14 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from portillon.llm.corpus import ROW_KEY, WHITE_SPACE, row_key, word_count
-from portillon.llm.mixing.schedule import Schedule, capped_targets
+from portillon.llm.mixing.schedule import Schedule, capped_targets, slots_of_table
+from portillon.llm.mixing.sources import Weights, plan_sources
 from portillon.operators.joins import lookup
 from portillon.sources.scratch import materialize
 
-# A weight per source name, or a function from the names, by code point and with null last, to their weights.
-Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence[float]]
-
-# Every shard's draw needs one number per source, so sources must be few. More than this many are refused.
+# The most sources that are planned in one process. A larger table of sources stays in Spark.
 MOST_SOURCES = 1_000_000
 
 _DOCUMENT = (*ROW_KEY, "source")
@@ -99,22 +97,29 @@ def mix_sources(
 
     Null and empty texts have no words and are never taken. A null source is a source; one that a mapping of weights
     does not name has weight 0. Rows with a null or repeated id count like any other.
+
+    There may be any number of sources. Beyond ``MOST_SOURCES`` they are planned in tasks, with the same targets and
+    the same words taken. A plain function of all the names needs them in one list; a ``WeightRule`` does not.
     """
     columns = F.col("source").cast("string"), word_count(F.col("text")).alias("size")
     sized = materialize(documents.select(*row_key(), *columns))
-    sources = _sources(sized, weights, total_share, max_epochs)
-    placed = materialize(_placed(sized, materialize(documents.sparkSession.createDataFrame(sources))))
-
-    sizes, quotas = (sources[name].to_numpy() for name in ("source_size", "quota"))
+    totals = materialize(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows")))
+    if totals.count() > MOST_SOURCES:
+        sources = materialize(plan_sources(totals, weights, total_share, max_epochs))
+        slots = slots_of_table(sources, block_words, shard_blocks, seed)
+    else:
+        planned = _sources(totals, weights, total_share, max_epochs)
+        sources = materialize(documents.sparkSession.createDataFrame(planned))
+        sizes, quotas = (planned[name].to_numpy() for name in ("source_size", "quota"))
+        slots = Schedule(sizes, quotas, block_words, shard_blocks, seed).slots(documents.sparkSession)
+
+    placed = materialize(_placed(sized, sources))
     # Written out, or Spark would size the slots by the short range that they are drawn from, and broadcast them.
-    slots = materialize(Schedule(sizes, quotas, block_words, shard_blocks, seed).slots(documents.sparkSession))
-    return Mix(documents, placed, _spans(placed, slots, block_words))
+    return Mix(documents, placed, _spans(placed, materialize(slots), block_words))
 
 
-def _sources(sized: DataFrame, weights: Weights, total_share: float, max_epochs: float) -> pa.Table:
-    found = sized.groupBy("source").agg(F.sum("size"), F.count("*")).limit(MOST_SOURCES + 1).collect()
-    if len(found) > MOST_SOURCES:
-        raise ValueError(f"more than {MOST_SOURCES} sources; group them before mixing")
+def _sources(totals: DataFrame, weights: Weights, total_share: float, max_epochs: float) -> pa.Table:
+    found = totals.collect()
     found.sort(key=lambda row: (row.source is None, row.source or ""))
     names, sizes, rows = ([row[field] for row in found] for field in range(3))
     shares = weights(names) if callable(weights) else [weights.get(name, 0) for name in names]

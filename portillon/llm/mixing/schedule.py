@@ -8,8 +8,10 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from portillon.llm.tasks import ship_library
+from portillon.llm.tasks import Rows, map_groups, map_rows, ship_library
+from portillon.session import shuffle_width
 
 SLOTS = "shard bigint, slot bigint, source_number bigint, epoch bigint, block bigint, words bigint"
 
@@ -54,7 +56,7 @@ class Schedule:
     """The draw of ``quotas`` words from sources of ``sizes`` words, in shards of about ``shard_blocks`` blocks.
 
     A source is read epoch by epoch: its full blocks in an order of that epoch's own, then its short last block. The
-    last block drawn is trimmed to the quota.
+    last block drawn is trimmed to the quota. Sources are numbered from 0, unless their ``numbers`` are given.
     """
 
     sizes: np.ndarray
@@ -62,6 +64,7 @@ class Schedule:
     block_words: int
     shard_blocks: int
     seed: int
+    numbers: np.ndarray | None = None
 
     def slots(self, spark: SparkSession) -> DataFrame:
         """One row of ``SLOTS`` per block drawn. Runs of shards get their share of every source and draw in parallel."""
@@ -73,15 +76,17 @@ class Schedule:
         def draw_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for first in batch["id"].to_pylist():
-                    yield from self._run(range(first, min(first + _SHARDS_PER_RUN, shards)), draws, shards)
+                    run = _run_from(first, shards)
+                    drawn, due = ((draws.astype(object) * end // shards).astype(np.int64) for end in (first, run.stop))
+                    yield from self.draw_run(run, drawn, due)
 
         return spark.range(0, shards, _SHARDS_PER_RUN).mapInArrow(draw_runs, SLOTS)
 
     def _blocks(self, words: np.ndarray) -> np.ndarray:
         return -(-words // self.block_words)
 
-    def _run(self, run: range, draws: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
-        drawn, due = ((draws.astype(object) * shard // shards).astype(np.int64) for shard in (run.start, run.stop))
+    def draw_run(self, run: range, drawn: np.ndarray, due: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """The slots of a run of shards, which takes each source from ``drawn`` blocks to ``due``."""
         for shard in run:
             random = np.random.default_rng([self.seed, shard])
             counts = _bounded_multinomial(random, math.ceil((due - drawn).sum() / (run.stop - shard)), due - drawn)
@@ -92,13 +97,49 @@ class Schedule:
             drawn += counts
 
     def _blocks_drawn(self, source: np.ndarray, draw: np.ndarray) -> dict[str, np.ndarray]:
-        size = self.sizes[source]
+        size, number = self.sizes[source], source if self.numbers is None else self.numbers[source]
         epoch, place = np.divmod(draw, self._blocks(size))
-        key = _scrambled(_scrambled(_scrambled(source.astype(np.uint64)) + self.seed) + epoch.astype(np.uint64))
+        key = _scrambled(_scrambled(_scrambled(number.astype(np.uint64)) + self.seed) + epoch.astype(np.uint64))
         block, full = place.copy(), place < size // self.block_words
         block[full] = permuted(place[full], size[full] // self.block_words, key[full])
         words_left = np.minimum(size, self.quotas[source] - epoch * size) - place * self.block_words
-        return {"source_number": source, "epoch": epoch, "block": block, "words": words_left.clip(max=self.block_words)}
+        return {"source_number": number, "epoch": epoch, "block": block, "words": words_left.clip(max=self.block_words)}
+
+
+def slots_of_table(sources: DataFrame, block_words: int, shard_blocks: int, seed: int) -> DataFrame:
+    """The blocks of ``Schedule.slots``, for a stored table of sources. A run gets only the sources that it draws from.
+
+    Each source's draws are evenly spaced from a phase of its own, so that small sources do not all meet in one run.
+    """
+    size, spare = "greatest(source_size, 1)", block_words - 1
+    whole_epochs = F.expr(f"(quota div {size}) * (({size} + {spare}) div {block_words})")
+    rest = F.expr(f"(quota % {size} + {spare}) div {block_words}")
+    sources = sources.select("source_number", "source_size", "quota", (whole_epochs + rest).alias("draws"))
+    shards = math.ceil(sources.agg(F.sum("draws")).first()[0] / shard_blocks)
+
+    def deal(rows: Iterator[tuple]) -> Rows:
+        for number, size, quota, draws, phase in rows:
+            drawn = 0
+            while drawn < draws:
+                shard = ((drawn + 1) * shards - phase - 1) // draws
+                run = _run_from(shard - shard % _SHARDS_PER_RUN, shards)
+                due = (draws * run.stop + phase) // shards
+                yield run.start, number, size, quota, drawn, due
+                drawn = due
+
+    def draw(key: tuple, members: Iterator[tuple]) -> Rows:
+        numbers, sizes, quotas, drawn, due = np.array(list(members)).T
+        schedule = Schedule(sizes, quotas, block_words, shard_blocks, seed, numbers)
+        for batch in schedule.draw_run(_run_from(key[0], shards), drawn, due):
+            yield from zip(*batch.to_pydict().values(), strict=True)
+
+    phased = sources.withColumn("phase", F.pmod(F.xxhash64("source_number", F.lit(seed)), F.lit(max(shards, 1))))
+    shares = map_rows(phased, deal, "run bigint, number bigint, size bigint, quota bigint, drawn bigint, due bigint")
+    return map_groups(shares, ["run"], draw, SLOTS, tasks=shuffle_width(sources.sparkSession))
+
+
+def _run_from(first: int, shards: int) -> range:
+    return range(first, min(first + _SHARDS_PER_RUN, shards))
 
 
 def _bounded_multinomial(random: np.random.Generator, slots: int, left: np.ndarray) -> np.ndarray:

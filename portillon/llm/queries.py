@@ -1,7 +1,6 @@
 """Each operator applied to a whole corpus table with production parameters, as a function of (spark, source_dir)."""
 
 import os
-from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +12,7 @@ from portillon.llm.corpus import read_corpus
 from portillon.llm.dedup.lines import drop_repeated_lines
 from portillon.llm.dedup.near_duplicates import near_duplicate_groups
 from portillon.llm.mixing.blocks import mix_sources
+from portillon.llm.mixing.sources import WeightRule
 from portillon.llm.packing import pack_documents
 from portillon.llm.quality.scoring import score_quality
 from portillon.llm.search.bit_sliced import exact_top_k
@@ -40,9 +40,8 @@ def vocabulary_file(folder: str | None = None) -> str:
     return f"{folder or Path(os.environ['TOKENIZER_DIR']).resolve().as_uri()}/{VOCABULARY}"
 
 
-def rotating_weights(sources: Sequence[str | None]) -> list[int]:
-    """Weights 1, 2, 3, 1, ... in the order of the sources."""
-    return [1 + number % 3 for number in range(len(sources))]
+# Weights 1, 2, 3, 1, ... in the order of the sources.
+rotating_weights = WeightRule(lambda number, _name: 1 + number % 3)
 
 
 def held_out() -> Column:

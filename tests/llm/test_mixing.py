@@ -102,3 +102,33 @@ def test_odd_rows_have_defined_accounts(spark):
         (4, 0): 1,
     }
     assert Counter((row.doc_id, row.text) for row in mix.passages().collect()) == {(3, text): 4, (None, text): 2}
+
+
+@pytest.mark.parametrize(
+    ("weights", "options"),
+    [
+        (rotating_weights, {}),
+        ({"s1": 0.1, "é": 2.5, None: 1}, {"total_share": 9, "max_epochs": 1.5}),
+        (lambda names: [1 / (len(names) - number) for number in range(len(names))], {"total_share": 2.2}),
+    ],
+)
+def test_sources_too_many_for_one_process_give_the_same_words(spark, monkeypatch, weights, options):
+    names = [None, "", "é", "Z", *(f"s{n}" for n in range(57))]
+    rows = [(n, prose(n, (n % 61) ** 2 // 30), names[-1 - n % 61]) for n in range(150)]
+
+    def mixed():
+        mix = mix_sources(table(spark, rows, DOCUMENTS), weights, block_words=8, shard_blocks=4, **options)
+        return Counter(mix.accounts().collect()), Counter(mix.spans.drop("shard", "slot").collect())
+
+    in_one_process = mixed()
+    monkeypatch.setattr("portillon.llm.mixing.blocks.MOST_SOURCES", 5)
+    assert mixed() == in_one_process
+
+
+def test_many_small_sources_fill_all_shards(spark, monkeypatch):
+    monkeypatch.setattr("portillon.llm.mixing.blocks.MOST_SOURCES", 5)
+    documents = table(spark, [(n, "one two", f"s{n}") for n in range(3000)], DOCUMENTS)
+    spans = mix_sources(documents, rotating_weights, shard_blocks=50).spans.toPandas()
+    shards = spans.groupby("shard").size()
+    assert spans.length.sum() == 6000 and not spans.duplicated(["shard", "slot"]).any()
+    assert len(shards) == 80 and shards.between(40, 60).all()
