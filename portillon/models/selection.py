@@ -8,7 +8,6 @@ differ from fold to fold, which MLlib's ``CrossValidator`` cannot express.
 from itertools import product
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,13 +15,14 @@ from pyspark.sql import functions as F
 
 from portillon.functions.dates import flag
 from portillon.models.features import UNKNOWN_FEATURE, log_load, with_day_features
-from portillon.models.training import SEED, fit, is_trained, quality, save, score
+from portillon.models.training import SEED, Stages, fit_merged, is_trained, quality, save, score
 from portillon.operators.joins import lookup
 from portillon.plans.cleaning import SERIES, current_punctuality, is_complete_count
 from portillon.session import run_together
 from portillon.settings import TRIAL_RUN, Settings
 from portillon.sources.scratch import materialize
 from portillon.sources.sinks import overwrite
+from portillon.sources.sizing import sized_by_validations
 from portillon.sources.tables import read_table
 from portillon.sources.warehouse import Warehouse
 
@@ -43,14 +43,14 @@ class Candidate(NamedTuple):
     family: str
     max_depth: int
 
-    def train(self, cells: DataFrame) -> PipelineModel:
-        """Fit this candidate on weighted cells."""
+    def stages(self) -> Stages:
+        """What to fit on weighted cells."""
         shared = {"maxDepth": self.max_depth, "weightCol": "weight", "seed": SEED}
         if self.family == "random_forest":
             trees = RandomForestClassifier(numTrees=12, **shared)
         else:
             trees = GBTClassifier(maxIter=6, stepSize=0.3, **shared)
-        return fit([VectorAssembler(inputCols=list(FEATURES), outputCol="features"), trees], cells, CELL)
+        return [VectorAssembler(inputCols=list(FEATURES), outputCol="features"), trees]
 
 
 CANDIDATES = tuple(Candidate(*point) for point in product(("random_forest", "boosted_trees"), (3, 6)))
@@ -79,7 +79,7 @@ def weighted_cells(validations: DataFrame, regularite: DataFrame, saturation_thr
         for (habit, keys), measure, fold in product(HABITS.items(), ("load", "weight"), FOLDS)
     }
     lines = current_punctuality(regularite).groupBy("ligne").agg(F.avg("taux_ponctualite").alias("line_punctuality"))
-    return lookup(cells.withColumns(fold_totals), lines, ["ligne"])
+    return lookup(cells.withColumns(fold_totals), materialize(lines), ["ligne"])
 
 
 def with_habits(cells: DataFrame, tested_fold: int | None) -> DataFrame:
@@ -93,12 +93,19 @@ def with_habits(cells: DataFrame, tested_fold: int | None) -> DataFrame:
     return cells.withColumns(habits).select(*columns).fillna(UNKNOWN_FEATURE, list(FEATURES))
 
 
-def _try_on_fold(cells: DataFrame, candidate: Candidate, fold: int) -> FoldResult:
+def _try_on_fold(cells: DataFrame, fold: int) -> dict[Candidate, FoldResult]:
     featured, tested = with_habits(cells, fold), F.col("fold") == fold
-    result = quality(score(candidate.train(featured.where(~tested)), featured.where(tested)), ["fold"]).first()
-    return FoldResult(result.examples, result.positives, result.auc) if result else FoldResult(0, 0, None)
+    models = fit_merged([candidate.stages() for candidate in CANDIDATES], featured.where(~tested), CELL)
+    results = run_together(
+        cells.sparkSession, lambda model: quality(score(model, featured.where(tested)), ["fold"]).first(), models
+    )
+    return {
+        candidate: FoldResult(result.examples, result.positives, result.auc) if result else FoldResult(0, 0, None)
+        for candidate, result in zip(CANDIDATES, results, strict=True)
+    }
 
 
+@sized_by_validations
 def saturation_model_selection(spark: SparkSession, source_dir: str, settings: Settings = TRIAL_RUN) -> DataFrame:
     """Cross-validate random forests and boosted trees of two depths; retrain the best on all rows and save it.
 
@@ -110,8 +117,8 @@ def saturation_model_selection(spark: SparkSession, source_dir: str, settings: S
     sources = [read_table(spark, source_dir, name) for name in ("validations", "regularite")]
     cells = materialize(weighted_cells(*sources, settings.saturation_threshold))
 
-    trials = list(product(CANDIDATES, FOLDS))
-    results = dict(zip(trials, run_together(spark, lambda trial: _try_on_fold(cells, *trial), trials), strict=True))
+    by_fold = run_together(spark, lambda fold: _try_on_fold(cells, fold), FOLDS)
+    results = {(candidate, fold): by_fold[fold][candidate] for candidate, fold in product(CANDIDATES, FOLDS)}
     # A fold has an AUC for all candidates or for none, so the highest sum is also the highest mean.
     chosen = max(CANDIDATES, key=lambda candidate: sum(results[candidate, fold].auc or 0 for fold in FOLDS))
     report = spark.createDataFrame(
@@ -119,7 +126,7 @@ def saturation_model_selection(spark: SparkSession, source_dir: str, settings: S
         "family string, max_depth int, fold int, test_rows bigint, test_positives bigint, auc double, chosen boolean",
     )
 
-    model = chosen.train(with_habits(cells, None))
+    [model] = fit_merged([chosen.stages()], with_habits(cells, None), CELL)
     if not is_trained(model):
         return report
     overwrite(cells, f"{folder}/cells")
