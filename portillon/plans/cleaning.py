@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from portillon.functions.parsing import empty_as_null, parse_identifier, parse_month, parse_number
 from portillon.operators.versions import latest
+from portillon.sources.sizing import can_be_dealt_by
 
 SLOT = ("date_jour", "heure", "id_station", "ligne")
 SERIES = ("ligne", "id_station")
+SERIES_DAY = (*SERIES, "date_jour")
 LINE_DAY = ("date_jour", "ligne")
 
 # The columns of a station delivery, by the station attribute that each one feeds.
@@ -57,6 +59,12 @@ def current_slots(validations: DataFrame) -> DataFrame:
     return latest(slot_versions(validations), SLOT, "id_releve")
 
 
+def current_slots_by_series(validations: DataFrame) -> DataFrame:
+    """``current_slots``, in a shuffle that later steps per series can share, unless a series is too large for that."""
+    versions = slot_versions(validations)
+    return current_slots(versions.repartition(*SERIES) if can_be_dealt_by(versions, SERIES) else versions)
+
+
 def current_punctuality(regularite: DataFrame) -> DataFrame:
     """One row per day and line: its last revision, even if that has no rate."""
     return latest(regularite.where(all_present(*LINE_DAY)), LINE_DAY, "id_mesure").drop("id_mesure")

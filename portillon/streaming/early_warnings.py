@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from portillon.functions.dates import clock_hour
 from portillon.models.features import log_load, with_day_features
-from portillon.models.training import fit, forest, is_trained, save, score
-from portillon.plans.cleaning import SERIES, SLOT, current_slots, slot_versions
+from portillon.models.training import fit_merged, forest, is_trained, save, score
+from portillon.plans.cleaning import SERIES, SLOT, current_slots, current_slots_by_series, slot_versions
 from portillon.plans.ingestion.counts import slot_table
 from portillon.settings import TRIAL_RUN, Settings
 from portillon.sources.atomic import IncrementalTable, Journal
 from portillon.sources.scratch import materialize
 from portillon.sources.sinks import overwrite
+from portillon.sources.sizing import sized_by_validations
 from portillon.sources.tables import read_table, stream_table
 from portillon.sources.warehouse import Warehouse
 from portillon.streaming.runner import Progress, maintain
@@ -31,6 +32,7 @@ PREDICTION_SCHEMA = (
 )
 
 
+@sized_by_validations
 def stream_early_warnings(
     spark: SparkSession, source_dir: str, settings: Settings = TRIAL_RUN, warn_from: float = 0.5
 ) -> DataFrame:
@@ -69,8 +71,13 @@ def warning_outcomes(predictions: DataFrame) -> DataFrame:
 
 def _examples(slots: DataFrame, saturation_threshold: int) -> DataFrame:
     """A row per slot and horizon, described by the slot alone. ``label`` is null while the later slot is absent."""
-    series = Window.partitionBy(*SERIES).orderBy(clock_hour(F.col("date_jour"), F.col("heure")))
-    later = F.array(*[F.max("nb_validations").over(series.rangeBetween(hours, hours)) for hours in HORIZONS])
+    clock = clock_hour(F.col("date_jour"), F.col("heure"))
+    series = Window.partitionBy(*SERIES).orderBy("date_jour", "heure")
+    following = [
+        (F.lead(clock, step).over(series) - clock, F.lead("nb_validations", step).over(series))
+        for step in range(1, max(HORIZONS) + 1)
+    ]
+    later = F.array(*[F.coalesce(*[F.when(gap == hours, count) for gap, count in following]) for hours in HORIZONS])
     rows = with_day_features(slots).withColumn("later", F.map_from_arrays(F.lit(list(HORIZONS)), later))
     return rows.select("*", F.explode("later").alias("horizon", "later_count")).select(
         *SLOT,
@@ -87,8 +94,8 @@ def _saved_model(spark: SparkSession, source_dir: str, settings: Settings, folde
     journal = Journal(spark, f"{folder}/_model")
     if not journal.read():
         past = read_table(spark, source_dir, "validations").where(F.col("date_jour") < settings.held_out_from)
-        examples = _examples(current_slots(past), settings.saturation_threshold).dropna(subset="label")
-        model = fit(forest(FEATURES), materialize(examples), (*SLOT, "horizon"))
+        examples = _examples(current_slots_by_series(past), settings.saturation_threshold).dropna(subset="label")
+        [model] = fit_merged([forest(FEATURES)], materialize(examples), (*SLOT, "horizon"))
         if not is_trained(model):
             return model
         save(model, f"{folder}/model")
