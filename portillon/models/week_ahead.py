@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from portillon.models.features import UNKNOWN_FEATURE, log_load, with_day_features
-from portillon.models.training import fit, forest, is_trained, score
+from portillon.models.training import fit_merged, forest, is_trained, score
 from portillon.plans.cleaning import SERIES, SLOT, current_slots
 from portillon.settings import TRIAL_RUN, Settings
 from portillon.sources.scratch import materialize
 from portillon.sources.sinks import overwrite
+from portillon.sources.sizing import sized_by_validations
 from portillon.sources.tables import read_table
 from portillon.sources.warehouse import Warehouse
 
@@ -61,6 +62,7 @@ def week_ahead_examples(validations: DataFrame, first_day: date, saturation_thre
     return featured.select(*dict.fromkeys((*SLOT, *FEATURES, "week", "label"))).fillna(UNKNOWN_FEATURE, list(FEATURES))
 
 
+@sized_by_validations
 def week_ahead_saturation_forecast(spark: SparkSession, source_dir: str, settings: Settings = TRIAL_RUN) -> DataFrame:
     """Store the probability of saturation of every known line, station and hour on each day of the forecast week.
 
@@ -70,7 +72,7 @@ def week_ahead_saturation_forecast(spark: SparkSession, source_dir: str, setting
     """
     validations = read_table(spark, source_dir, "validations")
     examples = materialize(week_ahead_examples(validations, settings.forecast_from, settings.saturation_threshold))
-    model = fit(forest(FEATURES), examples.where("week < 0"), SLOT)
+    [model] = fit_merged([forest(FEATURES)], examples.where("week < 0"), SLOT)
     forecast = score(model, examples.where("week = 0").orderBy(*STATION_HOUR)).select(
         *STATION_HOUR, "date_jour", "probabilite", F.col("label").alias("est_saturation")
     )
