@@ -2,11 +2,19 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portillon.functions.dates import hour_start
-from portillon.plans.cleaning import LINE_DAY, SLOT, all_present, current_slots, is_valid_hour, slot_versions
+from portillon.plans.cleaning import (
+    LINE_DAY,
+    SLOT,
+    all_present,
+    current_slots,
+    current_slots_by_series,
+    is_valid_hour,
+    slot_versions,
+)
 from portillon.plans.ingestion.counts import slot_table
 from portillon.plans.labels import with_station_name
 from portillon.plans.medallion.marts import LOAD_GROUP, LoadMart
@@ -14,6 +22,7 @@ from portillon.plans.medallion.silver import with_calendar
 from portillon.settings import TRIAL_RUN, Settings
 from portillon.sources.atomic import IncrementalTable
 from portillon.sources.sinks import overwrite
+from portillon.sources.sizing import sized_by_validations
 from portillon.sources.tables import read_table, stream_table
 from portillon.sources.warehouse import Warehouse
 from portillon.streaming.runner import Progress, has_applied, maintain
@@ -75,10 +84,12 @@ def _weekday_of(day: str) -> str:
     return str(date.fromisoformat(day).isoweekday() % 7 + 1)
 
 
-def _group_changes(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+def _group_changes(arrived: DataFrame, stored: DataFrame, on_stored_day: Column) -> DataFrame:
     """Per group, what the arrived slots add to its totals, their extremes, and those of the counts they replace."""
     before = stored.selectExpr(*SLOT, "id_releve AS old_id", "nb_validations AS old_count")
-    newer = arrived.join(before, list(SLOT), "left").where("old_id IS NULL OR id_releve > old_id")
+    compared = arrived.where(on_stored_day).join(before, list(SLOT), "left")
+    slots = compared.unionByName(arrived.where(~on_stored_day), allowMissingColumns=True)
+    newer = slots.where("old_id IS NULL OR id_releve > old_id")
     return (
         with_calendar(newer)
         .groupBy(*LOAD_GROUP)
@@ -121,6 +132,7 @@ def _with_true_extremes(groups: DataFrame, slots: IncrementalTable, arrived: Dat
     return groups.where("NOT stale").unionByName(repaired)
 
 
+@sized_by_validations
 def stream_frequentation_upsert(spark: SparkSession, source_dir: str, settings: Settings = TRIAL_RUN) -> DataFrame:
     """Keep a load mart current in which a corrected count replaces the one it corrects.
 
@@ -133,16 +145,18 @@ def stream_frequentation_upsert(spark: SparkSession, source_dir: str, settings:
     mart = IncrementalTable(spark, f"{folder}/mart", LOAD_MART_SCHEMA, F.col("jour_semaine"))
 
     def apply(versions: DataFrame, progress: Progress) -> None:
-        arrived = overwrite(current_slots(versions), f"{folder}/last_batch")
+        arrived = overwrite(current_slots_by_series(versions), f"{folder}/last_batch")
         days = slots.periods_of(arrived)
+        on_stored_day = F.col("date_jour").cast("string").isin(*days.intersection(slots.periods))
         if not has_applied(mart, progress):
             weekdays = set(map(_weekday_of, days))
             stored = mart.read(weekdays)
-            groups = _with_changes(stored, _group_changes(arrived, slots.read(days)))
+            groups = _with_changes(stored, _group_changes(arrived, slots.read(days), on_stored_day))
             groups = _with_true_extremes(overwrite(groups, f"{folder}/last_groups"), slots, arrived)
             named = with_station_name(groups, read_table(spark, source_dir, "stations"))
             mart.rewrite(weekdays, named.select(*stored.columns), progress, all_filled=True)
-        slots.rewrite(days, current_slots(slots.read(days).unionByName(arrived)), progress, all_filled=True)
+        merged = current_slots(slots.read(days).unionByName(arrived.where(on_stored_day)))
+        slots.rewrite(days, merged.unionByName(arrived.where(~on_stored_day)), progress, all_filled=True)
 
     arriving = slot_versions(stream_table(spark, source_dir, "validations", settings.stream_batch_bytes))
     maintain(slots, arriving, apply, folder, settings)
