@@ -26,6 +26,8 @@ from portillon.sources.deliveries import (
 )
 from portillon.sources.files import Location
 from portillon.sources.scratch import materialize
+from portillon.sources.sinks import COMPACT
+from portillon.sources.sizing import bounded_tasks
 from portillon.sources.tables import LOADED_TABLES, empty_table
 from portillon.sources.warehouse import Warehouse
 
@@ -89,9 +91,11 @@ def load_dated_files(
     with Warehouse(spark, settings).table_set(f"sources/{LOADED_TABLES}").transaction() as stage:
 
         def load(source: DatedSource) -> DataFrame:
-            name, typed = source.layout.source, materialize(_typed(lines, source))
-            numbered = split_window(typed.where("reason IS NULL"), [], ascending(*ORIGIN)).row_number(source.id_name)
-            loaded = stage(name, numbered.withColumn("recu_le", stamp).select(*empty_table(spark, name).columns))
+            name, typed = source.layout.source, materialize(_typed(lines, source), COMPACT)
+            with bounded_tasks(spark, typed.count()):
+                in_order = split_window(typed.where("reason IS NULL"), [], ascending(*ORIGIN))
+                numbered = in_order.row_number(source.id_name).withColumn("recu_le", stamp)
+                loaded = stage(name, numbered.select(*empty_table(spark, name).columns))
             rejected = typed.where("reason IS NOT NULL").select(*ORIGIN, "reason", "texte", *LINE_DAY)
             return _account(source, loaded, stage(f"{name}_quarantine", rejected))
 

@@ -14,6 +14,7 @@ from portillon.functions.evaluation import computed_once
 from portillon.functions.parsing import empty_as_null
 from portillon.operators.joins import lookup
 from portillon.sources.scratch import materialize
+from portillon.sources.sinks import COMPACT
 from portillon.sources.tables import read_table
 
 SEPARATOR = ";"
@@ -198,7 +199,7 @@ def read_delivery_files(spark: SparkSession, folder: str) -> DataFrame:
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("texte"),
     )
-    lines = materialize(read)
+    lines = materialize(read, COMPACT)
     splits = lines.groupBy("fichier", "split").agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
     last_number = F.sum("lines").over(Window.partitionBy("fichier").orderBy("split"))
     shifts = splits.select("fichier", "split", (last_number - F.col("last_serial")).alias("shift"))

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from portillon.sources.files import Location
-from portillon.sources.sinks import overwrite
+from portillon.sources.sinks import QUICK, overwrite
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -35,13 +35,13 @@ def _shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"set {SHARED_FOLDER} to a folder that all executors share")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str = QUICK) -> DataFrame:
     """Compute ``rows`` once and cut their lineage.
 
     A written table, unlike a checkpoint, is counted from its footers, read by column, and tells the
     optimiser its true size.
     """
-    return overwrite(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+    return overwrite(rows, f"{scratch_folder(rows.sparkSession)}/rows", compression=compression)
 
 
 @contextmanager
