@@ -125,6 +125,7 @@ def _blocks(candidates: DataFrame, block_bytes: int) -> DataFrame:
     return _with_slices(nodes, "home", block_bytes).select(
         "node",
         "weight",
+        "home",
         F.xxhash64("home", _slice(0)).alias("block"),
         F.xxhash64("home", _slice(1)).alias("second_block"),
     )
@@ -155,18 +156,32 @@ def _unsettled_keys(members: DataFrame, nodes: DataFrame) -> DataFrame:
         ((F.min("component") != F.max("component")) & (F.min("block") != F.max("block"))).alias("unsettled"),
     )
     return lookup(placed, keys.where("unsettled"), ["key"], how="inner").select(
-        "key", "node", "component", "weight", "block", (F.col("component") != F.col("largest")).alias("stray")
+        "key", "node", "component", "weight", "home", "block", (F.col("component") != F.col("largest")).alias("stray")
     )
 
 
+def _visits(unsettled: DataFrame) -> DataFrame:
+    """Each stray once with every other block, its ``host``, that holds one of its keys.
+
+    Most of a stray's keys lead to the same blocks. So the blocks that a key has in one home get a name, a ``stop``,
+    and a stray's keys are reduced to its distinct stops before any of those is resolved into blocks.
+    """
+    held = unsettled.groupBy("key", "home").agg(F.sort_array(F.collect_set("block")).alias("hosts"))
+    stops = materialize(held.select("key", "hosts", F.xxhash64("hosts").alias("stop")))
+    routes = stops.groupBy("key").agg(F.sort_array(F.collect_set("stop")).alias("route"))
+    strays = lookup(unsettled.where("stray"), routes, ["key"], how="inner")
+    journeys = strays.groupBy("node", "component", "weight", "block").agg(F.collect_set("route").alias("routes"))
+    calls = journeys.withColumn("stop", F.explode(F.array_distinct(F.flatten("routes"))))
+    hosts = stops.select("stop", F.explode("hosts").alias("host")).distinct()
+    return calls.join(hosts, "stop").where("block != host").select("node", "component", "weight", "host").distinct()
+
+
 def _links_abroad(
     candidates: DataFrame, members: DataFrame, nodes: DataFrame, rule: LinkRule, block_bytes: int
 ) -> DataFrame:
     """Compare strays with the other blocks of their keys. A block with many visitors receives them in slices."""
     unsettled = materialize(_unsettled_keys(members, nodes))
-    hosts = unsettled.select("key", F.col("block").alias("host")).distinct()
-    visits = unsettled.where("stray").join(hosts, "key").where("block != host")
-    visits = materialize(visits.select("node", "component", "weight", "host").distinct())
+    visits = materialize(_visits(unsettled))
     visitors = _with_slices(visits, "host", block_bytes)
     residents = lookup(
         unsettled.select("node", "component", F.col("block").alias("host")).distinct(),

@@ -4,8 +4,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from portillon.llm.dedup.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from portillon.llm.dedup.near_duplicates import _visits, drop_near_duplicates, near_duplicate_groups
 from portillon.llm.dedup.signatures import SignatureCode, shingle_set
+from tests.helpers import session_options
 from tests.llm.helpers import TEXTS, prose, table, words_of
 
 
@@ -101,3 +102,20 @@ def test_one_row_of_each_group_stays(spark):
 def test_a_code_that_would_miss_pairs_is_refused(spark):
     with pytest.raises(ValueError, match="would miss pairs"):
         near_duplicate_groups(table(spark, [], TEXTS), threshold_percent=60)
+
+
+def most_rows(plan):
+    """The most rows that any step of an executed plan has made."""
+    made, children = plan.metrics().get("numOutputRows"), plan.children()
+    below = [most_rows(children.apply(index)) for index in range(children.size())]
+    return max([made.get().value() if made.isDefined() else 0, *below])
+
+
+def test_keys_that_lead_to_the_same_blocks_do_not_multiply_the_visits(spark):
+    members = [(key, node, node, 1, node % 2, node % 20, node > 0) for key in range(50) for node in range(40)]
+    schema = "key long, node long, component long, weight long, home long, block long, stray boolean"
+    with session_options(spark, {"spark.sql.adaptive.enabled": "false"}):
+        visits = _visits(spark.createDataFrame(members, schema))
+        found = sorted((row.node, row.host) for row in visits.collect())
+    assert found == [(node, host) for node in range(1, 40) for host in range(20) if host != node % 20]
+    assert most_rows(visits._jdf.queryExecution().executedPlan()) <= len(members)
