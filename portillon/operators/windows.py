profile_marts_serving: index a mart without repeating passes

Symptom: Indexing three marts for paging read the rows of the profile table about 26 times over.
Evidence: Stage metrics show profile_saturation, distinct and stored already, being grouped and written once more to merge copies (115 MB shuffled), and every mart being counted both before and after it is numbered.
Fix: Marts that are stored and distinct are numbered straight from their files. One count now serves both the split window and the index's total. Marts that can hold copies still merge them first.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2142 -> 1513 s, shuffle 6.58 -> 5.17 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 3.70 GB, longest task 25 -> 11 s, peak JVM execution memory of a task 671 -> 638 MB; at 6 GB of input CPU 11086 -> 7161 s, shuffle 42.99 -> 35.47 GB, spill 11.79 -> 7.58 GB, read 27.14 -> 23.00 GB, longest task 70 -> 34 s, peak JVM execution memory of a task 1208 -> 1007 MB; with hot keys, at 1 GB of input CPU 2271 -> 1472 s, shuffle 6.52 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 3.66 GB, longest task 26 -> 11 s, peak JVM execution memory of a task 671 -> 638 MB.

@@ -159,20 +159,24 @@ class SplitWindow:
         return rows.join(materialize(summaries.select(part.alias(_PART), _CARRY)), part == F.col(_PART), "left")
 
 
-def split_window(rows: DataFrame, keys: Sequence[str], order: Order) -> SplitWindow:
+def split_window(rows: DataFrame, keys: Sequence[str], order: Order, row_count: int | None = None) -> SplitWindow:
     """The window of ``rows`` by ``keys`` in ``order``. No keys means one group: the whole table.
 
     ``rows`` is read several times (counted, sampled and, if a group is cut, summarised), so it should be a scan
-    or a materialised result.
+    or a materialised result. A caller that knows the ``row_count`` spares it the count.
     """
-    return split_windows(rows, [(keys, order)])[0]
+    return split_windows(rows, [(keys, order)], row_count=row_count)[0]
 
 
 def split_windows(
-    rows: DataFrame, windows: Sequence[tuple[Sequence[str], Order]], row_id: str | None = None
+    rows: DataFrame,
+    windows: Sequence[tuple[Sequence[str], Order]],
+    row_id: str | None = None,
+    row_count: int | None = None,
 ) -> list[SplitWindow]:
     """Several windows, given as (keys, order), whose cuts are all chosen from one count and one sample."""
-    spark, row_count = rows.sparkSession, rows.count()
+    spark = rows.sparkSession
+    row_count = rows.count() if row_count is None else row_count
     grouped = all(keys for keys, _ in windows)
     smallest = int(spark.conf.get(MIN_SPLIT_ROWS, str(_DEFAULT_MIN_SPLIT_ROWS))) if grouped else 0
     fair_share = row_count / min(shuffle_width(spark), _MAX_SAMPLE // _CUTS_PER_TASK)

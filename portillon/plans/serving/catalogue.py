@@ -37,6 +37,17 @@ _PROFILE_MARTS = {
     },
 }
 
+# These jobs store their mart, in a trial run too, and make it by grouping, so that no row occurs twice.
+_STORED_DISTINCT = {
+    strict.profile_frequentation,
+    strict.profile_regularite,
+    strict.profile_evolution,
+    strict.profile_saturation,
+    lenient.lenient_top_slots,
+    lenient.lenient_regularite,
+    lenient.lenient_evolution,
+}
+
 
 @dataclass(frozen=True)
 class ServedMart:
@@ -46,6 +57,7 @@ class ServedMart:
     order: Order
     stored: Callable[[Warehouse], DataFrame]
     computed: Callable[[SparkSession, str, Settings], DataFrame]
+    stored_distinct: bool = False
 
     def rows(self, spark: SparkSession, source_dir: str, settings: Settings) -> DataFrame:
         """The stored mart of a configured warehouse, or in a trial run the mart of the sources."""
@@ -62,7 +74,8 @@ class ServedMart:
         """The mart's page index. Every write of a mart makes files of new names, which is what outdates it."""
         rows = self.rows(spark, source_dir, settings)
         index = PageIndex(spark, Warehouse(spark, settings).path("page_indexes", self.name))
-        index.refresh(rows, self.full_order(rows), min(rows.inputFiles(), default=""))
+        version = min(rows.inputFiles(), default="")
+        index.refresh(rows, self.full_order(rows), version, stored_distinct=self.stored_distinct)
         return index
 
 
@@ -81,6 +94,7 @@ def _profile_mart(table_set: str, job: Callable[[SparkSession, str], DataFrame],
         order,
         lambda warehouse: warehouse.table_set(table_set).read(job.__name__),
         lambda spark, source_dir, _settings: job(spark, source_dir),
+        job in _STORED_DISTINCT,
     )
 
 

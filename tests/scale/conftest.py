@@ -24,3 +24,21 @@ def writes(monkeypatch):
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
     return plans
+
+
+@pytest.fixture
+def fetches(spark, monkeypatch):
+    """The physical plan of each query whose rows or count are brought back to the job."""
+    frame, plans = type(spark.range(0)), []
+
+    def recording(action):
+        def recorded(rows):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return action(rows)
+
+        return recorded
+
+    for name in ("collect", "count"):
+        monkeypatch.setattr(frame, name, recording(getattr(frame, name)))
+    with session_options(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        yield plans
