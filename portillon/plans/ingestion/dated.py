@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from portillon.functions.parsing import parse_day, parse_integer, parse_measurement
 from portillon.operators.accounting import stack
+from portillon.operators.joins import lookup
 from portillon.operators.ordering import ascending
-from portillon.operators.windows import split_window
+from portillon.operators.windows import SplitWindow, split_window
 from portillon.plans.cleaning import LINE_DAY
 from portillon.plans.ingestion.files import ORIGIN
 from portillon.session import run_together
@@ -23,6 +24,7 @@ from portillon.sources.deliveries import (
     Layout,
     checked_lines,
     read_delivery_files,
+    source_name,
 )
 from portillon.sources.files import Location
 from portillon.sources.scratch import materialize
@@ -31,6 +33,10 @@ from portillon.sources.sizing import bounded_tasks
 from portillon.sources.tables import LOADED_TABLES, empty_table
 from portillon.sources.warehouse import Warehouse
 
+# A file is numbered in stretches of this many lines, a small part of what one task sorts.
+STRETCH_LINES = 20_000
+_STRETCH = ("fichier", "stretch")
+
 
 class DatedSource(NamedTuple):
     """How to type a source's fields, which of them a row needs, and the names of its id and its main measure."""
@@ -92,9 +98,10 @@ def load_dated_files(
 
         def load(source: DatedSource) -> DataFrame:
             name, typed = source.layout.source, materialize(_typed(lines, source), COMPACT)
-            with bounded_tasks(spark, typed.count()):
-                in_order = split_window(typed.where("reason IS NULL"), [], ascending(*ORIGIN))
-                numbered = in_order.row_number(source.id_name).withColumn("recu_le", stamp)
+            accepted = typed.where("reason IS NULL").withColumn("stretch", F.expr(f"num_ligne div {STRETCH_LINES}"))
+            stretches, row_count = _stretches(accepted)
+            with bounded_tasks(spark, row_count):
+                numbered = _numbered(accepted, stretches, source.id_name).withColumn("recu_le", stamp)
                 loaded = stage(name, numbered.select(*empty_table(spark, name).columns))
             rejected = typed.where("reason IS NOT NULL").select(*ORIGIN, "reason", "texte", *LINE_DAY)
             return _account(source, loaded, stage(f"{name}_quarantine", rejected))
@@ -111,6 +118,24 @@ def _typed(lines: DataFrame, source: DatedSource) -> DataFrame:
     return typed.withColumns({"reason": reason, "texte": F.when(reason.isNotNull(), F.col("texte"))})
 
 
+def _stretches(accepted: DataFrame) -> tuple[DataFrame, int]:
+    """Each stretch with the number of accepted ``rows_before`` it in its source, and the number of accepted rows."""
+    sizes = materialize(accepted.groupBy(*_STRETCH).agg(F.count("*").alias("size")))
+    stretch_count, row_count = sizes.select(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+    in_order = split_window(sizes.withColumn("source", source_name()), ["source"], ascending(*_STRETCH), stretch_count)
+    return in_order.running_total("reached", "size").selectExpr(*_STRETCH, "reached - size AS rows_before"), row_count
+
+
+def _numbered(accepted: DataFrame, stretches: DataFrame, name: str) -> DataFrame:
+    """Number the rows in order of file and line, from 1.
+
+    No stretch is empty, so ``rows_before`` tells them apart and the file's name need not be shuffled. None is too
+    large for a task, so the window needs no cuts.
+    """
+    in_stretch = SplitWindow(lookup(accepted, stretches, _STRETCH), ["rows_before"], ascending("num_ligne"), cuts=[])
+    return in_stretch.row_number("place").withColumn(name, F.col("rows_before") + F.col("place"))
+
+
 def _account(source: DatedSource, loaded: DataFrame, rejected: DataFrame) -> DataFrame:
     measures = loaded.selectExpr(*LINE_DAY, f"{source.id_name} AS id", f"double({source.measure}) AS measure")
     return (

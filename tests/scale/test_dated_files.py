@@ -1,3 +1,9 @@
+import re
+
+import pytest
+
+from portillon.operators.windows import MIN_SPLIT_ROWS
+from portillon.plans.ingestion import dated
 from portillon.plans.ingestion.dated import load_dated_files
 from portillon.sources.sizing import ROWS_PER_TASK
 from portillon.sources.tables import read_table
@@ -5,6 +11,15 @@ from tests.helpers import column, session_options
 from tests.scale.helpers import plan_of, shuffles
 
 
+def deliver_counts(folder, files):
+    """A delivery of these count files and of no punctuality."""
+    for source in ("validations", "regularite"):
+        (folder / source).mkdir(parents=True)
+    for name, lines in files.items():
+        (folder / "validations" / name).write_text("\n".join(["date;heure;id_station;ligne;nb_validations", *lines]))
+    return str(folder)
+
+
 def test_lines_are_numbered_in_as_many_tasks_as_they_need(spark, settings, tmp_path, writes):
     # The delivery is made up for the test.
     files = {
@@ -19,3 +34,32 @@ def test_lines_are_numbered_in_as_many_tasks_as_they_need(spark, settings, tmp_p
     assert {width for _, width in shuffles(plan_of(writes, "validations/copy-0"))} == {21}
     loaded = read_table(spark, f"{settings.warehouse_dir}/sources", "validations")
     assert column(loaded, "id_releve", "nb_validations") == list(range(1, 201))
+
+
+def test_typed_lines_are_read_to_size_to_load_and_to_quarantine_them(spark, settings, tmp_path, writes, fetches):
+    # The delivery is made up for the test.
+    folder = deliver_counts(tmp_path / "delivery", {"a.csv": [f"2025-01-06;8;1;A;{n}" for n in range(200)]})
+    load_dated_files(spark, folder, settings)
+    (typed,) = [path for path, plan in writes.items() if "no_value: nb_validations" in plan]
+    scratch = re.search(r"portillon-\w+/rows", typed)[0]
+    assert len([plan for plan in [*writes.values(), *fetches] if scratch in plan]) == 3
+
+
+@pytest.mark.parametrize("min_split_rows", ["100000", "1"], ids=["few stretches", "many stretches"])
+def test_ids_follow_file_and_line_across_gaps_and_repeats(spark, settings, tmp_path, monkeypatch, min_split_rows):
+    monkeypatch.setattr(dated, "STRETCH_LINES", 4)
+    # The delivery is made up for the test, with deliberately unusable lines.
+    unusable = ["", "2025-01-06;8;1;;1", ";8;1;A;1", "2025-01-06;8;1;A;ND", "2025-01-06;8;1;A;1;1"] * 2
+    good = [f"2025-01-06;8;1;A;{n // 2}" for n in range(120)]
+    files = {
+        "9.csv": [*unusable, *good[70:]],
+        "10.csv": [*good[:31], *unusable, *good[31:70], ""],
+        "11.csv": unusable,
+        "12.csv": [],
+    }
+    with session_options(spark, {MIN_SPLIT_ROWS: min_split_rows}):
+        load_dated_files(spark, deliver_counts(tmp_path / "delivery", files), settings)
+    sources = f"{settings.warehouse_dir}/sources"
+    loaded = read_table(spark, sources, "validations").select("id_releve", "nb_validations")
+    assert sorted(loaded.collect()) == [(n + 1, n // 2) for n in range(120)]
+    assert read_table(spark, sources, "regularite").isEmpty()
