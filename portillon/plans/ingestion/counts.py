@@ -3,12 +3,13 @@
 import logging
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portillon.plans.cleaning import current_slots, slot_versions
+from portillon.plans.cleaning import current_slots, is_complete_count, is_valid_hour, slot_versions
 from portillon.settings import TRIAL_RUN, Settings
-from portillon.sources.atomic import IncrementalTable
+from portillon.sources.atomic import Changes, IncrementalTable
+from portillon.sources.scratch import materialize
 from portillon.sources.sinks import DAY_FOLDERS, arranged_by_day, overwrite
 from portillon.sources.tables import SCHEMAS, live_path, read_table
 from portillon.sources.warehouse import Warehouse
@@ -52,15 +53,33 @@ def daily_incremental_merge(
     validations = spark.read.schema(SCHEMAS["validations"]).parquet(*[file.path for file in fresh.collect()])
 
     receipt_day = F.col("recu_le").cast("date")
-    received = validations.groupBy(receipt_day.cast("string")).agg(
-        F.array(F.min("id_releve"), F.max("id_releve"), F.count("*"), F.bit_xor(F.xxhash64("id_releve")))
+    arrivals = _arrivals(validations, receipt_day)
+    received = arrivals.groupBy("day").agg(
+        F.array(F.min("first_id"), F.max("last_id"), F.sum("row_count"), F.bit_xor("id_hash"))
     )
     pending = sorted((day, ids) for day, ids in received.collect() if table.progress.get(day) != ids)
     for days in map(dict, batched(pending, days_per_delivery)):
         first_ids, last_ids, *_ = zip(*days.values(), strict=True)
         # Ids are given on receipt, so their range lets the scan skip the files of other deliveries.
         in_range = F.col("id_releve").between(min(first_ids), max(last_ids))
-        table.merge(slot_versions(validations.where(in_range & receipt_day.isin(*days))), current_slots, progress=days)
+        versions = slot_versions(validations.where(in_range & receipt_day.isin(*days)))
+        periods = table.periods_of(arrivals.where(F.col("day").isin(*days) & F.isnotnull("date_jour")))
+        table.merge(Changes(versions, periods), current_slots, progress=days)
         log.info("merged the validations received from %s to %s", min(days), max(days))
     ledger.replace("merged_files", files)
     return table.read()
+
+
+def _arrivals(validations: DataFrame, receipt_day: Column) -> DataFrame:
+    """A summary of the ids per ``day`` of receipt and ``date_jour``, which is null for rows that are not merged.
+
+    The calendar bounds its size, so one task reads it.
+    """
+    merged = is_complete_count() & is_valid_hour() & F.isnotnull("id_releve")
+    summary = validations.groupBy(receipt_day.alias("day"), F.when(merged, F.col("date_jour")).alias("date_jour")).agg(
+        F.min("id_releve").alias("first_id"),
+        F.max("id_releve").alias("last_id"),
+        F.count("*").alias("row_count"),
+        F.bit_xor(F.xxhash64("id_releve")).alias("id_hash"),
+    )
+    return materialize(summary.withColumn("day", F.col("day").cast("string"))).coalesce(1)

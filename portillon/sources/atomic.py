@@ -9,7 +9,7 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence, Set
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -105,6 +105,13 @@ class TableSet:
         return f"{self._path}/{name}/copy-{copy}"
 
 
+class Changes(NamedTuple):
+    """Rows to merge into an ``IncrementalTable``, and exactly the periods that they fall into."""
+
+    rows: DataFrame
+    periods: set[str]
+
+
 class IncrementalTable:
     """A table stored in periods, so that a change rewrites only the periods it touches.
 
@@ -146,14 +153,18 @@ class IncrementalTable:
         return self._spark.read.schema(self._schema).parquet(*folders)
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], progress: Mapping[str, Any] | None = None
+        self,
+        changes: DataFrame | Changes,
+        combine: Callable[[DataFrame], DataFrame],
+        progress: Mapping[str, Any] | None = None,
     ) -> set[str]:
         """Replace the periods that the changes touch by ``combine`` of their rows and the changes; return them.
 
-        ``combine`` reduces the rows of each key to one, so no period can become empty.
+        ``combine`` reduces the rows of each key to one, so no period can become empty. A pass over the changes
+        finds their periods, unless they come as ``Changes``.
         """
-        periods = self.periods_of(changes)
-        self.rewrite(periods, combine(self.read(periods).unionByName(changes)), progress, all_filled=True)
+        rows, periods = changes if isinstance(changes, Changes) else (changes, self.periods_of(changes))
+        self.rewrite(periods, combine(self.read(periods).unionByName(rows)), progress, all_filled=True)
         return periods
 
     def rewrite(
