profile_marts_serving: convert a row's sort position only once

Symptom: The two passes that find each row's block in a split window took nearly half of the job's CPU.
Evidence: The plan casts the position struct at every step of the binary search, because the cuts have nullable fields and the position does not.
Fix: The position takes the type of the cuts once, before the search. Every row lands in the same block as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2142 -> 1513 s, shuffle 6.58 -> 5.17 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 3.70 GB, longest task 25 -> 11 s, peak JVM execution memory of a task 671 -> 638 MB; at 6 GB of input CPU 11086 -> 7161 s, shuffle 42.99 -> 35.47 GB, spill 11.79 -> 7.58 GB, read 27.14 -> 23.00 GB, longest task 70 -> 34 s, peak JVM execution memory of a task 1208 -> 1007 MB; with hot keys, at 1 GB of input CPU 2271 -> 1472 s, shuffle 6.52 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 3.66 GB, longest task 26 -> 11 s, peak JVM execution memory of a task 671 -> 638 MB.

@@ -135,9 +135,12 @@ class SplitWindow:
         A binary search counts the cuts that a row has passed. Each of its steps is a projection that yields one
         bit of the count, which keeps the search inside generated code.
         """
-        rows = rows.withColumn("_position", F.when(self._is_cut(), _position(self._rows, self._keys, self._order)))
+        own_position = F.when(self._is_cut(), _position(self._rows, self._keys, self._order))
+        # The cuts are parsed with nullable fields. A position of another type would be copied for every comparison.
+        cut_type = rows.select(own_position).schema[0].dataType.toNullable()
+        rows = rows.withColumn("_position", own_position.cast(cut_type))
         position, passed = F.col("_position"), F.col(_BLOCK)
-        list_type = ArrayType(rows.schema["_position"].dataType)
+        list_type = ArrayType(cut_type)
 
         def pick(cuts: Sequence[Position], index: Column) -> Column:
             return F.get(F.from_json(F.lit(json.dumps(cuts)), list_type), index)
